@@ -30,7 +30,9 @@ def fit_meter_fences(
     if heavy.isEmpty():
         return _fences_from_arrays(curves, rule)
     ordinary = _fences_from_arrays(curves.join(heavy, "mp_id", "anti"), rule)
-    return ordinary.unionByName(_fences_from_ranges(curves.join(heavy, "mp_id", "semi"), rule))
+    with_values = _fences_from_ranges(curves.join(heavy, "mp_id", "semi"), rule)
+    all_heavy = heavy.join(with_values, "mp_id", "left").fillna(0, ["n_values", "n_low", "n_high"])
+    return ordinary.unionByName(all_heavy)
 
 
 def _with_limits(quartiles: DataFrame, rule: FenceRule) -> DataFrame:

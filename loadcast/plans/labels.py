@@ -1,19 +1,18 @@
 """Building the stored table of repaired, labelled meter-days and keeping it current."""
 
+from calendar import monthrange
 from collections.abc import Iterable
 from datetime import date, timedelta
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.days import reading_day
 from loadcast.layout import CODES, LABELLED_CURVES, LABELLED_VALUES, METER_DAY, WEATHER, schema_of
 from loadcast.operators.history import INPUT_OFFSETS, label
-from loadcast.operators.meter_days import settle
+from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.store import MeterDayStore
 from loadcast.runtime import materialise, scratch_folder
-from loadcast.sources.day_table import DayTable, is_on
+from loadcast.sources.day_table import DayTable, distinct_days, is_on
 from loadcast.sources.files import find_document, write_document
 
 
@@ -36,14 +35,12 @@ def backfill(
     folder, and months without unfinished days are skipped unless ``rewrite`` is set.
     ``max_months`` stops early, leaving the rest to the next call.
     """
-    spark, day = rows.sparkSession, reading_day()
-    if not (first_day and last_day):
-        earliest, latest = rows.agg(F.min(day), F.max(day)).first()
-        if earliest is None:
-            return []
-        first_day, last_day = first_day or earliest, last_day or latest
-    days = _shifted([first_day], range((last_day - first_day).days + 1))
-    months = {month: set(group) for month, group in groupby(sorted(days), "{:%Y-%m}".format)}
+    delivered = distinct_days(readable_rows(rows))
+    months = _month_spans(
+        delivered | table.days(),
+        first_day or min(delivered, default=date.max),
+        last_day or max(delivered, default=date.min),
+    )
     finished = {month: _finished_days(table, month) for month in months}
     due = [month for month in months if rewrite or months[month] - finished[month]][:max_months]
     if not due:
@@ -52,8 +49,8 @@ def backfill(
     # Days are text in the input, so no scan of it can skip a month. It is settled once into a
     # table by day, of which each month reads only the part it depends on.
     needed = _shifted((day for month in due for day in months[month]), INPUT_OFFSETS)
-    settled = settle(rows.where(day.between(min(needed), max(needed))))
-    staged = DayTable(spark, scratch_folder(spark, "settled"), settled.schema.toDDL())
+    settled = settle(rows).where(is_on(needed))
+    staged = DayTable(table.spark, scratch_folder(table.spark, "settled"), settled.schema.toDDL())
     staged.overwrite(settled)
     for month in due:
         _record_days(table, month, finished[month] - months[month])
@@ -110,6 +107,19 @@ def _shifted(days: Iterable[date], offsets: Iterable[int]) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 
+def _month_spans(occupied: set[date], first_day: date, last_day: date) -> dict[str, set[date]]:
+    """For each month that has an occupied day in the range, all its days in the range."""
+    starts = sorted({day.replace(day=1) for day in occupied if first_day <= day <= last_day})
+    return {
+        f"{start:%Y-%m}": {
+            day
+            for day in _shifted([start], range(monthrange(start.year, start.month)[1]))
+            if first_day <= day <= last_day
+        }
+        for start in starts
+    }
+
+
 def _finished_days(table: DayTable, month: str) -> set[date]:
     record = find_document(table.spark, f"{table.path}/_backfill/{month}.json")
     return set(map(date.fromisoformat, record["days"])) if record else set()

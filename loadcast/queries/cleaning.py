@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators.fences import (
-    APPROXIMATE_RANK_ERROR,
-    all_zero,
-    fit_independent_fences,
-    fit_sequential_fences,
-)
+from loadcast.operators.fences import all_zero, fit_independent_fences, fit_sequential_fences
 from loadcast.operators.meter_days import pack_rows
 from loadcast.operators.meter_fences import fit_meter_fences
 from loadcast.operators.profiling import rejections_by_meter, trace_preparation
-from loadcast.runtime import scratch_folder, small_table, write_table
+from loadcast.plans.cleaning import clean
+from loadcast.runtime import scratch_folder, small_table
 from loadcast.sources.tables import read_table
 
 
@@ -49,11 +45,8 @@ def single_pass_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's fate under fences from approximate quartiles. Saves these and the cleaned rows."""
-    folder = scratch_folder(spark, "cleaning")
     rows = read_table(spark, data_dir, "meter_day_train")
-    fences = fit_independent_fences(rows, rank_error=APPROXIMATE_RANK_ERROR)
-    fences.save(spark, f"{folder}/fences.json")
-    write_table(fences.clean(rows), f"{folder}/cleaned")
+    fences = clean(rows, scratch_folder(spark, "cleaning"), "approximate")
     outlier = F.isnotnull(fences.breached_step()).alias("outlier")
     return rows.select("mp_id", "stat_cycle", outlier, all_zero().alias("all_zero"))
 

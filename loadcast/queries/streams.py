@@ -56,7 +56,7 @@ def stream_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside forecaster's daily error against the feed's corrected actuals."""
     folder = scratch_folder(spark, "live-errors")
-    issues = read_table(spark, data_dir, "outside_forecasts")
+    issues = table_path(data_dir, "outside_forecasts")
     forecasts.track_errors(_feed(spark, data_dir), issues, folder).awaitTermination()
     return forecasts.daily_errors_table(spark, folder).read()
 

@@ -37,6 +37,12 @@ class DayTable:
     schema: str
     day: str = "stat_date"
 
+    def days(self) -> set[date | None]:
+        """The days that have a folder. None stands for the rows without a day."""
+        entries = (name.partition("=") for name in child_names(self.spark, self.path))
+        values = (value for column, _, value in entries if column == self.day)
+        return {None if value == _NO_DAY else date.fromisoformat(value) for value in values}
+
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of the given days, or all. Other days' files aren't even listed."""
         return self._read_folders(self._folders(days))
@@ -110,10 +116,8 @@ class DayTable:
         return f"{self.path}/_pending.json"
 
     def _folders(self, days: Iterable[date | None] | None) -> list[str]:
-        names = {n for n in child_names(self.spark, self.path) if n.startswith(f"{self.day}=")}
-        if days is not None:
-            names &= {f"{self.day}={day or _NO_DAY}" for day in days}
-        return [f"{self.path}/{name}" for name in sorted(names)]
+        present = self.days() if days is None else self.days().intersection(days)
+        return sorted(f"{self.path}/{self.day}={day or _NO_DAY}" for day in present)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         empty = small_table(self.spark, [], self.schema)

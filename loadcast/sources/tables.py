@@ -45,7 +45,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the five tables of a data folder."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), TABLE_COLUMNS[table])
+    return read_parquet_as(spark, table_path(data_dir, table), table)
+
+
+def read_parquet_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet at any path, which must have the columns of one of the five tables."""
+    return conform(spark.read.parquet(path), TABLE_COLUMNS[table])
 
 
 def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

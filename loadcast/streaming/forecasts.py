@@ -14,6 +14,7 @@ from loadcast.operators.meter_days import pack_rows, readable_rows
 from loadcast.operators.outside_forecasts import pair_with_actuals
 from loadcast.plans.store import MeterDayStore
 from loadcast.sources.day_table import DayTable, is_on
+from loadcast.sources.tables import read_parquet_as
 from loadcast.streaming.runner import start_stream
 
 _TARGET = ["mp_id", "target_date"]
@@ -61,9 +62,10 @@ def daily_errors_table(spark: SparkSession, folder: str) -> DayTable:
 
 
 def track_errors(
-    feed: DataFrame, issues: DataFrame, folder: str, every: str | None = None
+    feed: DataFrame, forecasts_path: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each outside forecaster's daily error current as actuals and corrections arrive."""
+    issues = read_parquet_as(feed.sparkSession, forecasts_path, "outside_forecasts")
 
     def handle(batch: DataFrame, _: int) -> None:
         actuals = MeterDayStore(batch.sparkSession, folder, ["load_curve"])
