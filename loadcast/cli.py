@@ -18,6 +18,7 @@ from loadcast.plans.preparation import load_preparation, prepare_scoring, prepar
 from loadcast.plans.store import MeterDayStore
 from loadcast.plans.training import train
 from loadcast.queries.catalog import all_queries
+from loadcast.runtime import RECOMMENDED_SETTINGS
 from loadcast.sources.tables import read_meter_days, read_parquet_as
 from loadcast.streaming import arrivals, forecasts, readings, uploads
 from loadcast.streaming.runner import read_feed
@@ -41,7 +42,8 @@ _PATHS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"loadcast {arguments.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"loadcast {arguments.command}")
+    spark = SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
     arguments.run(spark, arguments)
 
 

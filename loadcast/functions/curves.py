@@ -48,16 +48,25 @@ def hour_suppliers(tags: Mapping[str, int]) -> Column:
 
 
 def hours_mask(column: str) -> Column:
-    """An integer whose bit ``h`` is set if the curve has a value for hour ``h``."""
-    return F.expr(" | ".join(f"if({column}[{hour}] IS NULL, 0, {1 << hour})" for hour in HOURS))
+    """An integer with one bit per hour, which is set if the curve has a value for that hour."""
+    bits = F.aggregate(column, F.lit(0), lambda mask, value: mask * 2 + value.isNotNull().cast("int"))
+    return F.when(is_complete(column), ALL_HOURS_MASK).otherwise(bits)
 
 
 def pack_blocks(rows: DataFrame, blocks: Sequence[str]) -> DataFrame:
-    """Replace each block's flat columns by its curve, at the place of its first hour."""
-    starts = {hourly(block)[0]: block for block in blocks}
+    """Replace each block's flat columns by its curve, at the place of its first hour.
+
+    The values are those of :func:`pack_curve`. But on tables of up to 100 columns, Spark would fuse
+    several of those into a method too long for the JIT compiler, so this loops over the hours.
+    """
+    curves = {
+        hourly(block)[0]: f"transform(array({', '.join(hourly(block))}), "
+        f"value -> {finite_sql('value')}) AS {curve(block)}"
+        for block in blocks
+    }
     later_hours = {name for block in blocks for name in hourly(block)[1:]}
     kept = [name for name in rows.columns if name not in later_hours]
-    return rows.select(*(pack_curve(starts[name]) if name in starts else name for name in kept))
+    return rows.selectExpr(*(curves.get(name, f"`{name}`") for name in kept))
 
 
 def flatten_curves(rows: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def flatten_curves(rows: DataFrame) -> DataFrame:
         if names == [column]:
             columns.append(f"`{column}`")
         else:
-            columns += [f"{column}[{hour}] AS {name}" for hour, name in enumerate(names)]
+            columns += [f"get({column}, {hour}) AS {name}" for hour, name in enumerate(names)]
     return rows.selectExpr(*columns)
 
 

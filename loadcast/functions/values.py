@@ -4,7 +4,9 @@ Expressions that span a hundred columns are assembled as SQL text, because build
 call from ``Column`` objects costs more than running them on a small file.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +30,20 @@ def finite(column: str) -> Column:
     return F.expr(finite_sql(column))
 
 
+def as_vector(columns: Sequence[str]) -> Column:
+    """The columns as one ``array<double>``."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
+
+
+def column_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell: its column's ``position`` and its ``value``, null unless finite.
+
+    Aggregating these by position is much faster than having hundreds of aggregates side by side.
+    """
+    cells = rows.select(F.posexplode(as_vector(columns)).alias("position", "value"))
+    return cells.withColumn("value", finite("value"))
+
+
 def code_label(column: str) -> Column:
     """A category code as decimal text, or ``'missing'`` for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("missing"))

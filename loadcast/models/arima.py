@@ -23,7 +23,6 @@ from loadcast.operators.meter_days import readable_rows, settle
 
 AR_LAGS = np.array([1, 2, 24, 168])
 _THETAS = np.array([0.3, 0.5, 0.7, 0.8, 0.9, 0.95])
-_FALLBACK_THETA = 0.8
 _MIN_FITTED_HOURS = 5 * N_HOURS
 _MEMORY_DAYS = 7
 _KEPT = [*METER_DAY, "load_curve", "tload_curve"]
@@ -76,30 +75,36 @@ def _forecast(loads: np.ndarray, base_days: np.ndarray) -> np.ndarray:
     path = np.hstack([np.nan_to_num(path), np.zeros((len(path), N_HOURS))])
     for hour in range(-N_HOURS, 0):
         path[:, hour] = path[:, hour - AR_LAGS] @ ar
-    return np.nan_to_num(profiles[choice, base_days]) + path[:, -N_HOURS:]
+    return profiles[choice, base_days] + path[:, -N_HOURS:]
 
 
 def _smooth(loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each theta: the profile after each day, and each day's deviation from the one before."""
-    profiles, deviations = np.empty((2, len(_THETAS), *loads.shape))
-    profile = np.full((len(_THETAS), N_HOURS), np.nan)
-    for day, curve in enumerate(loads):
-        deviations[:, day] = curve - profile
-        moved = profile + (1 - _THETAS[:, None]) * np.nan_to_num(deviations[:, day])
-        profile = profiles[:, day] = np.where(np.isnan(profile), curve, moved)
-    return profiles, deviations
+    """For each theta: the profile after each day, and each day's deviation from the one before.
+
+    An hour's first reading starts its profile, and a missing reading leaves it as it was.
+    """
+    present = ~np.isnan(loads)
+    is_first = present & (present.cumsum(axis=0) == 1)
+    weights = np.where(is_first, 1, present * (1 - _THETAS[:, None, None]))
+    profiles, carried = weights * np.nan_to_num(loads), 1 - weights
+    for day in range(1, len(loads)):
+        profiles[:, day] += carried[:, day] * profiles[:, day - 1]
+    return profiles, np.where(is_first, np.nan, loads) - np.roll(profiles, 1, axis=1)
 
 
 def _fit(deviations: np.ndarray) -> tuple[int, np.ndarray]:
     """The index of the best theta and its coefficients. Too short a history gets no regression."""
     series = deviations.reshape(len(_THETAS), -1)
-    hours = np.arange(AR_LAGS.max(), series.shape[1])
-    lagged = hours[:, None] - np.append(0, AR_LAGS)
+    lagged = np.arange(AR_LAGS.max(), series.shape[1])[:, None] - np.append(0, AR_LAGS)
     lagged = lagged[~np.isnan(series[0, lagged]).any(axis=1)]
-    fits = [(np.inf, int(np.searchsorted(_THETAS, _FALLBACK_THETA)), np.zeros(len(AR_LAGS)))]
-    for index, values in enumerate(series if len(lagged) >= _MIN_FITTED_HOURS else []):
-        now, past = values[lagged[:, 0]], values[lagged[:, 1:]]
-        ar = np.linalg.lstsq(past, now)[0]
-        if np.abs(ar[AR_LAGS < N_HOURS]).sum() < 1:
-            fits.append((np.square(now - past @ ar).sum(), index, ar))
-    return min(fits, key=lambda fit: fit[0])[1:]
+    if len(lagged) < _MIN_FITTED_HOURS:
+        return len(_THETAS) // 2, np.zeros(len(AR_LAGS))
+    terms = series.take(lagged, axis=1)
+    products = terms.mT @ terms
+    with_now = products[:, 1:, :1]
+    fits = np.linalg.pinv(products[:, 1:, 1:], rtol=1e-10, hermitian=True) @ with_now
+    best = np.argmin(products[:, 0, 0] - (fits * with_now).sum(axis=(1, 2)))
+    ar = fits[best, :, 0]
+    # Within a day only the two hourly lags feed on forecasts, so only they could make them explode.
+    is_stationary = abs(ar[0]) < 1 - ar[1] and abs(ar[1]) < 1
+    return best, ar * is_stationary

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.curves import by_hour
-from loadcast.layout import METER_DAY
 
 
 def fit_meter_lines(prepared: DataFrame) -> DataFrame:
@@ -25,17 +24,17 @@ def fit_meter_lines(prepared: DataFrame) -> DataFrame:
 
 
 def apply_meter_lines(lines: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Forecast every hour of the prepared rows. Without a line, today's load is repeated."""
-    on_line = F.col("intercept") + F.col("slope") * F.col("today")
-    return (
-        by_hour(prepared, METER_DAY, today="load_curve", actual="tload_curve")
-        .join(lines, ["mp_id", "hour_no"], "left")
-        .select(
-            *METER_DAY,
-            "hour_no",
-            F.zeroifnull("n_train").alias("n_train"),
-            F.col("slope").isNotNull().alias("fitted"),
-            "actual",
-            F.coalesce(on_line, "today").alias("forecast"),
-        )
+    """Add the meter's ``n_train``, its ``slopes`` and the forecast ``line_tload_curve``.
+
+    For an hour without a line, as for all hours of a new meter, today's load is repeated.
+    """
+    meters = lines.groupBy("mp_id", "n_train").agg(
+        F.sort_array(F.collect_list(F.struct("hour_no", "intercept", "slope"))).alias("lines")
     )
+    forecast = "transform(load_curve, (x, h) -> coalesce(lines[h].intercept + lines[h].slope * x, x))"
+    added = {
+        "n_train": F.zeroifnull("n_train"),
+        "slopes": F.col("lines.slope"),
+        "line_tload_curve": F.expr(forecast),
+    }
+    return prepared.join(meters, "mp_id", "left").withColumns(added).drop("lines")

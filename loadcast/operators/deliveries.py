@@ -1,20 +1,25 @@
 """Combining deliveries of a meter-day cell by cell: the latest non-null value wins.
 
-A combined row remembers in ``cell_stamps`` which delivery gave each cell. That makes combining
-independent of order, batching and repeats: a delivery that turns up late can fill holes and replace
-older values, but never newer ones.
+A combined row remembers which delivery gave each cell: in ``cell_stamps``, or just as
+``last_delivery`` if there was only one. That makes combining independent of order, batching and
+repeats. A delivery that turns up late can fill holes and replace older values, but never newer ones.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import is_finite_sql
-from loadcast.layout import METER_DAY, N_HOURS, PACKED_VALUES, flat_names, schema_of
+from loadcast.functions.values import finite_sql
+from loadcast.layout import COLUMN_TYPES, METER_DAY, N_HOURS, PACKED_VALUES, flat_names, schema_of
 from loadcast.operators.meter_days import pack_rows
 
-_STAMP_TYPE = "struct<received_at: timestamp_ntz, delivery_id: bigint>"
+_STAMP = "struct<received_at: timestamp_ntz, delivery_id: bigint>"
+_VERSION = (
+    f"struct<cells: array<double>, origin: string, last_delivery: {_STAMP}, "
+    f"cell_stamps: array<{_STAMP}>>"
+)
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def combined_schema(columns: Sequence[str] = PACKED_VALUES) -> str:
     """The schema of combined rows that hold the given packed columns."""
-    stamps = f"origin string, last_delivery {_STAMP_TYPE}, cell_stamps array<{_STAMP_TYPE}>"
+    stamps = f"origin string, last_delivery {_STAMP}, cell_stamps array<{_STAMP}>"
     return f"{schema_of([*METER_DAY, *columns])}, {stamps}"
 
 
@@ -35,68 +40,88 @@ def as_initial_rows(settled: DataFrame, columns: Sequence[str] = PACKED_VALUES)
         *METER_DAY,
         *columns,
         "'store' AS origin",
-        f"CAST(NULL AS {_STAMP_TYPE}) AS last_delivery",
-        f"CAST(NULL AS array<{_STAMP_TYPE}>) AS cell_stamps",
+        f"CAST(NULL AS {_STAMP}) AS last_delivery",
+        f"CAST(NULL AS array<{_STAMP}>) AS cell_stamps",
     )
 
 
-def combine_deliveries(deliveries: DataFrame, columns: Sequence[str] = PACKED_VALUES) -> DataFrame:
-    """One combined row per meter-day, from flat deliveries with a ``stat_date``."""
-    latest_cells = [
-        f"max(if({is_finite_sql(f'double({cell})')}, "
-        f"struct(received_at, delivery_id, double({cell}) AS value), NULL))"
-        for column in columns
-        for cell in flat_names(column)
-    ]
-    combined = deliveries.groupBy(METER_DAY).agg(
-        F.max(F.struct("received_at", "delivery_id")).alias("last_delivery"),
-        F.expr(f"array({', '.join(latest_cells)})").alias("cells"),
-    )
-    values = [
-        F.slice("cells.value", start + 1, N_HOURS)
-        if column.endswith("_curve")
-        else F.col("cells")[start]["value"].cast(deliveries.schema[column].dataType)
-        for column, start in _first_cells(columns).items()
-    ]
-    return combined.select(
-        *METER_DAY,
-        *(value.alias(column) for column, value in zip(columns, values)),
-        F.lit("feed").alias("origin"),
-        "last_delivery",
-        F.transform("cells", lambda cell: cell.dropFields("value")).alias("cell_stamps"),
+def combine_deliveries(
+    deliveries: DataFrame, columns: Sequence[str] = PACKED_VALUES, group_size: int = 1000
+) -> DataFrame:
+    """One combined row per meter-day, from flat deliveries with a ``stat_date``.
+
+    No group holds much more than ``group_size`` deliveries. If the busiest meter-day has more,
+    deliveries are first combined in salted groups, on as many levels as that takes.
+    """
+    cells = ", ".join(f"double({cell})" for column in columns for cell in flat_names(column))
+    version = _version(
+        F.expr(f"transform(array({cells}), cell -> {finite_sql('cell')})"),
+        F.lit("feed"),
+        F.struct("received_at", "delivery_id"),
+        F.lit(None),
     )
+    versions = deliveries.select(*METER_DAY, version.alias("version"))
+    busiest = deliveries.groupBy(METER_DAY).count().agg(F.max("count")).first()[0] or 0
+    while busiest > group_size:
+        busiest = math.ceil(busiest / group_size)
+        salt = F.pmod(F.xxhash64("version.last_delivery", F.lit(busiest)), busiest)
+        versions = _fold(versions, salt)
+    return _as_rows(_fold(versions), columns)
 
 
 def merge_cells(
     stored: DataFrame, arrived: DataFrame, columns: Sequence[str] = PACKED_VALUES
 ) -> DataFrame:
-    """Each ``arrived`` combined row, merged with the ``stored`` one of its meter-day if any."""
-    newer = (
-        "transform(new.cell_stamps, "
-        "(stamp, i) -> coalesce(stamp > old.cell_stamps[i], stamp IS NOT NULL))"
-    )
-    values = [
-        f"transform(new.{column}, (value, h) -> if(newer[{start} + h], value, old.{column}[h]))"
-        if column.endswith("_curve")
-        else f"if(newer[{start}], new.{column}, old.{column})"
-        for column, start in _first_cells(columns).items()
-    ]
-    return (
-        arrived.alias("new")
-        .join(stored.alias("old"), METER_DAY, "left")
-        .withColumn("newer", F.expr(newer))
-        .selectExpr(
-            *METER_DAY,
-            *(f"{value} AS {column}" for column, value in zip(columns, values)),
-            "if(old.origin != new.origin, 'both', new.origin) AS origin",
-            "greatest(new.last_delivery, old.last_delivery) AS last_delivery",
-            "transform(new.cell_stamps, (stamp, i) -> if(newer[i], stamp, old.cell_stamps[i])) "
-            "AS cell_stamps",
-        )
+    """One combined row per meter-day of either table of combined rows."""
+    parts = [column if column.endswith("_curve") else F.array(column) for column in columns]
+    version = _version(F.concat(*parts), "origin", "last_delivery", "cell_stamps")
+    versions = stored.unionByName(arrived).select(*METER_DAY, version.alias("version"))
+    return _as_rows(_fold(versions), columns)
+
+
+def _version(*fields: Column | str) -> Column:
+    return F.struct(*fields).cast(_VERSION)
+
+
+def _fold(versions: DataFrame, *salt: Column) -> DataFrame:
+    """Merge the versions of each meter-day and salt into one. Copies vanish before the shuffle."""
+    others = F.slice("versions", 2, F.size("versions"))
+    merged = F.aggregate(others, F.col("versions")[0].cast(_VERSION), _merge_two)
+    groups = versions.groupBy(*METER_DAY, *salt).agg(F.collect_set("version").alias("versions"))
+    return groups.select(*METER_DAY, merged.alias("version"))
+
+
+def _merge_two(one: Column, other: Column) -> Column:
+    def stamp(version: Column, at: Column) -> Column:
+        stamps = version["cell_stamps"]
+        return F.when(stamps.isNull(), version["last_delivery"]).otherwise(stamps[at])
+
+    def other_wins(cell: Column, at: Column) -> Column:
+        newer = stamp(one, at).isNull() | (stamp(other, at) > stamp(one, at))
+        return other["cells"][at].isNotNull() & (cell.isNull() | newer)
+
+    def winning_cell(cell: Column, at: Column) -> Column:
+        return F.when(other_wins(cell, at), other["cells"][at]).otherwise(cell)
+
+    def winning_stamp(cell: Column, at: Column) -> Column:
+        return F.when(other_wins(cell, at), stamp(other, at)).when(cell.isNotNull(), stamp(one, at))
+
+    return _version(
+        F.transform(one["cells"], winning_cell),
+        F.when(one["origin"] == other["origin"], one["origin"]).otherwise("both"),
+        F.greatest(one["last_delivery"], other["last_delivery"]),
+        F.transform(one["cells"], winning_stamp),
     )
 
 
-def _first_cells(columns: Sequence[str]) -> dict[str, int]:
-    """The position of each packed column's first cell among all cells."""
+def _as_rows(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = [cell for column in columns for cell in flat_names(column)]
-    return {column: cells.index(flat_names(column)[0]) for column in columns}
+    values = []
+    for column in columns:
+        start = cells.index(flat_names(column)[0])
+        if column.endswith("_curve"):
+            values.append(f"slice(cells, {start + 1}, {N_HOURS}) AS {column}")
+        else:
+            values.append(f"CAST(cells[{start}] AS {COLUMN_TYPES[column]}) AS {column}")
+    opened = versions.select(*METER_DAY, "version.*")
+    return opened.selectExpr(*METER_DAY, *values, "origin", "last_delivery", "cell_stamps")

@@ -18,12 +18,11 @@ from loadcast.operators.history import (
 def copy_disagreement(settled: DataFrame) -> DataFrame:
     """Per meter and kind of copy, how often and how far copies differ from what they repeat."""
     copies = {copy.name: Lookup(copy.block, copy.lag) for copy in COPIES}
-    curves = with_lookups(settled, copies.values()).unpivot(
-        ["mp_id", "load_curve"],
-        [F.col(at.name).alias(source) for source, at in copies.items()],
-        "source",
-        "copy_curve",
-    )
+    by_source = [
+        F.struct(F.lit(source).alias("source"), F.col(at.name).alias("copy_curve"))
+        for source, at in copies.items()
+    ]
+    curves = with_lookups(settled, copies.values()).select("*", F.inline(F.array(*by_source)))
     difference = F.abs(F.col("reading") - F.col("copy"))
     return (
         by_hour(curves, ["mp_id", "source"], reading="load_curve", copy="copy_curve")

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.days import reading_day
-from loadcast.functions.values import code_label, finite
+from loadcast.functions.values import code_label, column_cells
 from loadcast.layout import CODES, LISTED_CODES, MEASURES, METER_DAY, PACKED_VALUES
 from loadcast.operators.fences import Fences, all_zero
 from loadcast.operators.history import REPAIR_LOOKUPS, is_usable, repaired_curves, with_lookups
 from loadcast.operators.meter_days import count_versions
-from loadcast.operators.quantiles import column_quantiles, value_vectors
+from loadcast.operators.quantiles import column_quantiles
 from loadcast.runtime import small_table
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per column: missing values, zeros, range, mean and population standard deviation."""
     profiles = (
-        _cells(rows, columns)
+        column_cells(rows, columns)
         .groupBy("position")
         .agg(
             F.count("*").alias("n_rows"),
@@ -82,7 +82,7 @@ def measure_drift(training: DataFrame, scoring: DataFrame, fences: Fences) -> Da
         "column_name string, train_median double, test_median double",
     )
     counts = (
-        _cells(scoring, columns)
+        column_cells(scoring, columns)
         .join(per_column, "position")
         .groupBy("position")
         .agg(
@@ -150,7 +150,7 @@ def trace_preparation(rows: DataFrame, fences: Fences) -> DataFrame:
             F.count_if("usable").alias("complete"),
         )
     )
-    totals = _stage_totals(row_stages) + _stage_totals(day_stages)
+    totals = _stage_totals(row_stages.unionByName(day_stages, allowMissingColumns=True))
     entering = [n_rows for _, n_rows, _ in totals[:1] + totals]
     return small_table(
         rows.sparkSession,
@@ -167,9 +167,3 @@ def _stage_totals(per_meter: DataFrame) -> list[tuple[str, int, int]]:
     stages = per_meter.drop("mp_id").columns
     totals = [F.array(F.zeroifnull(F.sum(s)), F.count_if(F.col(s) > 0)) for s in stages]
     return [(stage, *counts) for stage, counts in zip(stages, per_meter.agg(*totals).first())]
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell: its column's ``position`` and its ``value``, null unless finite."""
-    cells = F.posexplode_outer("vector").alias("position", "value")
-    return value_vectors(rows, columns).select(cells).withColumn("value", finite("value"))

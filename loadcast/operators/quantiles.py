@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.matrices import matrix_chunks
-from loadcast.functions.values import double_sql
+from loadcast.functions.values import as_vector, double_sql
 from loadcast.runtime import spread
 
 QUARTILES = (0.25, 0.75)
@@ -56,7 +56,7 @@ class Quantiles:
 
 def value_vectors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns of each row as one array, which reaches NumPy far faster than many columns."""
-    return spread(rows.selectExpr(f"CAST(array({', '.join(columns)}) AS array<double>) AS vector"))
+    return spread(rows.select(as_vector(columns).alias("vector")))
 
 
 def column_quantiles(

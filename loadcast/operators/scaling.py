@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import double_sql, finite, finite_sql, is_finite_sql
+from loadcast.functions.values import column_cells, double_sql, finite_sql, is_finite_sql
 from loadcast.sources.fitted import Fitted
 
 
@@ -71,9 +71,12 @@ def _statistics(
     rows: DataFrame, columns: Sequence[str], aggregates: Sequence[Callable[[Column], Column]]
 ) -> list[dict]:
     """For each aggregate, its value by column."""
-    values = rows.select(*(finite(name).alias(name) for name in columns))
-    structs = [F.struct(*(agg(F.col(c)).alias(c) for c in columns)) for agg in aggregates]
-    return [found.asDict() for found in values.agg(*structs).first()]
+    per_column = column_cells(rows, columns).groupBy("position")
+    found = [dict.fromkeys(columns) for _ in aggregates]
+    for position, *values in per_column.agg(*(agg(F.col("value")) for agg in aggregates)).collect():
+        for by_column, value in zip(found, values):
+            by_column[columns[position]] = value
+    return found
 
 
 def _scaled(column: str, offset: float | None, width: float | None) -> Column:

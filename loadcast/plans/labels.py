@@ -12,7 +12,7 @@ from loadcast.operators.history import INPUT_OFFSETS, label
 from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.store import MeterDayStore
 from loadcast.runtime import materialise, scratch_folder
-from loadcast.sources.day_table import DayTable, distinct_days, is_on
+from loadcast.sources.day_table import DayTable, count_days, is_on
 from loadcast.sources.files import find_document, write_document
 
 
@@ -35,7 +35,7 @@ def backfill(
     folder, and months without unfinished days are skipped unless ``rewrite`` is set.
     ``max_months`` stops early, leaving the rest to the next call.
     """
-    delivered = distinct_days(readable_rows(rows))
+    delivered = set(count_days(readable_rows(rows)))
     months = _month_spans(
         delivered | table.days(),
         first_day or min(delivered, default=date.max),

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.layout import CODES, MEASURES
 from loadcast.models.bank import LabelSummary, ModelBank
 from loadcast.models.families import DEFAULT_SETTINGS, FAMILIES, TrainingSettings
 from loadcast.plans.preparation import load_preparation, prepare_training, read_prepared
 from loadcast.runtime import small_table
 from loadcast.sources.exports import export_json
-from loadcast.sources.tables import read_meter_days
+from loadcast.sources.tables import fingerprint, read_meter_days
 
 
 class ResumeError(ValueError):
@@ -46,9 +45,12 @@ def train(
     of the folder's last run are kept, provided that it had the same input and settings.
     ``max_models`` stops after fitting that many, to spread a long run over several time slots.
     """
-    rows = read_meter_days(spark, input_path)
-    bank = _open_bank(spark, model_folder, fingerprint(rows), settings, resume)
-    if not bank.has_preparation():
+    checksum = fingerprint(spark, input_path)
+    bank = _resumable_bank(spark, model_folder, checksum, settings) if resume else None
+    if not (bank and bank.has_preparation()):
+        # The input is opened first, so that an unusable one doesn't retire the earlier models.
+        rows = read_meter_days(spark, input_path)
+        bank = ModelBank.start(spark, model_folder, checksum, settings)
         labels = LabelSummary.of(prepare_training(rows, model_folder, settings.fence_mode))
         bank.save_preparation(load_preparation(spark, model_folder), labels)
     prepared = read_prepared(spark, model_folder)
@@ -69,23 +71,12 @@ def train(
     return TrainingRun(bank, prepared, fitted)
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A checksum of flat rows that doesn't depend on their order, their files or their format."""
-    # The hash skips nulls, so they get a stand-in; otherwise a value could move unnoticed.
-    cells = ", ".join(f"coalesce({name}, double('nan'))" for name in CODES + MEASURES)
-    hashes = rows.selectExpr(f"xxhash64(mp_id, stat_cycle, {cells}) AS hash")
-    n_rows, total = hashes.selectExpr("count(*)", "sum(CAST(hash AS decimal(38, 0)))").first()
-    return f"{n_rows}:{total or 0}"
-
-
-def _open_bank(
-    spark: SparkSession, folder: str, checksum: str, settings: TrainingSettings, resume: bool
-) -> ModelBank:
-    bank = ModelBank.find(spark, folder) if resume else None
-    if bank is None:
-        return ModelBank.start(spark, folder, checksum, settings)
-    if bank.input_fingerprint != checksum:
+def _resumable_bank(
+    spark: SparkSession, folder: str, checksum: str, settings: TrainingSettings
+) -> ModelBank | None:
+    bank = ModelBank.find(spark, folder)
+    if bank and bank.input_fingerprint != checksum:
         raise ResumeError(f"the run in {folder} was started on another input")
-    if bank.settings != settings:
+    if bank and bank.settings != settings:
         raise ResumeError(f"the run in {folder} was started with other settings: {bank.settings}")
     return bank

@@ -127,7 +127,11 @@ def per_meter_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = fit_meter_lines(preparation.transform(training))
     saved = write_table(lines, f"{scratch_folder(spark, 'meter-lines')}/coefficients")
     rows = read_table(spark, data_dir, "meter_day_test")
-    return apply_meter_lines(saved, preparation.transform(rows, require_labels=False))
+    scored = apply_meter_lines(saved, preparation.transform(rows, require_labels=False))
+    curves = {"slope": "slopes", "actual": "tload_curve", "forecast": "line_tload_curve"}
+    return by_hour(scored, [*METER_DAY, "n_train"], **curves).selectExpr(
+        *METER_DAY, "hour_no", "n_train", "slope IS NOT NULL AS fitted", "actual", "forecast"
+    )
 
 
 def per_meter_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +147,21 @@ def arima_errors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_errors(_arima_curves(spark, data_dir).where(is_complete("load_curve")), forecasts)
 
 
+def compare_local_and_pooled_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly errors of the pooled linear models and both per-meter models on the same rows."""
+    run = _train(spark, data_dir, ["lr"])
+    labelled = run.bank.preparation().transform(read_table(spark, data_dir, "meter_day_test"))
+    scored = apply_meter_lines(fit_meter_lines(run.prepared), run.bank.score(labelled, ["lr"]))
+    arima = _arima_curves(spark, data_dir).select(*METER_DAY, "arima_tload_curve")
+    forecasts = {
+        "lr": F.col(FORECAST_CURVES["lr"]),
+        "meter_lines": F.col("line_tload_curve"),
+        "arima": F.col("arima_tload_curve"),
+        "persistence": F.col("load_curve"),
+    }
+    return curve_errors(scored.join(arima, METER_DAY), forecasts)
+
+
 def _train(spark: SparkSession, data_dir: str, families: Sequence[str] = FAMILIES) -> TrainingRun:
     source = table_path(data_dir, "meter_day_train")
     return train(spark, source, scratch_folder(spark, "models"), families=families)

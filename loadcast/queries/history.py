@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.functions.curves import flatten_curves
+from loadcast.functions.curves import flatten_curves, pack_blocks
+from loadcast.layout import BLOCKS
 from loadcast.operators import history, history_audits
 from loadcast.operators.fences import fit_sequential_fences
-from loadcast.operators.meter_days import pack_rows, readable_rows, settle
+from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.preparation import settling
 from loadcast.runtime import scratch_folder, write_table
 from loadcast.sources.tables import read_table
@@ -29,7 +30,7 @@ def repair_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def redate_lag_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's four load blocks as curves dated by the day they were measured on."""
     rows = readable_rows(read_table(spark, data_dir, "meter_day_train"))
-    return flatten_curves(history.redate_blocks(pack_rows(rows)))
+    return flatten_curves(history.redate_blocks(pack_blocks(rows, BLOCKS)))
 
 
 def reconstruct_load_history(spark: SparkSession, data_dir: str) -> DataFrame:

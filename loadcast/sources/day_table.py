@@ -15,11 +15,12 @@ from loadcast.runtime import cached, small_table
 from loadcast.sources.files import child_names, find_document, staging_folder, write_document
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_DAY_ROWS = 50_000
 
 
-def distinct_days(rows: DataFrame, column: str = "stat_date") -> set[date | None]:
-    """The days that occur in ``rows``. The calendar bounds their number."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+def count_days(rows: DataFrame, column: str = "stat_date") -> dict[date | None, int]:
+    """The days that occur in ``rows``, with their row counts. The calendar bounds their number."""
+    return dict(rows.groupBy(column).count().collect())
 
 
 def is_on(days: Iterable[date], column: str = "stat_date") -> Column:
@@ -58,9 +59,9 @@ class DayTable:
         """
         self.recover()
         with cached(rows):
-            emptied = self._folders(set(days) - distinct_days(rows, self.day))
-            self._writer(self._by_day(rows), "dynamic").parquet(self.path)
-        for folder in emptied:
+            sizes = count_days(rows, self.day)
+            self._writer(self._by_day(rows, sizes), "dynamic").parquet(self.path)
+        for folder in self._folders(set(days) - set(sizes)):
             self._read_folders([]).drop(self.day).write.mode("overwrite").parquet(folder)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
@@ -70,11 +71,11 @@ class DayTable:
         """
         self.recover()
         with cached(rows):
-            days = distinct_days(rows, self.day)
-            stored = self.read(days).select(F.struct(*keys).alias("stored_key"))
+            sizes = count_days(rows, self.day)
+            stored = self.read(sizes).select(F.struct(*keys).alias("stored_key"))
             unseen = rows.join(stored, F.struct(*keys) == F.col("stored_key"), "anti")
-            self._by_day(unseen).write.partitionBy(self.day).mode("append").parquet(self.path)
-        return days
+            self._by_day(unseen, sizes).write.parquet(self.path, "append", self.day)
+        return set(sizes)
 
     def upsert(
         self,
@@ -90,11 +91,11 @@ class DayTable:
         """
         self.recover()
         with cached(rows):
-            days = distinct_days(rows, self.day)
-            folders = self._folders(days)
+            sizes = count_days(rows, self.day)
+            folders = self._folders(sizes)
             if not folders:
-                self._writer(self._by_day(rows), "dynamic").parquet(self.path)
-                return days
+                self._writer(self._by_day(rows, sizes), "dynamic").parquet(self.path)
+                return set(sizes)
             stored, arrived = self._read_folders(folders), rows.select(*keys)
             changed = merge(stored.join(arrived, list(keys), "semi"), rows) if merge else rows
             content = changed.unionByName(stored.join(arrived, list(keys), "anti"))
@@ -102,7 +103,7 @@ class DayTable:
                 self._writer(self._by_day(content), "static").parquet(staged)
                 write_document(self.spark, self._pending_path, {"staged": staged})
                 self.recover()
-        return days
+        return set(sizes)
 
     def recover(self) -> None:
         """Put the staged days of an unfinished :meth:`upsert` in place, if there are any."""
@@ -126,8 +127,11 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(empty.columns)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition by day, a rebalance splits a large day over many tasks.
+    def _by_day(self, rows: DataFrame, sizes: dict | None = None) -> DataFrame:
+        """Cluster rows by day. A rebalance splits large days, but would queue small ones up."""
+        if sizes and max(sizes.values()) <= _SMALL_DAY_ROWS:
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(min(len(sizes), cores), self.day)
         return rows.hint("rebalance", self.day)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

@@ -87,6 +87,17 @@ def read_meter_days(spark: SparkSession, path: str) -> DataFrame:
     return conform(rows, FLAT_COLUMNS)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A checksum of the names, sizes and modification times of the data files at ``path``.
+
+    It changes whenever the input does, and costs a listing rather than a scan.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    n_files, checksum = files.agg(F.count("*"), F.bit_xor(hashes)).first()
+    return f"{n_files}:{checksum}"
+
+
 def _find_columns(rows: DataFrame, required: Sequence[str]) -> dict[str, str]:
     """Map each required name to the quoted name under which ``rows`` has it."""
     present = rows.columns

@@ -5,9 +5,14 @@ import pytest
 
 from loadcast.layout import hourly
 from loadcast.models.arima import forecast_by_arima
-from loadcast.queries.forecasting import arima_errors_by_hour, per_meter_arima_forecast
+from loadcast.queries.forecasting import (
+    arima_errors_by_hour,
+    compare_local_and_pooled_models,
+    per_meter_arima_forecast,
+)
 from loadcast.queries.shared_sql import TEST, settled
 from tests.comparison import assert_same_rows, by_meter_day, matrix, run_sql
+from tests.expected import expected_for, hourly_rmse
 from tests.made_up import frame, reading
 
 
@@ -60,3 +65,14 @@ def test_forecasts_stay_finite_on_awkward_rows(spark, awkward_dir):
 def test_arima_beats_repeating_today_on_the_scoring_file(spark, sample_dir):
     errors = dict(arima_errors_by_hour(spark, sample_dir).groupBy("family").avg("rmse").collect())
     assert errors["arima"] < 0.9 * errors["persistence"]
+
+
+def test_local_and_pooled_models_are_compared_on_the_same_rows(spark, sample_dir):
+    found = compare_local_and_pooled_models(spark, sample_dir).toPandas()
+    errors = found.pivot(index="hour_no", columns="family", values="rmse")
+    expected = expected_for(sample_dir)
+    actuals = matrix(expected.scoring["tload_curve"])
+    assert set(found.n_rows) == {np.isfinite(actuals).all(axis=1).sum()}
+    exact, _ = expected.least_squares(expected.scoring)
+    np.testing.assert_allclose(errors["lr"], hourly_rmse(exact, actuals))
+    assert errors.mean().idxmax() == "persistence"

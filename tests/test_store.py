@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
+from loadcast.operators.deliveries import combine_deliveries
 from loadcast.operators.history import label
-from loadcast.operators.meter_days import settle
+from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.labels import backfill, labelled_table, refresh_labels
 from loadcast.plans.store import MeterDayStore
 from loadcast.queries.store_sql import UPSERT_FEED_INTO_STORE
@@ -32,6 +33,18 @@ def test_a_late_older_delivery_fills_holes_and_replaces_only_older_values(spark,
     assert row.load_curve[:5] == [0.9, 0.6, 0.1, 0.6, None]
 
 
+def test_a_hot_meter_day_is_combined_in_small_groups_with_the_same_result(spark):
+    deliveries = [
+        delivery(number, f"2024-01-{6 + number % 3:02}", reading(**{f"load{number % 20}": number}))
+        for number in range(90)
+    ]
+    rows = readable_rows(feed(spark, *deliveries, *deliveries[:1] * 40))
+    (salted,) = combine_deliveries(rows, group_size=4).collect()
+    assert salted == combine_deliveries(rows).first()
+    latest = [max(range(hour, 90, 20), key=lambda n: (n % 3, n)) for hour in range(20)]
+    assert salted.load_curve == latest + [None] * 4
+
+
 def test_unreadable_deliveries_are_set_aside_once(spark, tmp_path):
     store = MeterDayStore(spark, str(tmp_path))
     unreadable = delivery(1, "2024-01-06", reading(day="2024/2/30"))

@@ -18,11 +18,11 @@ from loadcast.models.evaluation import boosting_errors, training_errors
 from loadcast.models.families import FAMILIES, FORECAST_CURVES, TrainingSettings
 from loadcast.operators.features import with_features
 from loadcast.plans import scoring
-from loadcast.plans.training import ResumeError, fingerprint, train
-from loadcast.sources.tables import MissingColumnsError, read_table, table_path
+from loadcast.plans.training import ResumeError, train
+from loadcast.sources.tables import MissingColumnsError, fingerprint, read_table, table_path
 from tests.comparison import by_meter_day, matrix, run_sql
 from tests.expected import expected_for, hourly_rmse
-from tests.made_up import csv_text, frame, reading
+from tests.made_up import csv_text, reading
 
 SMALL = TrainingSettings(forest_trees=3, forest_depth=3, boosted_trees=2, boosted_depth=2)
 BLOCKS = ["tload", "lr_tload", "rf_p_tload", "gbt_p_tload"]
@@ -126,18 +126,20 @@ def test_a_new_run_retires_earlier_models_and_scoring_refuses_the_unfinished_ban
         scoring.forecast(spark, scoring_file, bank.folder, f"{tmp_path}/output")
 
 
-def test_the_fingerprint_sees_moved_values_and_repeats_but_not_order(spark):
-    first, second = reading(1, load0=0.5), reading(2, load0=0.7)
-    inputs = [[first, second], [second, first], [reading(1, load1=0.5), second], [first] * 2]
-    same, reordered, *others = (fingerprint(frame(spark, rows)) for rows in inputs)
-    assert same == reordered and same not in others
+def test_the_fingerprint_changes_when_a_file_is_changed_or_added(spark, tmp_path):
+    seen = []
+    for name, load in [("a.csv", 0.5), ("a.csv", 0.7), ("b.csv", 0.7)]:
+        (tmp_path / name).write_text(csv_text([reading(load0=load)]))
+        seen += [fingerprint(spark, str(tmp_path)) for _ in range(2)]
+    assert seen[::2] == seen[1::2] and len(set(seen)) == 3
 
 
-def test_training_fails_without_a_required_column(spark, tmp_path):
+def test_a_missing_column_fails_the_training_and_spares_earlier_models(spark, bank_copy, tmp_path):
     columns = [name for name in FLAT_COLUMNS if name != "wload7"]
     (tmp_path / "input.csv").write_text(csv_text([reading()], columns))
     with pytest.raises(MissingColumnsError, match="wload7"):
-        train(spark, f"{tmp_path}/input.csv", f"{tmp_path}/models")
+        train(spark, f"{tmp_path}/input.csv", bank_copy.folder)
+    assert not ModelBank.open(spark, bank_copy.folder).missing_hours("rf")
 
 
 def test_forecasting_a_csv_file_exports_forecasts_and_a_report(spark, run, awkward_dir, tmp_path):
