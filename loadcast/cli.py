@@ -43,8 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"loadcast {arguments.command}")
-    spark = SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
-    arguments.run(spark, arguments)
+    builder = builder.config(map=RECOMMENDED_SETTINGS)
+    arguments.run(SparkSession.getActiveSession() or builder.getOrCreate(), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.values import finite_sql
-from loadcast.layout import HOURS, N_HOURS, curve, flat_names, hourly
+from loadcast.layout import N_HOURS, curve, flat_names, hourly
 
 ALL_HOURS_MASK = (1 << N_HOURS) - 1
 
@@ -49,7 +49,7 @@ def hour_suppliers(tags: Mapping[str, int]) -> Column:
 
 def hours_mask(column: str) -> Column:
     """An integer with one bit per hour, which is set if the curve has a value for that hour."""
-    bits = F.aggregate(column, F.lit(0), lambda mask, value: mask * 2 + value.isNotNull().cast("int"))
+    bits = F.aggregate(column, F.lit(0), lambda mask, load: mask * 2 + load.isNotNull().cast("int"))
     return F.when(is_complete(column), ALL_HOURS_MASK).otherwise(bits)
 
 

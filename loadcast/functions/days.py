@@ -9,8 +9,8 @@ _DAY_PATTERN = r"^ *((?:19|20)[0-9]{2}[/-][0-9]{1,2}[/-][0-9]{1,2})(?: |\z)"
 def reading_day(text: Column | str = "stat_cycle") -> Column:
     """The date that a day's text names, or null if it is unreadable.
 
-    Readable text is a real date of 1900-2099 as year, month and day joined by ``/`` or ``-``, padded
-    or not. Leading spaces and anything after a following space, such as a time, are ignored.
+    Readable text is a real date of 1900-2099 as year, month and day joined by ``/`` or ``-``,
+    padded or not. Leading spaces and anything after a following space, such as a time, are ignored.
     """
     day = F.regexp_extract(text, _DAY_PATTERN, 1)
     return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")

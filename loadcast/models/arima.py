@@ -4,7 +4,7 @@ With ``B`` the one-hour lag, the model is::
 
     (1 - a1 B - a2 B^2 - a24 B^24 - a168 B^168) (1 - B^24) y = (1 - theta B^24) e
 
-The seasonal difference and moving average together subtract an exponentially smoothed daily profile.
+The seasonal difference and moving average subtract an exponentially smoothed daily profile.
 What remains depends on the last two hours, and on the same hour a day and a week ago. The fit is by
 conditional least squares: a regression for the ``a`` at each ``theta`` of a grid.
 
@@ -50,7 +50,8 @@ def forecast_by_arima(training_rows: DataFrame, scoring_rows: DataFrame) -> Data
 
 def _without_faults(column: str) -> Column:
     """Blank negative readings and days of all zeros. Pooled fences would reject large meters."""
-    return F.when(F.array_max(column) > 0, F.transform(column, lambda load: F.when(load >= 0, load)))
+    plausible = F.transform(column, lambda load: F.when(load >= 0, load))
+    return F.when(F.array_max(column) > 0, plausible)
 
 
 def _forecast_meter(meter: pa.Table) -> pa.Table:

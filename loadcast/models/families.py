@@ -4,6 +4,7 @@ A family fits one model per hour. It stores what is large in a folder and descri
 small *card*, from which it can later load all 24 as one predictor.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -20,13 +21,14 @@ from loadcast.models.trees import (
     training_partitions,
     tree_training_set,
 )
-from loadcast.runtime import cached, run_concurrently
+from loadcast.runtime import run_concurrently
 
 # Each family, in order of simplicity, with the column that holds its forecasts.
 FORECAST_CURVES = {"lr": curve("lr_tload"), "rf": curve("rf_p_tload"), "gbt": curve("gbt_p_tload")}
 FAMILIES = tuple(FORECAST_CURVES)
 
 _MAX_CONCURRENT_FITS = 12
+_TASKS_PER_CORE = 3
 
 OnSaved = Callable[[int, dict], None]
 
@@ -89,22 +91,19 @@ class TreeFamily:
     def fit(
         self, examples: DataFrame, n_rows: int, hours: Sequence[int], folder: str, saved: OnSaved
     ) -> None:
-        spark = examples.sparkSession
-        # Each running fit caches its own binned copy of the rows, so run only as many as it takes
-        # to keep the cores busy while others wait for their next level to be planned.
-        to_fill_cores = 2 * spark.sparkContext.defaultParallelism // training_partitions(n_rows)
-        at_once = min(_MAX_CONCURRENT_FITS, 2 * to_fill_cores + 1)
-
-        with cached(tree_training_set(examples, n_rows)) as training:
+        spark, training = examples.sparkSession, tree_training_set(examples, n_rows)
 
-            def fit_hour(hour: int) -> None:
-                model = self.estimator(labelCol=hourly("tload")[hour], **self.params).fit(training)
-                model.write().overwrite().save(model_path(folder, hour))
-                importances = model.featureImportances.toArray().tolist()
-                saved(hour, {"weights": list(model.treeWeights), "importances": importances})
+        def fit_hour(hour: int) -> None:
+            model = self.estimator(labelCol=hourly("tload")[hour], **self.params).fit(training)
+            model.write().overwrite().save(model_path(folder, hour))
+            importances = model.featureImportances.toArray().tolist()
+            saved(hour, {"weights": list(model.treeWeights), "importances": importances})
 
-            training.count()
-            run_concurrently(spark, fit_hour, hours, at_once)
+        # Each running fit caches its own binned copy of the rows, so run only as many as it takes
+        # to keep the cores busy while some of them wait for their next level to be planned.
+        wanted_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        at_once = min(_MAX_CONCURRENT_FITS, math.ceil(wanted_tasks / training_partitions(n_rows)))
+        run_concurrently(spark, fit_hour, hours, at_once)
 
     def load(self, spark: SparkSession, folder: str, cards: Sequence[dict]) -> TreeEnsembles:
         return load_ensembles(

@@ -31,7 +31,8 @@ def apply_meter_lines(lines: DataFrame, prepared: DataFrame) -> DataFrame:
     meters = lines.groupBy("mp_id", "n_train").agg(
         F.sort_array(F.collect_list(F.struct("hour_no", "intercept", "slope"))).alias("lines")
     )
-    forecast = "transform(load_curve, (x, h) -> coalesce(lines[h].intercept + lines[h].slope * x, x))"
+    on_line = "lines[hour].intercept + lines[hour].slope * today"
+    forecast = f"transform(load_curve, (today, hour) -> coalesce({on_line}, today))"
     added = {
         "n_train": F.zeroifnull("n_train"),
         "slopes": F.col("lines.slope"),

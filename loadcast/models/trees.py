@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.curves import flatten_curves
 from loadcast.layout import METER_DAY
+from loadcast.runtime import checkpoint
 
 # Each partition sends split statistics for every node being grown, up to about 100 MB for a level
 # of a forest, so partitions must be large to be worth having.
 _ROWS_PER_PARTITION = 250_000
-_ROWS_PER_SMALL_PARTITION = 20_000
+_ROWS_PER_SMALL_PARTITION = 50_000
 _SMALL_PARTITIONS = 8
 
 _SCORING_BLOCK_ROWS = 1024
@@ -77,12 +78,14 @@ def training_partitions(n_rows: int) -> int:
 def tree_training_set(examples: DataFrame, n_rows: int) -> DataFrame:
     """A ``features`` vector and ``tload0..23`` per example, as MLlib wants them.
 
-    Bagging draws by partition and position, so rows get a fixed place. Then a rerun grows the same
-    trees, and a partition that is recomputed after a lost executor gets the same draws.
+    Bagging draws by partition and position, so rows get a fixed place, and a rerun grows the same
+    trees. The checkpoint survives lost executors, and spares each of the many small jobs of a fit
+    from carrying the plan that made the rows.
     """
     placed = examples.repartition(training_partitions(n_rows), *METER_DAY)
     vector = array_to_vector("features").alias("features")
-    return flatten_curves(placed.sortWithinPartitions(METER_DAY).select(vector, "tload_curve"))
+    ordered = placed.sortWithinPartitions(METER_DAY)
+    return checkpoint(flatten_curves(ordered.select(vector, "tload_curve")))
 
 
 def load_ensembles(

@@ -2,7 +2,7 @@
 
 A combined row remembers which delivery gave each cell: in ``cell_stamps``, or just as
 ``last_delivery`` if there was only one. That makes combining independent of order, batching and
-repeats. A delivery that turns up late can fill holes and replace older values, but never newer ones.
+repeats. A late delivery can fill holes and replace older values, but never newer ones.
 """
 
 import math

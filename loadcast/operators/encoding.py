@@ -32,7 +32,7 @@ class Vocabulary(Fitted):
         return [F.expr(f"int({test}) AS `{name}`") for test, name in zip(tests, self.names)]
 
     def indicator_array(self) -> Column:
-        """All indicators as one array. The expression stays small however many entries there are."""
+        """All indicators as one array. The expression stays small for any number of entries."""
         groups = [f"transform({self._known(c)}, code -> int(code <=> {c}))" for c in self.codes]
         return F.expr(f"concat({', '.join(groups)})")
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,9 @@ FENCED_COLUMNS = [
     *hourly("dload"),
     *hourly("load"),
 ]
+APPROXIMATE_RANK_ERROR = 0.001
+
+_LIMITS_SCHEMA = "q1 double, q3 double, lower_fence double, upper_fence double"
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,6 @@ class FenceRule:
 
 
 DEFAULT_RULE = FenceRule()
-APPROXIMATE_RANK_ERROR = 0.001
 
 
 @dataclass(frozen=True)
@@ -110,17 +111,19 @@ class Fences(Fitted):
         """The meter-day rows that are neither outliers nor all zero."""
         return self.drop_outliers(rows).where(~all_zero())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per fence."""
-        return small_table(
-            spark,
-            [
-                (step, f.column, f.n_values, f.q1, f.q3, f.lower, f.upper, f.n_dropped)
-                for step, f in enumerate(self.steps, start=1)
-            ],
-            "step int, column_name string, n_values bigint, q1 double, q3 double, "
-            "lower_fence double, upper_fence double, n_dropped bigint",
-        )
+    def quartile_table(self, spark: SparkSession) -> DataFrame:
+        """One row per column, with its number of values, its quartiles and its fences."""
+        rows = [(f.column, f.n_values, f.q1, f.q3, f.lower, f.upper) for f in self.steps]
+        return small_table(spark, rows, f"column_name string, n_values bigint, {_LIMITS_SCHEMA}")
+
+    def step_table(self, spark: SparkSession, n_rows: int) -> DataFrame:
+        """One row per step of a sequential fit on ``n_rows``, with the rows it saw and dropped."""
+        rows = []
+        for step, f in enumerate(self.steps, start=1):
+            rows.append((step, f.column, n_rows, f.q1, f.q3, f.lower, f.upper, f.n_dropped))
+            n_rows -= f.n_dropped
+        schema = f"step int, column_name string, n_before bigint, {_LIMITS_SCHEMA}"
+        return small_table(spark, rows, f"{schema}, n_dropped bigint")
 
     def _at_first_breach(self, results: Sequence[str]) -> Column:
         cases = (f"WHEN {f.breach_sql()} THEN {result}" for f, result in zip(self.steps, results))

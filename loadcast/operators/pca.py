@@ -49,18 +49,20 @@ class PrincipalAxes(Fitted):
 def fit_principal_axes(rows: DataFrame, columns: Sequence[str], n_axes: int) -> PrincipalAxes:
     """The leading principal axes of the rows that have all the columns."""
     upper = np.triu_indices(len(columns))
-    n_rows, centre, covariances = (
+    n_rows, centre, varies, covariances = (
         rows.dropna(subset=list(columns))
         .agg(
             F.count("*"),
             F.array(*map(F.avg, columns)),
+            F.array(*(F.min(name) < F.max(name) for name in columns)),
             F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper))),
         )
         .first()
     )
     covariance = np.zeros((len(columns), len(columns)))
     if n_rows:
-        covariance[upper] = covariances
+        # Rounding can leave a constant column a tiny variance, which must not count as one.
+        covariance[upper] = covariances * np.outer(varies, varies)[upper]
     variances, vectors = np.linalg.eigh(covariance, UPLO="U")
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1][:n_axes]]
     return PrincipalAxes(

@@ -22,21 +22,21 @@ from loadcast.functions.curves import flatten_curves, pack_blocks
 from loadcast.operators.features import Preparation, fit_preparation
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import disputed, group_meter_days, undisputed, with_day
-from loadcast.runtime import cached, write_table
+from loadcast.runtime import cached, meanwhile, write_table
 from loadcast.sources.files import write_document
 
 
 @contextmanager
-def settling(rows: DataFrame, set_aside_folder: str) -> Iterator[DataFrame]:
-    """Provide the settled meter-days of flat rows, after writing down the rows left out."""
+def settling(rows: DataFrame, set_aside: str) -> Iterator[DataFrame]:
+    """Provide the settled meter-days of flat rows, while writing down the rows left out."""
     with cached(group_meter_days(rows)) as groups:
         # As a written table the keys have a known size: Spark broadcasts them if they are few, and
         # otherwise is free to split a hot meter-day over many tasks.
-        keys = write_table(disputed(groups), f"{set_aside_folder}/meter_days").alias("keys")
+        keys = write_table(disputed(groups), f"{set_aside}/meter_days").alias("keys")
         same_key = F.expr("rows.mp_id = keys.mp_id AND rows.stat_date <=> keys.stat_date")
         left_out = with_day(rows).alias("rows").join(keys, same_key).select("reason", "rows.*")
-        left_out.write.mode("overwrite").parquet(f"{set_aside_folder}/rows")
-        yield undisputed(groups)
+        with meanwhile(rows.sparkSession, lambda: write_table(left_out, f"{set_aside}/rows")):
+            yield undisputed(groups)
 
 
 def prepare_training(rows: DataFrame, folder: str, fence_mode: str = "sequential") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The scoring jobs. Each reads a CSV or Parquet file and a model bank, and never changes the bank."""
+"""The scoring jobs. Each reads a CSV or Parquet file and a model bank, which it never changes."""
 
 import time
 from functools import partial

@@ -48,7 +48,7 @@ class MeterDayStore:
         The result doesn't depend on how deliveries are ordered, batched or repeated.
         """
         arrived = combine_deliveries(readable_rows(deliveries), self.columns)
-        return self.table.upsert(arrived, METER_DAY, partial(merge_cells, columns=self.columns))
+        return self.table.merge(arrived, partial(merge_cells, columns=self.columns))
 
     def set_aside_unreadable(self, deliveries: DataFrame) -> None:
         """Keep, once each, the deliveries that :meth:`merge` can't place on a day."""

@@ -8,25 +8,16 @@ from loadcast.operators.meter_days import pack_rows
 from loadcast.operators.meter_fences import fit_meter_fences
 from loadcast.operators.profiling import rejections_by_meter, trace_preparation
 from loadcast.plans.cleaning import clean
-from loadcast.runtime import scratch_folder, small_table
+from loadcast.runtime import scratch_folder
 from loadcast.sources.tables import read_table
 
 
 def sequential_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the 100 fences, each on the rows the earlier ones left, and show what each drops."""
+    """The 100 saved fences, each fitted on the rows the earlier ones left, and what each drops."""
     rows = read_table(spark, data_dir, "meter_day_train")
     fences = fit_sequential_fences(rows)
     fences.save(spark, f"{scratch_folder(spark, 'cleaning')}/fences.json")
-    steps, n_before = [], rows.count()
-    for step, f in enumerate(fences.steps, start=1):
-        steps.append((step, f.column, n_before, f.q1, f.q3, f.lower, f.upper, f.n_dropped))
-        n_before -= f.n_dropped
-    return small_table(
-        spark,
-        steps,
-        "step int, column_name string, n_before bigint, q1 double, q3 double, "
-        "lower_fence double, upper_fence double, n_dropped bigint",
-    )
+    return fences.step_table(spark, rows.count())
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +29,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_pass_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that aren't all zero and pass exact fences fitted independently on the whole file."""
+    """The rows that aren't all zero and pass exact fences, each fitted on the whole file."""
     rows = read_table(spark, data_dir, "meter_day_train")
     return pack_rows(fit_independent_fences(rows).clean(rows))
 
@@ -52,7 +43,7 @@ def approx_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_meter_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fences from each meter's own readings, so that large consumers aren't judged by small ones."""
+    """Fences from each meter's own readings, so large consumers aren't judged by small ones."""
     return fit_meter_fences(read_table(spark, data_dir, "meter_day_train"))
 
 

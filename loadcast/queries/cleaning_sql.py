@@ -34,7 +34,8 @@ WHERE NOT {ALL_ZERO}
 
 PER_METER_FENCES = f"""
 WITH readings AS MATERIALIZED {cells(TRAIN, hourly("load"))},
-fences AS (SELECT mp_id, count(value) AS n_values, {QUARTILES}, {LIMITS} FROM readings GROUP BY mp_id)
+fences AS (
+    SELECT mp_id, count(value) AS n_values, {QUARTILES}, {LIMITS} FROM readings GROUP BY mp_id)
 SELECT fences.*, count(*) FILTER (value < lower_fence) AS n_low,
     count(*) FILTER (value > upper_fence) AS n_high
 FROM fences JOIN readings USING (mp_id) GROUP BY ALL

@@ -47,7 +47,7 @@ def weather_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training file cleaned, encoded, scaled, repaired and labelled, as written for training."""
+    """The training file cleaned, encoded, scaled, repaired and labelled, as read back."""
     rows = read_table(spark, data_dir, "meter_day_train")
     return prepare_training(rows, scratch_folder(spark, "preparation"))
 

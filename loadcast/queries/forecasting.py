@@ -91,16 +91,18 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the error reduction achieved by each hour's random forest."""
-    return feature_weights(_train(spark, data_dir, ["rf"]).bank, "rf", "importances", "importance")
+    bank = _train(spark, data_dir, ["rf"]).bank
+    return feature_weights(bank, "rf", "importances", "importance")
 
 
 def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's coefficient in each hour's linear model."""
-    return feature_weights(_train(spark, data_dir, ["lr"]).bank, "lr", "coefficients", "coefficient")
+    bank = _train(spark, data_dir, ["lr"]).bank
+    return feature_weights(bank, "lr", "coefficients", "coefficient")
 
 
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and scoring error after each boosted tree, to judge whether ten are enough."""
+    """Training and scoring error after each boosted tree, to see whether ten are enough."""
     run = _train(spark, data_dir, ["gbt"])
     labelled = run.bank.preparation().transform(read_table(spark, data_dir, "meter_day_test"))
     return boosting_errors(run.bank, run.prepared, labelled)

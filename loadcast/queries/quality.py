@@ -23,7 +23,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile range of every measure in the training file."""
     quartiles = fit_independent_fences(read_table(spark, data_dir, "meter_day_train"), MEASURES)
-    return quartiles.to_table(spark).selectExpr(
+    return quartiles.quartile_table(spark).selectExpr(
         "column_name", "n_values", "q1", "q3", "q3 - q1 AS iqr"
     )
 
@@ -32,7 +32,7 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every measure within a rank error of 0.1%, and the fences they give."""
     rows = read_table(spark, data_dir, "meter_day_train")
     fences = fit_independent_fences(rows, MEASURES, rank_error=APPROXIMATE_RANK_ERROR)
-    return fences.to_table(spark).drop("step", "n_dropped")
+    return fences.quartile_table(spark)
 
 
 def category_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ SELECT column_name, any_value(train_median) AS train_median, median(value) AS te
     count(value) AS n_test_values, count(*) FILTER (value < lower_fence) AS n_below,
     count(*) FILTER (value > upper_fence) AS n_above
 FROM fences
-JOIN (SELECT column_name, median(value) AS train_median FROM fenced GROUP BY ALL) USING (column_name)
+JOIN (SELECT column_name, median(value) AS train_median FROM fenced GROUP BY ALL)
+    USING (column_name)
 LEFT JOIN {cells(TEST, FENCED_COLUMNS)} USING (column_name)
 GROUP BY column_name
 """

@@ -23,7 +23,8 @@ def curves(blocks: Iterable[str]) -> str:
 
 def day_of(text: str) -> str:
     """The date that a day's text names, or null."""
-    found = f"regexp_extract({text}, '^ *((19|20)[0-9][0-9][/-][0-9][0-9]?[/-][0-9][0-9]?)( |$)', 1)"
+    pattern = "^ *((19|20)[0-9]{2}[/-][0-9]{1,2}[/-][0-9]{1,2})( |$)"
+    found = f"regexp_extract({text}, '{pattern}', 1)"
     return f"try_strptime(replace({found}, '-', '/'), '%Y/%m/%d')::DATE"
 
 
@@ -34,7 +35,7 @@ def finite_rows(table: str) -> str:
 
 
 def cells(rows: str, columns: list[str], keep: str = "mp_id") -> str:
-    """One row per cell, with the column's ``step`` from 1, its ``column_name`` and the ``value``."""
+    """One row per cell, with its column's ``step`` from 1, ``column_name`` and ``value``."""
     return f"""(
         SELECT {keep}, unnest(range(1, {len(columns) + 1}))::INT AS step,
             unnest({columns}) AS column_name, unnest([{", ".join(columns)}]) AS value
@@ -64,7 +65,8 @@ def history(rows: str) -> str:
     """The preferred observation of every meter, day and hour."""
     return f"""(
         SELECT * FROM {observations(rows)}
-        QUALIFY row_number() OVER (PARTITION BY mp_id, reading_date, hour_no ORDER BY priority) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY mp_id, reading_date, hour_no ORDER BY priority) = 1)"""
 
 
 def hour_values(block: str) -> str:
@@ -145,7 +147,8 @@ CURRENT_FORECASTS = f"""(
     SELECT * REPLACE ({each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", hourly("fc"))})
     FROM outside_forecasts
     QUALIFY row_number() OVER (
-        PARTITION BY mp_id, target_day, forecaster ORDER BY issued_at DESC, forecast_id DESC) = 1)"""
+        PARTITION BY mp_id, target_day, forecaster
+        ORDER BY issued_at DESC, forecast_id DESC) = 1)"""
 
 # Screens the training rows one column after another. Defines ``fences``, ``judged`` (every row with
 # the step that drops it) and ``cleaned``.

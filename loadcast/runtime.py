@@ -20,19 +20,26 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that unset."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not (named or context.master.startswith("local")):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadcast-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loadcast-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the folder that all executors share."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -72,6 +79,15 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run ``action`` alongside a block, which ends when both are done and fails if either does."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        started.result()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of fitted statistics, as a local relation whose size the optimizer knows."""
     fields = StructType.fromDDL(schema)

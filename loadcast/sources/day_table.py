@@ -77,36 +77,37 @@ class DayTable:
             self._by_day(unseen, sizes).write.parquet(self.path, "append", self.day)
         return set(sizes)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[date]:
+        """Insert ``rows`` in place of stored rows with the same key, which includes the day."""
+
+        def replace_matching(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return stored.join(arrived, list(keys), "anti").unionByName(arrived)
+
+        return self.merge(rows, replace_matching)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> set[date]:
-        """Insert ``rows``, replacing stored rows with the same key, and return the rows' days.
+        """Replace the days of ``rows`` by ``combine(stored, rows)``, and return these days.
 
-        ``keys`` includes the day. ``merge(stored, rows)`` can instead build the new rows from the
-        stored rows that match. Days with stored rows are first written to a staging folder, so that
-        :meth:`recover` can finish the work if a stop interrupts their replacement.
+        The new days are first written to a staging folder, so that :meth:`recover` can finish the
+        work if a stop interrupts the replacement. If all days are new, ``rows`` go straight in.
         """
         self.recover()
         with cached(rows):
             sizes = count_days(rows, self.day)
-            folders = self._folders(sizes)
-            if not folders:
+            if folders := self._folders(sizes):
+                content = combine(self._read_folders(folders), rows)
+                with staging_folder(self.spark, f"{self.path}/_staged") as staged:
+                    self._writer(self._by_day(content), "static").parquet(staged)
+                    write_document(self.spark, self._pending_path, {"staged": staged})
+                    self.recover()
+            else:
                 self._writer(self._by_day(rows, sizes), "dynamic").parquet(self.path)
-                return set(sizes)
-            stored, arrived = self._read_folders(folders), rows.select(*keys)
-            changed = merge(stored.join(arrived, list(keys), "semi"), rows) if merge else rows
-            content = changed.unionByName(stored.join(arrived, list(keys), "anti"))
-            with staging_folder(self.spark, f"{self.path}/_staged") as staged:
-                self._writer(self._by_day(content), "static").parquet(staged)
-                write_document(self.spark, self._pending_path, {"staged": staged})
-                self.recover()
         return set(sizes)
 
     def recover(self) -> None:
-        """Put the staged days of an unfinished :meth:`upsert` in place, if there are any."""
+        """Put the staged days of an unfinished :meth:`merge` in place, if there are any."""
         if pending := find_document(self.spark, self._pending_path):
             staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
             self._writer(staged, "dynamic").parquet(self.path)

@@ -4,13 +4,22 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession) -> tuple:
+    """Hadoop's ``Path`` class and the session's configuration, which is slow to put together."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that system takes it."""
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

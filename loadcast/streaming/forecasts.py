@@ -50,7 +50,7 @@ def forecast_feed(
         )
         scored = score(preparation.encode(latest_rows(usable, _TARGET, _RECENCY)))
         forecasts = scored.select(*_TARGET, *_RECENCY, FORECAST_CURVES["lr"])
-        live_forecasts_table(batch.sparkSession, folder).upsert(forecasts, _TARGET, keep_latest)
+        live_forecasts_table(batch.sparkSession, folder).merge(forecasts, keep_latest)
 
     return start_stream(feed, handle, folder, every)
 

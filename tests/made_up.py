@@ -48,7 +48,8 @@ def issue(number, meter, day, forecaster, issued, load):
 
 
 def upload(number, body, name="export.csv"):
-    return {"upload_id": number, "received_at": datetime(2024, 4, 1), "file_name": name, "body": body}
+    received = datetime(2024, 4, 1)
+    return {"upload_id": number, "received_at": received, "file_name": name, "body": body}
 
 
 def csv_line(row, columns=tuple(FLAT_COLUMNS)):

@@ -26,7 +26,7 @@ def test_a_query_is_written_as_parquet(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), run_sql(tiny_dir, SHIFT_MONTHS))
 
 
-def test_training_settings_reach_the_bank_and_its_preparation_is_reusable(spark, tiny_dir, tmp_path):
+def test_settings_reach_the_bank_and_its_preparation_is_reusable(spark, tiny_dir, tmp_path):
     training, scoring = (table_path(tiny_dir, f"meter_day_{name}") for name in ("train", "test"))
     run("train", "--fence-mode=approximate", input=training, models=tmp_path, families="lr")
     bank = ModelBank.open(spark, str(tmp_path))

@@ -23,8 +23,8 @@ def checked(spark, rows):
 
 def test_a_headed_csv_file_round_trips_by_column_name(spark, tiny_dir, tmp_path):
     rows = read_table(spark, tiny_dir, "meter_day_train")
-    shuffled = rows.selectExpr("'x' AS remark", *(f"{c} AS {c.upper()}" for c in FLAT_COLUMNS[::-1]))
-    export_csv(shuffled.repartition(3), f"{tmp_path}/export")
+    renamed = [f"{name} AS {name.upper()}" for name in reversed(FLAT_COLUMNS)]
+    export_csv(rows.selectExpr("'x' AS remark", *renamed).repartition(3), f"{tmp_path}/export")
     assert_same_rows(pack_rows(read_meter_days(spark, f"{tmp_path}/export")), pack_rows(rows))
 
 

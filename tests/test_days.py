@@ -16,7 +16,8 @@ def evaluate(spark, texts, *columns):
 
 
 def test_spellings_of_one_day(spark):
-    texts = ["2024/1/5", "2024/01/05", "2024-1/05", "  2024/1/5 ", "2024-01-05 23:59:59", "2024/1/5 \nx"]
+    texts = ["2024/1/5", "2024/01/05", "2024-1/05", "  2024/1/5 "]
+    texts += ["2024-01-05 23:59:59", "2024/1/5 \nx"]
     assert evaluate(spark, texts, "day") == [(date(2024, 1, 5),)] * len(texts)
 
 
@@ -29,7 +30,8 @@ def test_unreadable_days_give_nulls(spark):
 
 
 def test_epoch_seconds_and_key(spark):
-    found = evaluate(spark, ["2023/1/5", "1900/1/1"], epoch_seconds("day"), meter_day_key("mp_id", "day"))
+    derived = [epoch_seconds("day"), meter_day_key("mp_id", "day")]
+    found = evaluate(spark, ["2023/1/5", "1900/1/1"], *derived)
     assert found == [(1672876800.0, "7,2023-01-05"), (-2208988800.0, "7,1900-01-01")]
 
 

@@ -30,8 +30,9 @@ def values_of(rows):
 def test_both_scaling_modes(spark):
     values = [2, 4, 4, 4, 5, 5, 7, 9]
     rows, missing = column(spark, [*values, None, NAN, INF]), [None] * 3
-    assert values_of(scale_columns(rows, ["x"], "z-score")) == [(x - 5) / 2 for x in values] + missing
-    assert values_of(scale_columns(rows, ["x"], "max-min")) == [(x - 2) / 7 for x in values] + missing
+    for mode, offset, width in [("z-score", 5, 2), ("max-min", 2, 7)]:
+        scaled = values_of(scale_columns(rows, ["x"], mode))
+        assert scaled == [(x - offset) / width for x in values] + missing
     assert fit_z_score(rows, ["x"], sample=True).deviations["x"] == pytest.approx(2.13809)
     with pytest.raises(ValueError, match="unknown scaling mode"):
         scale_columns(rows, ["x"], "log")
@@ -54,7 +55,8 @@ def test_null_and_unseen_codes_set_no_indicator(spark):
     vocabulary = fit_vocabulary(column(spark, [10, 2, None, -1, 2], "int"), ["x"])
     assert vocabulary == Vocabulary({"x": [-1, 2, 10]}, ["x_-1", "x_2", "x_10"])
     rows = column(spark, [2, 9, None], "int")
-    assert rows.select(vocabulary.indicator_columns()).collect() == [(0, 1, 0), (0, 0, 0), (0, 0, 0)]
+    indicators = rows.select(vocabulary.indicator_columns()).collect()
+    assert indicators == [(0, 1, 0), (0, 0, 0), (0, 0, 0)]
     encoded = rows.select(vocabulary.indicator_array(), vocabulary.active_names()).collect()
     assert encoded == [([0, 1, 0], "x_2"), ([0, 0, 0], ""), ([0, 0, 0], "")]
 

@@ -22,7 +22,8 @@ from tests.made_up import INF, NAN, frame, reading
 
 
 def table_of(spark, **columns):
-    return spark.createDataFrame(pa.table({c: pa.array(v, pa.float64()) for c, v in columns.items()}))
+    arrays = {name: pa.array(values, pa.float64()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
 
 
 def kept(fences, rows, column):
@@ -34,12 +35,14 @@ def test_later_fences_see_only_the_rows_that_earlier_ones_kept(spark):
     sequential = fit_sequential_fences(rows, ["a", "b"])
     assert [(f.q1, f.q3, f.n_dropped) for f in sequential.steps] == [(2.25, 4.75, 1), (11, 13, 1)]
     assert kept(sequential, rows, "a") == Counter([1, 2, 3, 4, None])
-    assert kept(fit_independent_fences(rows, ["a", "b"]), rows, "a") == Counter([1, 2, 3, 4, 5, None])
+    independent = fit_independent_fences(rows, ["a", "b"])
+    assert kept(independent, rows, "a") == Counter([1, 2, 3, 4, 5, None])
 
 
 def test_the_upper_fence_is_wider_and_a_value_on_it_stays(spark):
     rows = table_of(spark, a=[5, 10, 11, 12, 13, 14, 22.5])
-    assert kept(fit_sequential_fences(rows, ["a"]), rows, "a") == Counter([10, 11, 12, 13, 14, 22.5])
+    default = fit_sequential_fences(rows, ["a"])
+    assert kept(default, rows, "a") == Counter([10, 11, 12, 13, 14, 22.5])
     even = fit_sequential_fences(rows, ["a"], FenceRule(below=2, above=2))
     assert kept(even, rows, "a") == Counter([5, 10, 11, 12, 13, 14])
 
@@ -77,7 +80,8 @@ def test_only_96_zero_loads_make_a_row_all_zero(spark):
 
 @pytest.mark.parametrize("heavy_rows", [0, 68])
 def test_heavy_meters_get_the_same_fences_as_ordinary_ones(spark, awkward_dir, heavy_rows):
-    found = fit_meter_fences(read_table(spark, awkward_dir, "meter_day_train"), heavy_rows=heavy_rows)
+    rows = read_table(spark, awkward_dir, "meter_day_train")
+    found = fit_meter_fences(rows, heavy_rows=heavy_rows)
     assert_same_rows(found, run_sql(awkward_dir, PER_METER_FENCES))
 
 

@@ -15,7 +15,7 @@ from loadcast.queries.streams import stream_linear_forecast
 from loadcast.queries.streams_sql import STREAM_OUTLIER_SCREEN
 from loadcast.runtime import small_table
 from loadcast.sources.tables import TABLE_COLUMNS
-from tests.comparison import by_meter_day, matrix, run_sql
+from tests.comparison import matrix, run_sql
 from tests.expected import expected_for, hourly_rmse
 from tests.made_up import write_tables
 
@@ -196,7 +196,8 @@ def test_the_family_with_the_lowest_validation_error_is_chosen(spark, sample_dir
     expected = split_expected(sample_dir, tmp_path, last_day - timedelta(days=13), last_day)
     found = forecasting.select_family_per_hour(spark, sample_dir).toArrow()
     report = {name: as_matrix(found, name, "family") for name in found.column_names[2:]}
-    baseline = hourly_rmse(training_labels(expected).mean(0), matrix(expected.scoring["tload_curve"]))
+    actuals = matrix(expected.scoring["tload_curve"])
+    baseline = hourly_rmse(training_labels(expected).mean(axis=0), actuals)
     assert (report["n_train"] == len(expected.training)).all()
     np.testing.assert_allclose(report["mean_rmse"], [baseline] * 3)
     np.testing.assert_array_equal(report["chosen"], report["rmse"] == report["rmse"].min(axis=0))

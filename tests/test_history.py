@@ -40,7 +40,8 @@ def test_rows_without_labels_are_kept_for_forecasting_and_no_value_crosses_meter
 
 
 def test_history_covers_days_that_were_never_delivered(february):
-    days = {row.reading_date: row for row in reconstruct_history(february).where("mp_id = 1").collect()}
+    history = reconstruct_history(february).where("mp_id = 1")
+    days = {row.reading_date: row for row in history.collect()}
     assert days[date(2023, 1, 31)].load_curve == [0.9] * 24
     assert days[date(2023, 2, 1)][-4:] == (0, 23, 1, 0)
     assert date(2023, 1, 25) not in days

@@ -75,7 +75,8 @@ def test_approx_column_quartiles(spark, awkward_dir):
 
 
 def test_approx_error_quantiles(spark, sample_dir):
-    statement = f"SELECT forecaster, hour_no, list(actual - forecast) FROM {FORECAST_PAIRS} GROUP BY ALL"
+    statement = f"""
+        SELECT forecaster, hour_no, list(actual - forecast) FROM {FORECAST_PAIRS} GROUP BY ALL"""
     groups = [tuple(row.values()) for row in run_sql(sample_dir, statement).to_pylist()]
     errors = {(forecaster, hour): np.array(values) for forecaster, hour, values in groups}
     found = approx_error_quantiles(spark, sample_dir).collect()

@@ -66,7 +66,8 @@ def test_merging_in_overlapping_batches_equals_merging_once(spark, awkward_dir,
 
 
 def test_a_refresh_rewrites_only_changed_days_and_a_rerun_nothing(spark, tmp_path):
-    store, table = MeterDayStore(spark, str(tmp_path)), labelled_table(spark, f"{tmp_path}/labelled")
+    store = MeterDayStore(spark, str(tmp_path))
+    table = labelled_table(spark, f"{tmp_path}/labelled")
     store.initialise(january(spark, range(1, 9)))
     table.overwrite(label(store.read()))
     before = data_files(table.path)

@@ -45,7 +45,8 @@ def run(spark, training_file, tmp_path_factory):
 
 @pytest.fixture
 def bank_copy(spark, run, tmp_path):
-    folder = shutil.copytree(run.bank.folder, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
+    checksums = shutil.ignore_patterns("*.crc")
+    folder = shutil.copytree(run.bank.folder, tmp_path / "copy", ignore=checksums)
     return ModelBank.open(spark, str(folder))
 
 
@@ -170,7 +171,8 @@ def test_a_backtest_on_the_training_file_reproduces_the_training_errors(
     assert export.dropna().count() == run.bank.labels().n_rows
     trained = training_errors(run.bank, run.prepared).groupBy("family").avg("train_rmse").collect()
     report = read_report(f"{tmp_path}/report")
-    assert {family: report[family]["avg_rmse"] for family in FAMILIES} == pytest.approx(dict(trained))
+    reported = {family: report[family]["avg_rmse"] for family in FAMILIES}
+    assert reported == pytest.approx(dict(trained))
 
 
 def test_next_day_forecasts_replace_their_own_rows_and_keep_others(
