@@ -5,6 +5,8 @@ A faulty collector can file a large share of all rows under one meter. Such *hea
 first, reduced to counts per distinct value and ranked in value ranges spread over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loadcast.runtime import materialise
 
 _RESULT = ["mp_id", "n_values", "q1", "q3", "lower_fence", "upper_fence", "n_low", "n_high"]
 _METER_RANGE = ["mp_id", "range_no"]
+_MAX_HEAVY_METERS = 1_000_000
 
 
 def fit_meter_fences(
@@ -22,15 +25,17 @@ def fit_meter_fences(
 ) -> DataFrame:
     """Each meter's exact quartiles of ``load0..23``, its fences and the counts beyond them.
 
-    A meter with more than ``heavy_rows`` rows is heavy. That changes the plan, never the result.
+    A meter is heavy if it has more than ``heavy_rows`` rows and more than a millionth of all rows,
+    which bounds the broadcast list of heavy meters. It changes the plan, never the result.
     """
+    threshold = max(heavy_rows, rows.count() // _MAX_HEAVY_METERS)
     sizes = rows.groupBy("mp_id").count()
-    heavy = materialise(sizes.where(F.col("count") > heavy_rows).select("mp_id"), "heavy-meters")
+    heavy = materialise(sizes.where(F.col("count") > threshold).select("mp_id"), "heavy-meters")
     curves = rows.select("mp_id", pack_curve("load"))
     if heavy.isEmpty():
         return _fences_from_arrays(curves, rule)
-    ordinary = _fences_from_arrays(curves.join(heavy, "mp_id", "anti"), rule)
-    with_values = _fences_from_ranges(curves.join(heavy, "mp_id", "semi"), rule)
+    ordinary = _fences_from_arrays(curves.join(F.broadcast(heavy), "mp_id", "anti"), rule)
+    with_values = _fences_from_ranges(curves.join(F.broadcast(heavy), "mp_id", "semi"), rule)
     all_heavy = heavy.join(with_values, "mp_id", "left").fillna(0, ["n_values", "n_low", "n_high"])
     return ordinary.unionByName(all_heavy)
 
@@ -40,7 +45,7 @@ def _with_limits(quartiles: DataFrame, rule: FenceRule) -> DataFrame:
     return quartiles.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
-def _quartiles(n_values: Column, value_at) -> list[Column]:
+def _quartiles(n_values: Column, value_at: Callable[[Column], Column]) -> list[Column]:
     """q1 and q3, given a function that looks up the value at a zero-based rank."""
     quartiles = []
     for name, probability in zip(("q1", "q3"), QUARTILES):

@@ -83,7 +83,7 @@ def measure_drift(training: DataFrame, scoring: DataFrame, fences: Fences) -> Da
     )
     counts = (
         column_cells(scoring, columns)
-        .join(per_column, "position")
+        .join(F.broadcast(per_column), "position")
         .groupBy("position")
         .agg(
             F.count("value").alias("n_test_values"),

@@ -30,16 +30,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one data file at or below ``path``, without listing the others."""
+    """The name of one of the files that Spark would read from ``path``."""
     system, location = _locate(spark, path)
-    for match in system.globStatus(location) or []:
-        files = system.listFiles(match.getPath(), True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-    return None
+
+    def data_files(status) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().getName()
+            return
+        for child in system.listStatus(status.getPath()):
+            if not child.getPath().getName().startswith(("_", ".")):
+                yield from data_files(child)
+
+    matches = system.globStatus(location) or []
+    return next((name for match in matches for name in data_files(match)), None)
 
 
 def write_document(spark: SparkSession, path: str, document: dict) -> None:

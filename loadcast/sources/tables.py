@@ -77,7 +77,7 @@ def read_meter_days(spark: SparkSession, path: str) -> DataFrame:
 
     CSV is converted to a scratch table first, because jobs pass over their input several times.
     """
-    if not (first_data_file(spark, path) or path).endswith(".parquet"):
+    if not any(name.endswith(".parquet") for name in (path, first_data_file(spark, path) or "")):
         return materialise(read_meter_csv(spark, path), "csv-input")
     rows = spark.read.parquet(path)
     if "stat_date" in rows.columns and "stat_cycle" not in rows.columns:

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from loadcast.runtime import RECOMMENDED_SETTINGS
 from tests import made_up
 
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # No result may depend on the time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Apia")

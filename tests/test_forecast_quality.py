@@ -9,17 +9,31 @@ from loadcast.layout import HOURS, METER_DAY, hourly
 from loadcast.models.families import FAMILIES, FORECAST_CURVES
 from loadcast.models.linear import fit_linear
 from loadcast.operators.features import FEATURES
+from loadcast.plans.training import train
 from loadcast.queries import forecasting
 from loadcast.queries.shared_sql import FEED, PACKED_VALUES, day_of
 from loadcast.queries.streams import stream_linear_forecast
 from loadcast.queries.streams_sql import STREAM_OUTLIER_SCREEN
 from loadcast.runtime import small_table
-from loadcast.sources.tables import TABLE_COLUMNS
+from loadcast.sources.tables import TABLE_COLUMNS, table_path
 from tests.comparison import matrix, run_sql
 from tests.expected import expected_for, hourly_rmse
 from tests.made_up import write_tables
 
 
+@pytest.fixture(scope="module")
+def sample_run(spark, sample_dir, tmp_path_factory):
+    source = table_path(sample_dir, "meter_day_train")
+    return train(spark, source, str(tmp_path_factory.mktemp("models")))
+
+
+@pytest.fixture
+def trained_dir(sample_dir, sample_run, monkeypatch):
+    """The sample tables, with one full training run standing in for each query's own."""
+    monkeypatch.setattr(forecasting, "train", lambda *_, **__: sample_run)
+    return sample_dir
+
+
 def as_matrix(rows, column, *order):
     table = rows.sort_by([(name, "ascending") for name in (*order, "hour_no")])
     return table[column].to_numpy().reshape(-1, 24)
@@ -132,22 +146,38 @@ def test_each_month_is_tested_with_models_of_earlier_days_only(spark, sample_dir
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize(
-    "query", [forecasting.random_forest_forecast, forecasting.boosted_trees_forecast]
-)
-def test_tree_forecasts_beat_the_mean(spark, sample_dir, query):
-    expected = expected_for(sample_dir)
-    forecasts = as_matrix(query(spark, sample_dir).toArrow(), "forecast", *METER_DAY)
+def test_forests_beat_the_mean_and_stay_within_the_training_labels(spark, trained_dir):
+    expected = expected_for(trained_dir)
+    found = forecasting.random_forest_forecast(spark, trained_dir).toArrow()
+    forecasts, labels = as_matrix(found, "forecast", *METER_DAY), training_labels(expected)
     assert_beats_the_mean(forecasts, matrix(expected.scoring["tload_curve"]), expected)
+    assert ((labels.min(axis=0) <= forecasts) & (forecasts <= labels.max(axis=0))).all()
+
+
+@pytest.mark.slow
+def test_boosting_improves_with_every_tree_up_to_the_full_model(spark, trained_dir):
+    expected = expected_for(trained_dir)
+    actuals = matrix(expected.scoring["tload_curve"])
+    found = forecasting.boosted_trees_forecast(spark, trained_dir).toArrow()
+    forecasts = as_matrix(found, "forecast", *METER_DAY)
+    assert_beats_the_mean(forecasts, actuals, expected)
+
+    stages = forecasting.boosting_round_errors(spark, trained_dir).toArrow()
+    training = as_matrix(stages, "train_rmse", "round_no")
+    scoring = as_matrix(stages, "test_rmse", "round_no")
+    full = forecasting.train_job(spark, trained_dir).where("family = 'gbt'").toArrow()
+    assert training.shape == (10, 24) and (np.diff(training, axis=0) <= 0).all()
+    np.testing.assert_allclose(training[-1:], as_matrix(full, "train_rmse"))
+    np.testing.assert_allclose(scoring[-1], hourly_rmse(forecasts, actuals))
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("query", [forecasting.forecast_job, forecasting.backtest_export_job])
-def test_exported_forecasts_of_every_family_beat_the_mean(spark, sample_dir, query):
-    found = query(spark, sample_dir).toArrow()
+def test_exported_forecasts_of_every_family_beat_the_mean(spark, trained_dir, query):
+    found = query(spark, trained_dir).toArrow()
     for name in FORECAST_CURVES.values():
         actuals = matrix(found["tload_curve"])
-        assert_beats_the_mean(matrix(found[name]), actuals, expected_for(sample_dir))
+        assert_beats_the_mean(matrix(found[name]), actuals, expected_for(trained_dir))
 
 
 @pytest.mark.slow
@@ -165,9 +195,9 @@ def test_a_resumed_run_reuses_the_first_half_and_fits_well(spark, tiny_dir):
 
 
 @pytest.mark.slow
-def test_evaluation_report_and_its_baselines(spark, tiny_dir):
-    expected = expected_for(tiny_dir)
-    found = forecasting.evaluation_report_job(spark, tiny_dir).toArrow()
+def test_evaluation_report_and_its_baselines(spark, trained_dir):
+    expected = expected_for(trained_dir)
+    found = forecasting.evaluation_report_job(spark, trained_dir).toArrow()
     report = {name: as_matrix(found, name, "family") for name in found.column_names[2:]}
     actuals, today = (matrix(expected.scoring[name]) for name in ("tload_curve", "load_curve"))
     mean = training_labels(expected).mean(axis=0)
@@ -180,9 +210,9 @@ def test_evaluation_report_and_its_baselines(spark, tiny_dir):
 
 
 @pytest.mark.slow
-def test_importances_are_shares_and_constant_features_have_none(spark, tiny_dir):
-    expected = expected_for(tiny_dir)
-    found = forecasting.forest_feature_importance(spark, tiny_dir).toArrow()
+def test_importances_are_shares_and_constant_features_have_none(spark, trained_dir):
+    expected = expected_for(trained_dir)
+    found = forecasting.forest_feature_importance(spark, trained_dir).toArrow()
     importances = as_matrix(found, "importance", "position")
     constant = np.ptp(expected.features(expected.training), axis=0) == 0
     assert list(as_matrix(found, "feature", "position")[:, 0]) == FEATURES
