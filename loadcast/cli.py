@@ -117,6 +117,7 @@ def _add_data_commands(add: Callable) -> None:
 
     command = add("merge", "merge deliveries into a meter-day store", _merge, "feed", "store")
     command.add_argument("--labelled", help="a labelled table to bring up to date as well")
+    command.add_argument("--changes", help="where to list the labelled rows that changed")
 
 
 def _add_stream_commands(add: Callable) -> None:
@@ -179,7 +180,7 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     deliveries = read_parquet_as(spark, args.feed, "meter_day_feed")
     store.set_aside_unreadable(deliveries)
     if args.labelled:
-        refresh_labels(store, labelled_table(spark, args.labelled), deliveries)
+        refresh_labels(store, labelled_table(spark, args.labelled), deliveries, args.changes)
     else:
         store.merge(deliveries)
 

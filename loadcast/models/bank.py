@@ -5,6 +5,7 @@ after the part itself, carries that run's id. Half-written parts and leftovers o
 thus never used, and are simply overwritten.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -114,18 +115,28 @@ class ModelBank:
         return LabelSummary(**self._card(f"{self.folder}/training_set")["labels"])
 
     def missing_hours(self, family: str) -> list[int]:
-        """The hours for which this run has no finished model of the family."""
-        return [hour for hour in HOURS if not self._find_card(self.model_path(family, hour))]
+        """The hours whose model of the family this run has yet to finish."""
+        paths = {hour: self.model_path(family, hour) for hour in self._hours()}
+        return [hour for hour, path in paths.items() if not self._find_card(path)]
 
     def fit(self, family: str, prepared: DataFrame, hours: Sequence[int] = HOURS) -> None:
         """Fit and save the family's models for the given hours on the prepared training rows."""
-        make_family(family, self.settings).fit(
-            with_features(prepared),
-            self.labels().n_rows,
-            hours,
-            self._family_folder(family),
-            lambda hour, card: self._write_card(self.model_path(family, hour), card),
-        )
+        n_rows, folder = self.labels().n_rows, self._family_folder(family)
+        if not (n_rows and hours):
+            return
+
+        def on_saved(hour: int, card: dict) -> None:
+            self._write_card(self.model_path(family, hour), card)
+
+        started = time.perf_counter()
+        learner = make_family(family, self.settings)
+        learner.fit(with_features(prepared), n_rows, hours, folder, on_saved)
+        self._write_card(folder, {"seconds": self.seconds(family) + time.perf_counter() - started})
+
+    def seconds(self, family: str) -> float:
+        """How long this run's finished calls of :meth:`fit` took for the family."""
+        card = self._find_card(self._family_folder(family))
+        return card["seconds"] if card else 0.0
 
     def model_path(self, family: str, hour: int) -> str:
         """Where a model is saved. Its card has the same path plus ``.json``."""
@@ -133,8 +144,7 @@ class ModelBank:
 
     def cards(self, family: str) -> list[dict]:
         """The cards of the family's models in hour order; none if training had no rows."""
-        hours = HOURS if self.labels().n_rows else []
-        return [self._card(self.model_path(family, hour)) for hour in hours]
+        return [self._card(self.model_path(family, hour)) for hour in self._hours()]
 
     def load(self, family: str) -> LinearModels | TreeEnsembles | None:
         """The family's saved models as one predictor; None if training had no rows."""
@@ -152,6 +162,9 @@ class ModelBank:
         """Add each family's forecast curve to prepared rows."""
         return self.scorer(families)(prepared)
 
+    def _hours(self) -> Sequence[int]:
+        return HOURS if self.labels().n_rows else []
+
     def _family_folder(self, family: str) -> str:
         return f"{self.folder}/models/{family}"
 

@@ -1,7 +1,7 @@
 """Building the stored table of repaired, labelled meter-days and keeping it current."""
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from loadcast.layout import CODES, LABELLED_CURVES, LABELLED_VALUES, METER_DAY,
 from loadcast.operators.history import INPUT_OFFSETS, label
 from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.store import MeterDayStore
-from loadcast.runtime import materialise, scratch_folder
+from loadcast.runtime import scratch_folder, write_table
 from loadcast.sources.day_table import DayTable, count_days, is_on
 from loadcast.sources.files import find_document, write_document
 
@@ -71,24 +71,34 @@ def day_manifest(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("stat_date").agg(F.count("*").alias("n_rows"), *sums)
 
 
-def refresh_labels(store: MeterDayStore, table: DayTable, deliveries: DataFrame) -> DataFrame:
-    """Merge deliveries into the store, bring the labelled table in line and return the changes.
+def refresh_labels(
+    store: MeterDayStore, table: DayTable, deliveries: DataFrame, changes_path: str | None = None
+) -> None:
+    """Merge deliveries into the store and bring the labelled table in line with it.
 
     Only the delivering meters are relabelled, on the days that a delivery can reach, and only days
-    with changes are rewritten. ``change`` is ``insert`` or ``update``; for an update,
-    ``n_changed_cells`` counts the cells that differ.
+    with changes are rewritten. The changed rows are listed at ``changes_path``, if given.
     """
     affected = _shifted(store.merge(deliveries), [-offset for offset in INPUT_OFFSETS])
     meters = deliveries.select("mp_id").distinct()
     inputs = store.read(_shifted(affected, INPUT_OFFSETS)).join(meters, "mp_id", "semi")
-    after = label(inputs).where(is_on(affected))
+    before = table.read(affected).join(meters, "mp_id", "semi")
+    changes = label_changes(before, label(inputs).where(is_on(affected)))
+    if changes_path:
+        changes = write_table(changes, changes_path)
+    table.upsert(changes.select(*METER_DAY, *LABELLED_VALUES), METER_DAY)
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The labelled rows of ``after`` that are new or differ from ``before``.
 
-    table.recover()
+    ``change`` is ``insert`` or ``update``. For an update, ``n_changed_cells`` counts the cells that
+    differ, each hour being a cell.
+    """
     cells = F.concat(F.array(*CODES, *WEATHER), *LABELLED_CURVES)
-    before = table.read(affected).join(meters, "mp_id", "semi")
     is_new = F.col("cells_before").isNull()
     same_cells = F.zip_with(cells, "cells_before", lambda now, then: now.eqNullSafe(then))
-    changes = materialise(
+    return (
         after.join(before.select(*METER_DAY, cells.alias("cells_before")), METER_DAY, "left")
         .where(~cells.eqNullSafe(F.col("cells_before")))
         .select(
@@ -96,14 +106,11 @@ def refresh_labels(store: MeterDayStore, table: DayTable, deliveries: DataFrame)
             F.when(is_new, "insert").otherwise("update").alias("change"),
             F.when(~is_new, F.size(F.array_remove(same_cells, True))).alias("n_changed_cells"),
             *LABELLED_VALUES,
-        ),
-        "label-changes",
+        )
     )
-    table.upsert(changes.select(*METER_DAY, *LABELLED_VALUES), METER_DAY)
-    return changes
 
 
-def _shifted(days: Iterable[date], offsets: Iterable[int]) -> set[date]:
+def _shifted(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 

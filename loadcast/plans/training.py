@@ -1,6 +1,5 @@
 """The training job: from a meter-day file to a model bank."""
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,9 +40,10 @@ def train(
     The folder also receives the outputs of :mod:`loadcast.plans.preparation` and
     ``training_report``, the seconds spent on each family as JSON.
 
-    By default earlier models are replaced. With ``resume``, the preparation and the finished models
-    of the folder's last run are kept, provided that it had the same input and settings.
-    ``max_models`` stops after fitting that many, to spread a long run over several time slots.
+    By default earlier models are retired at the start, so train into a new folder if scoring must
+    go on meanwhile. With ``resume``, the preparation and the finished models of the folder's last
+    run are kept, provided that it had the same input files and settings. ``max_models`` stops after
+    fitting that many, to spread a long run over several time slots.
     """
     checksum = fingerprint(spark, input_path)
     bank = _resumable_bank(spark, model_folder, checksum, settings) if resume else None
@@ -55,19 +55,14 @@ def train(
         bank.save_preparation(load_preparation(spark, model_folder), labels)
     prepared = read_prepared(spark, model_folder)
 
-    wanted = families if bank.labels().n_rows else []
-    missing = [(family, hour) for family in wanted for hour in bank.missing_hours(family)]
-    fitted, report = {}, []
-    for family in families:
-        fitted[family] = [hour for name, hour in missing[:max_models] if name == family]
-        started = time.perf_counter()
-        if fitted[family]:
-            bank.fit(family, prepared, fitted[family])
-        report.append((family, len(fitted[family]), time.perf_counter() - started))
-    export_json(
-        small_table(spark, report, "family string, n_fitted int, seconds double").coalesce(1),
-        f"{model_folder}/training_report",
-    )
+    missing = [(family, hour) for family in families for hour in bank.missing_hours(family)]
+    fitted = {f: [hour for family, hour in missing[:max_models] if family == f] for f in families}
+    for family, hours in fitted.items():
+        bank.fit(family, prepared, hours)
+
+    timings = [(family, bank.seconds(family)) for family in families]
+    report = small_table(spark, timings, "family string, seconds double")
+    export_json(report.coalesce(1), f"{model_folder}/training_report")
     return TrainingRun(bank, prepared, fitted)
 
 

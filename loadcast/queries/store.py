@@ -25,7 +25,9 @@ def refresh_labels_after_late_rows(spark: SparkSession, data_dir: str) -> DataFr
     store, labelled = MeterDayStore(spark, folder), labelled_table(spark, f"{folder}/labelled")
     store.initialise(read_table(spark, data_dir, "meter_day_train"))
     labelled.overwrite(label(store.read()))
-    return refresh_labels(store, labelled, read_table(spark, data_dir, "meter_day_feed"))
+    deliveries = read_table(spark, data_dir, "meter_day_feed")
+    refresh_labels(store, labelled, deliveries, f"{folder}/changes")
+    return spark.read.parquet(f"{folder}/changes")
 
 
 def backfill_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:

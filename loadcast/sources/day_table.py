@@ -5,8 +5,9 @@ again gives the same table. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,16 @@ class DayTable:
         return {None if value == _NO_DAY else date.fromisoformat(value) for value in values}
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows of the given days, or all. Other days' files aren't even listed."""
-        return self._read_folders(self._folders(days))
+        """The rows of the given days, or all. Other days' files aren't even listed.
+
+        Days that a stopped :meth:`merge` was replacing are read from its staging folder.
+        """
+        staged = self._staged()
+        if staged is None:
+            return self._read_folders(self._folders(days))
+        wanted = self.days() | staged.days() if days is None else set(days)
+        intact = self._read_folders(self._folders(wanted - staged.days()))
+        return intact.unionByName(staged.read(wanted))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -57,7 +66,7 @@ class DayTable:
 
         A stop can leave these days incomplete, so use it for rows that a rerun can derive again.
         """
-        self.recover()
+        self._publish_staged()
         with cached(rows):
             sizes = count_days(rows, self.day)
             self._writer(self._by_day(rows, sizes), "dynamic").parquet(self.path)
@@ -69,7 +78,7 @@ class DayTable:
 
         ``rows`` must not repeat a key. Nulls in keys equal each other.
         """
-        self.recover()
+        self._publish_staged()
         with cached(rows):
             sizes = count_days(rows, self.day)
             stored = self.read(sizes).select(F.struct(*keys).alias("stored_key"))
@@ -90,10 +99,10 @@ class DayTable:
     ) -> set[date]:
         """Replace the days of ``rows`` by ``combine(stored, rows)``, and return these days.
 
-        The new days are first written to a staging folder, so that :meth:`recover` can finish the
-        work if a stop interrupts the replacement. If all days are new, ``rows`` go straight in.
+        The new days are first written to a staging folder, so that a stop during the replacement
+        loses nothing: the next write finishes it. If all days are new, ``rows`` go straight in.
         """
-        self.recover()
+        self._publish_staged()
         with cached(rows):
             sizes = count_days(rows, self.day)
             if folders := self._folders(sizes):
@@ -101,16 +110,19 @@ class DayTable:
                 with staging_folder(self.spark, f"{self.path}/_staged") as staged:
                     self._writer(self._by_day(content), "static").parquet(staged)
                     write_document(self.spark, self._pending_path, {"staged": staged})
-                    self.recover()
+                    self._publish_staged()
             else:
                 self._writer(self._by_day(rows, sizes), "dynamic").parquet(self.path)
         return set(sizes)
 
-    def recover(self) -> None:
-        """Put the staged days of an unfinished :meth:`merge` in place, if there are any."""
-        if pending := find_document(self.spark, self._pending_path):
-            staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-            self._writer(staged, "dynamic").parquet(self.path)
+    def _staged(self) -> Self | None:
+        """The complete new days of an unfinished :meth:`merge`, if there is one."""
+        pending = find_document(self.spark, self._pending_path)
+        return replace(self, path=pending["staged"]) if pending else None
+
+    def _publish_staged(self) -> None:
+        if staged := self._staged():
+            self._writer(staged.read(), "dynamic").parquet(self.path)
             write_document(self.spark, self._pending_path, {})
 
     @property

@@ -55,8 +55,10 @@ def test_a_stop_while_days_are_replaced_loses_no_row(spark, table, rows):
         table.upsert(rows((1, MON, 9.0)), KEY)
     # A made-up worst case: the old day is gone and the new one isn't in place yet.
     rows().drop("stat_date").write.mode("overwrite").parquet(f"{table.path}/stat_date={MON}")
+    assert content(table) == {(1, MON, 9.0), (2, MON, 2.0), (1, TUE, 3.0)}
     table.upsert(rows((3, MON, 5.0)), KEY)
     assert content(table, [MON]) == {(1, MON, 9.0), (2, MON, 2.0), (3, MON, 5.0)}
+    assert spark.read.parquet(table.path).count() == 4
 
 
 def test_appending_skips_stored_keys_even_with_nulls(table, rows):

@@ -77,8 +77,11 @@ def test_a_refresh_rewrites_only_changed_days_and_a_rerun_nothing(spark, tmp_pat
         delivery(2, "2024-02-01", reading(1, "2024/2/9", mload=9.0)),
     )
 
-    changes = refresh_labels(store, table, deliveries).collect()
-    assert sorted((row.stat_date.day, row.change, row.n_changed_cells) for row in changes) == [
+    def refresh():
+        refresh_labels(store, table, deliveries, f"{tmp_path}/changes")
+        return spark.read.parquet(f"{tmp_path}/changes").collect()
+
+    assert sorted((row.stat_date.day, row.change, row.n_changed_cells) for row in refresh()) == [
         (3, "update", 1),
         (4, "update", 1),
         (8, "insert", None),
@@ -86,7 +89,7 @@ def test_a_refresh_rewrites_only_changed_days_and_a_rerun_nothing(spark, tmp_pat
     assert_same_rows(table.read(), label(store.read()))
     after = data_files(table.path)
     assert len(before - after) == 2
-    assert refresh_labels(store, table, deliveries).isEmpty()
+    assert refresh() == []
     assert data_files(table.path) == after
 
 
