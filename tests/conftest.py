@@ -6,6 +6,15 @@ from pyspark.sql import SparkSession
 from loadcast.runtime import RECOMMENDED_SETTINGS
 from tests import made_up
 
+# The tests run thousands of tiny jobs, whose time is all overhead.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "4",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=RECOMMENDED_SETTINGS)
+        .config(map=RECOMMENDED_SETTINGS | SMALL_JOB_SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # No result may depend on the time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Apia")
