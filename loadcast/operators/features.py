@@ -59,7 +59,11 @@ class Preparation(Fitted):
 
 def fit_preparation(rows: DataFrame, fence_mode: str = "sequential") -> Preparation:
     """Fit the fences on all flat rows, then scaling and weather axes on the rows they keep."""
-    fences = FENCE_MODES[fence_mode](rows)
+    return fit_behind_fences(rows, FENCE_MODES[fence_mode](rows))
+
+
+def fit_behind_fences(rows: DataFrame, fences: Fences) -> Preparation:
+    """Fit scaling and weather axes on the flat rows that the given fences keep."""
     with cached(fences.clean(rows).select(WEATHER)) as weather:
         scaling = fit_min_max(weather, WEATHER)
         axes = fit_principal_axes(scaling.transform(weather), WEATHER, len(WEATHER_SCORES))

@@ -12,7 +12,7 @@ from loadcast.operators.fences import Fences, all_zero
 from loadcast.operators.history import REPAIR_LOOKUPS, is_usable, repaired_curves, with_lookups
 from loadcast.operators.meter_days import count_versions
 from loadcast.operators.quantiles import column_quantiles
-from loadcast.runtime import small_table
+from loadcast.runtime import run_concurrently, small_table
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -65,18 +65,17 @@ def audit_codes(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 def measure_drift(training: DataFrame, scoring: DataFrame, fences: Fences) -> DataFrame:
     """Per fenced column: both files' medians, and the scoring values beyond the training fences."""
-    columns = [fence.column for fence in fences.steps]
+    spark, columns = training.sparkSession, [fence.column for fence in fences.steps]
 
     def medians(rows: DataFrame) -> list[float | None]:
         return [q.values[0] if q.values else None for q in column_quantiles(rows, columns, [0.5])]
 
+    in_training, in_scoring = run_concurrently(spark, medians, [training, scoring], at_once=2)
     per_column = small_table(
-        training.sparkSession,
+        spark,
         [
-            (position, fence.lower, fence.upper, fence.column, *both)
-            for position, (fence, *both) in enumerate(
-                zip(fences.steps, medians(training), medians(scoring))
-            )
+            (at, fence.lower, fence.upper, fence.column, in_training[at], in_scoring[at])
+            for at, fence in enumerate(fences.steps)
         ],
         "position int, lower double, upper double, "
         "column_name string, train_median double, test_median double",

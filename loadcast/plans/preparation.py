@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.curves import flatten_curves, pack_blocks
-from loadcast.operators.features import Preparation, fit_preparation
+from loadcast.operators.features import Preparation, fit_behind_fences
+from loadcast.operators.fences import FENCE_MODES
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import disputed, group_meter_days, undisputed, with_day
 from loadcast.runtime import cached, meanwhile, write_table
 from loadcast.sources.files import write_document
 
+_PREPARED_BLOCKS = ["dload", "load", "tload"]
+
 
 @contextmanager
 def settling(rows: DataFrame, set_aside: str) -> Iterator[DataFrame]:
@@ -41,14 +44,20 @@ def settling(rows: DataFrame, set_aside: str) -> Iterator[DataFrame]:
 
 def prepare_training(rows: DataFrame, folder: str, fence_mode: str = "sequential") -> DataFrame:
     """Fit and save the preparation, and return the prepared rows that have all their labels."""
-    preparation = fit_preparation(rows, fence_mode)
-    preparation.save(rows.sparkSession, f"{folder}/preparation.json")
-    return _write_prepared(rows, preparation, folder, require_labels=True)
+    spark, fences = rows.sparkSession, FENCE_MODES[fence_mode](rows)
+    with (
+        meanwhile(spark, lambda: fit_behind_fences(rows, fences)) as fitting,
+        settling(fences.clean(rows), f"{folder}/set_aside") as settled,
+    ):
+        preparation = fitting.result()
+        preparation.save(spark, f"{folder}/preparation.json")
+        return _write_prepared(preparation.encode(label(settled)), folder)
 
 
 def prepare_scoring(rows: DataFrame, preparation: Preparation, folder: str) -> DataFrame:
     """Apply a fitted preparation, keeping the days whose labels aren't known yet."""
-    return _write_prepared(rows, preparation, folder, require_labels=False)
+    with settling(preparation.fences.clean(rows), f"{folder}/set_aside") as settled:
+        return _write_prepared(preparation.encode(label(settled, require_labels=False)), folder)
 
 
 def load_preparation(spark: SparkSession, folder: str) -> Preparation:
@@ -58,15 +67,11 @@ def load_preparation(spark: SparkSession, folder: str) -> Preparation:
 
 def read_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's prepared table, with its load blocks packed as curves."""
-    return pack_blocks(spark.read.parquet(f"{folder}/prepared"), ["dload", "load", "tload"])
+    return pack_blocks(spark.read.parquet(f"{folder}/prepared"), _PREPARED_BLOCKS)
 
 
-def _write_prepared(
-    rows: DataFrame, preparation: Preparation, folder: str, require_labels: bool
-) -> DataFrame:
-    with settling(preparation.fences.clean(rows), f"{folder}/set_aside") as settled:
-        prepared = preparation.encode(label(settled, require_labels))
-        table = write_table(flatten_curves(prepared), f"{folder}/prepared")
+def _write_prepared(prepared: DataFrame, folder: str) -> DataFrame:
+    table = write_table(flatten_curves(prepared), f"{folder}/prepared")
     shape = {"n_rows": table.count(), "n_columns": len(table.columns)}
-    write_document(rows.sparkSession, f"{folder}/shape.json", shape)
-    return read_prepared(rows.sparkSession, folder)
+    write_document(table.sparkSession, f"{folder}/shape.json", shape)
+    return pack_blocks(table, _PREPARED_BLOCKS)

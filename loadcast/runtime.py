@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -80,11 +80,11 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
     """Run ``action`` alongside a block, which ends when both are done and fails if either does."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         started = pool.submit(inheritable_thread_target(spark)(action))
-        yield
+        yield started
         started.result()
 
 

@@ -90,3 +90,10 @@ def test_ingesting_again_adds_nothing_and_the_table_feeds_other_jobs(spark, awkw
     assert_same_rows(quarantine, run_sql(awkward_dir, QUARANTINE_CSV_LINES))
     flat = read_meter_days(spark, f"{tmp_path}/readings")
     assert flat.count() == readings.count() and settle(flat).count()
+
+
+def test_a_landing_folder_without_uploads_gives_no_rows(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert ingest(spark, f"{tmp_path}/landing", str(tmp_path)).isEmpty()
+    (tmp_path / "landing/stray.csv").write_text(csv_text([reading()]))
+    assert ingest(spark, f"{tmp_path}/landing", str(tmp_path)).isEmpty()

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from loadcast.runtime import cached, run_concurrently, scratch_folder
+from loadcast.runtime import cached, meanwhile, run_concurrently, scratch_folder
 from tests.sessions import Stop
 
 
@@ -32,6 +32,11 @@ def test_a_cache_is_released_even_if_the_job_fails(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_a_failure_alongside_a_block_fails_the_block(spark):
+    with pytest.raises(Stop), meanwhile(spark, Mock(side_effect=Stop)):
+        pass
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
