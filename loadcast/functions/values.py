@@ -1,4 +1,4 @@
-"""Missing-value handling for measures.
+"""Expressions for measures and their missing values.
 
 Expressions that span a hundred columns are assembled as SQL text, because building them call by
 call from ``Column`` objects costs more than running them on a small file.
@@ -44,6 +44,11 @@ def column_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.withColumn("value", finite("value"))
 
 
+def opaque(value: Column) -> Column:
+    """``value`` as a new column whose definition the optimizer won't copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def code_label(column: str) -> Column:
     """A category code as decimal text, or ``'missing'`` for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("missing"))

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import double_sql, is_finite_sql
+from loadcast.functions.values import double_sql, is_finite_sql, opaque
 from loadcast.layout import LOADS, hourly
 from loadcast.operators.quantiles import (
     QUARTILES,
@@ -105,11 +105,11 @@ class Fences(Fitted):
 
     def drop_outliers(self, rows: DataFrame) -> DataFrame:
         """The rows that breach no fence. Missing values and values on a fence pass."""
-        return rows.where(self.breached_step().isNull())
+        return _keep(rows, self.breached_step().isNull())
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The meter-day rows that are neither outliers nor all zero."""
-        return self.drop_outliers(rows).where(~all_zero())
+        return _keep(rows, self.breached_step().isNull() & ~all_zero())
 
     def quartile_table(self, spark: SparkSession) -> DataFrame:
         """One row per column, with its number of values, its quartiles and its fences."""
@@ -175,6 +175,12 @@ FENCE_MODES = {
 }
 
 
+def _keep(rows: DataFrame, condition: Column) -> DataFrame:
+    # The optimizer restates a filter for every combination of renamed or cast columns in it. With
+    # a hundred such columns, planning would never end.
+    return rows.withColumn("is_kept", opaque(condition)).where("is_kept").drop("is_kept")
+
+
 def _screen_by_chunk(rule: FenceRule) -> Screen:
     """For the first guess, let each chunk of rows fit rough fences of its own."""
     return lambda _, values: rule.limits(values[len(values) // 4], values[len(values) * 3 // 4])

@@ -5,7 +5,8 @@ from pyspark.errors import SparkRuntimeException
 
 from loadcast.layout import FLAT_COLUMNS
 from loadcast.operators.csv_lines import accepted_rows, check_lines, rejected_lines
-from loadcast.operators.meter_days import pack_rows, settle
+from loadcast.operators.features import fit_preparation
+from loadcast.operators.meter_days import pack_rows
 from loadcast.plans.ingestion import ingest
 from loadcast.queries.uploads_sql import INGEST_CSV_UPLOADS, QUARANTINE_CSV_LINES
 from loadcast.runtime import small_table
@@ -89,7 +90,8 @@ def test_ingesting_again_adds_nothing_and_the_table_feeds_other_jobs(spark, awkw
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_same_rows(quarantine, run_sql(awkward_dir, QUARANTINE_CSV_LINES))
     flat = read_meter_days(spark, f"{tmp_path}/readings")
-    assert flat.count() == readings.count() and settle(flat).count()
+    assert flat.count() == readings.count()
+    assert fit_preparation(flat, "approximate").transform(flat, require_labels=False).count()
 
 
 def test_a_landing_folder_without_uploads_gives_no_rows(spark, tmp_path):

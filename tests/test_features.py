@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from loadcast.layout import METER_DAY
+from loadcast.layout import METER_DAY, hourly
 from loadcast.operators.encoding import Vocabulary, fit_vocabulary
 from loadcast.operators.features import DAY_FEATURES, FEATURES, fit_preparation, with_features
 from loadcast.operators.pca import fit_principal_axes
@@ -13,7 +13,7 @@ from loadcast.operators.scaling import ZScoreScaling, fit_min_max, fit_z_score,
 from loadcast.plans.preparation import load_preparation, prepare_training
 from loadcast.queries import features
 from loadcast.runtime import small_table
-from loadcast.sources.tables import read_table
+from loadcast.sources.tables import read_meter_days, read_table
 from tests.comparison import assert_same_rows, by_meter_day, matrix
 from tests.expected import expected_for, weather_of
 from tests.made_up import INF, NAN
@@ -115,6 +115,15 @@ def test_a_null_or_nan_feature_fails_the_job(spark, tiny_dir):
             with_features(prepared.withColumn("pca_2", F.lit(bad).cast("double"))).collect()
 
 
+def test_parquet_with_other_names_and_types_is_prepared_alike(spark, tiny_dir, tmp_path):
+    rows = read_table(spark, tiny_dir, "meter_day_train")
+    narrowed = rows.withColumns({name: F.col(name).cast("float") for name in hourly("mload")})
+    narrowed.toDF(*(name.upper() for name in rows.columns)).write.parquet(f"{tmp_path}/foreign")
+    preparation = fit_preparation(rows, "approximate")
+    foreign = read_meter_days(spark, f"{tmp_path}/foreign")
+    assert_same_rows(preparation.transform(foreign), preparation.transform(rows))
+
+
 def test_preparing_replaces_the_flat_table_and_saves_what_was_fitted(spark, tiny_dir, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/prepared")
     rows = read_table(spark, tiny_dir, "meter_day_train")
