@@ -44,9 +44,12 @@ def column_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.withColumn("value", finite("value"))
 
 
-def opaque(value: Column) -> Column:
-    """``value`` as a new column whose definition the optimizer won't copy into later filters."""
-    return F.explode(F.array(value))
+def with_opaque_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column whose definition the optimizer won't copy into later filters.
+
+    A one-row generator hides it. The value is computed beforehand, where it runs as generated code.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def code_label(column: str) -> Column:

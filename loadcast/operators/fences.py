@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import double_sql, is_finite_sql, opaque
+from loadcast.functions.values import double_sql, is_finite_sql, with_opaque_column
 from loadcast.layout import LOADS, hourly
 from loadcast.operators.quantiles import (
     QUARTILES,
@@ -178,7 +178,7 @@ FENCE_MODES = {
 def _keep(rows: DataFrame, condition: Column) -> DataFrame:
     # The optimizer restates a filter for every combination of renamed or cast columns in it. With
     # a hundred such columns, planning would never end.
-    return rows.withColumn("is_kept", opaque(condition)).where("is_kept").drop("is_kept")
+    return with_opaque_column(rows, "is_kept", condition).where("is_kept").drop("is_kept")
 
 
 def _screen_by_chunk(rule: FenceRule) -> Screen:
