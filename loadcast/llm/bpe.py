@@ -11,6 +11,7 @@ import json
 import re
 from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A text with every kind of place at which chunks are cut.
-_PROBE = "It's Émile, camelCase.\nNew  line \n\n\tafter 12345 a.b,c...\r\nend. "
+_PROBE = "It's Émile, camelCase.\nNew  line \n\n\tafter 12345 a.b,c... (d)-e!?\r\nend. "
 
 
 class BytePairCodec:
@@ -101,17 +102,18 @@ class BytePairCodec:
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut before the last white space ahead of a word, and between a letter and a stop."""
-        reserved = "".join(self._special).encode()
+        """Cut at the last white space ahead of a word, and between a letter and punctuation."""
         # Unicode white space starts with 0xC2, or with 0xE1 to 0xE3.
         opens_word = (data > 32) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
         for first in {token.encode()[0] for token in self._special}:
             opens_word &= data != first
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = is_space(data[:-1]) & opens_word[1:]
-        after_letter = (data[:-1] | 32) - np.uint8(ord("a")) < 26
-        for stop in set(b".,") - set(reserved):
-            cut[1:-1] |= after_letter & (data[1:] == stop)
+        # A space may belong to the word after it, but no other white space does.
+        cut[1:-1] |= cut[:-2] & (data[:-1] != 32)
+        marks = set(punctuation) - set("".join(self._special))
+        is_mark = data.tobytes().translate(bytes(chr(byte) in marks for byte in range(256)))
+        cut[1:-1] |= np.frombuffer(is_mark, bool)[1:] & ((data[:-1] | 32) - np.uint8(97) < 26)
         cut[offsets] = True
         return np.flatnonzero(cut)
 

@@ -13,7 +13,7 @@ from loadcast.llm.bpe import ID_TYPE, BytePairCodec, decode_documents, encode_do
 from loadcast.llm.queries import bpe_round_trip
 from tests.llm.corpora import bag, documents, odd_rows, run_sql, vocabulary_path
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　.,'sAaé1Σİß́<", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0 　.,!|'sAaé1Σİß́<", "<|endoftext|>", "<|startoftext|>"]
 texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=25).map("".join)
 
 
