@@ -63,7 +63,7 @@ class Banding:
             .repartitionById(n_shards, "shard")
             .mapInArrow(_in_company, "member long, band long, bucket long")
         )
-        return self.verifier.links(lines, staged(entries, "bands"), self.n_bands)
+        return self.verifier.links(lines, staged(entries, "bands"), self.n_bands, counted=False)
 
     def _deal(self, batches, n_shards: int) -> Iterator[pa.RecordBatch]:
         """Send one entry per bucket to the bucket's own shard.

@@ -33,7 +33,7 @@ class Forest:
     n_trees: int = 32
     depth: int = 8
 
-    def search(self, texts: DataFrame) -> tuple[DataFrame, int]:
+    def search(self, texts: DataFrame, counted: bool = True) -> tuple[DataFrame, int]:
         """The verified links among a table of ``text``, and the prefix length that sufficed."""
         shortest = self._depth_needed({}, self.depth)
         leaves = staged(self._leaves(texts).where(F.col("matched") >= shortest), "forest")
@@ -42,7 +42,7 @@ class Forest:
             node = F.xxhash64(F.substring("label", 1, depth * _DIGIT_BYTES)).alias("bucket")
             entries = leaves.where(F.col("matched") >= depth)
             entries = entries.select("member", F.col("tree").alias("band"), node)
-            links = self.verifier.links(texts, entries, self.n_trees)
+            links = self.verifier.links(texts, entries, self.n_trees, counted)
             needed = max(self._depth_needed(_weakest_links(links), depth), shortest)
             if needed == depth:
                 return links, depth
@@ -105,7 +105,7 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     rows and is named by its smallest id, or null if it has none. Texts without words, null among
     them, are all alike. A repeated row is one more copy, and is reported again.
     """
-    rows, texts = _classify(docs, forest)
+    rows, texts = _classify(docs, forest, counted=True)
     names = texts.groupBy("root").agg(F.min("first.doc_id").alias("class_id"))
     classed = rows.join(texts.join(names, "root"), "node")
     return classed.select("key.doc_id", "class_id", "n_links")
@@ -113,15 +113,15 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 def drop_similar(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Exactly one row of each class of :func:`similar_documents`: one with its smallest id."""
-    _, texts = _classify(docs, forest)
+    _, texts = _classify(docs, forest, counted=False)
     keepers = texts.groupBy("root").agg(F.min("first").alias("key"))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(keepers.select("key"), "key").select("row.*")
 
 
-def _classify(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+def _classify(docs: DataFrame, forest: Forest, counted: bool) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and ``node``; each node's ``first`` key, ``root`` and ``n_links``."""
-    links, _ = forest.search(docs.select(text_of().alias("text")))
+    links, _ = forest.search(docs.select(text_of().alias("text")), counted)
     rows = staged(docs.select(row_key().alias("key"), digest(text_of()).alias("node")), "nodes")
     texts = (
         rows.groupBy("node")

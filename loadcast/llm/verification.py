@@ -5,12 +5,13 @@ neighbourhood, so two texts that meet in every band are still shipped and compar
 neighbourhood of the least leader they share. A large neighbourhood is cut into blocks, and every
 pair of blocks is a tile that any task can take. A tile returns one row per linked text.
 
-Memory is thus bounded and no link is lost, but comparisons inside a neighbourhood do grow with the
-square of its distinct texts. Exact copies are collapsed first and add nothing.
+Two kinds of large group cost only linear work. Exact copies are collapsed first. And the texts of a
+crowded neighbourhood are first compared with its leader alone: those close enough form a core, whose
+links among each other are certain without comparing. Only the rest meets everything else.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import unite
 
 _NO_LEADER = 2**63 - 1
+_LEADER_BLOCK = -1
 _TILE = ["leader", "low", "high"]
+_LINK = ["node", "peer", "partners", "weakest"]
+_VERIFIED = "leader long, node binary, copies long, peer binary, partners long, weakest double"
 # Short texts count as this long, which bounds the texts in a block as well as its bytes.
 _LEAST_WEIGHT = 2048
 
@@ -53,37 +57,82 @@ class Verifier:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
-    def links(self, texts: DataFrame, entries: DataFrame, n_bands: int) -> DataFrame:
+    def links(self, texts: DataFrame, entries: DataFrame, n_bands: int, counted: bool) -> DataFrame:
         """Verify ``entries`` of ``member``, ``band`` and ``bucket`` against a table of ``text``.
 
         Gives rows about linked texts, named by their digests: a ``node``, a ``peer`` in the same
         component, its ``weakest`` similarity, and ``partners``, the rows of ``texts`` that it is
         linked to. A node may have several rows, whose partners add up; node and peer together span
-        the components.
+        the components. Unless links are ``counted``, only the components are exact.
         """
         distinct = texts.groupBy(member_of("text").alias("member")).agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
         )
-        weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)).alias("weight")
+        weight = F.expr(f"least(greatest(octet_length(text), {_LEAST_WEIGHT}), {self.block_bytes})")
         members = distinct.join(_leaders(entries, n_bands), "member")
-        members = members.select(digest("text").alias("node"), "text", "copies", "leaders", weight)
-        led_by = F.explode(F.array_except("leaders", F.lit([_NO_LEADER]))).alias("leader")
-        visits = staged(members, "candidates").select("*", led_by)
-
-        blocks = F.least(F.ceil(F.sum("weight") / self.block_bytes), F.count("*")).alias("blocks")
-        crowded = staged(visits.groupBy("leader").agg(blocks).where("blocks > 1"), "crowded")
-        tiles = (
-            visits.join(crowded, "leader", "left")
-            .fillna({"blocks": 1})
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members = staged(members.withColumns({"node": digest("text"), "weight": weight}), "members")
+
+        # Jaccard distance is a metric: texts within half of it of a third are similar to each other.
+        closeness = min((1 + self.threshold) / 2 + 1e-9, 1) if counted else self.threshold
+        cores = replace(self, threshold=closeness)._cores(members)
+        totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+        inside = cores.join(totals, "core").withColumn("partners", F.expr("total - copies"))
+        members = members.join(cores.select("node", "core"), "node", "left")
+        outside = self._compare(self._tiles(_visits(members)))
+        return staged(outside.select(_LINK).union(inside.select(_LINK)), "verified")
+
+    def _cores(self, members: DataFrame) -> DataFrame:
+        """Texts similar to the leader of a crowded neighbourhood; the least such is their ``core``."""
+        visits = _visits(members.withColumn("core", F.lit(None)))
+        crowded = visits.groupBy("leader").agg(self._blocks(F.sum("weight")).alias("blocks"))
+        crowded = staged(crowded.where("blocks > 1"), "crowded")
+        leads = F.col("member") == F.col("leader")
+        stars = visits.join(crowded, "leader").withColumns(
+            {
+                "block": F.when(leads, _LEADER_BLOCK).otherwise(_drawn("blocks")),
+                "others": F.when(leads, _up_to("blocks")).otherwise(F.lit([_LEADER_BLOCK])),
+            }
+        )
+        best = F.min(F.struct(F.col("leader").alias("core"), "peer", "weakest", "copies"))
+        close = self._compare(stars).where("node != peer")
+        cores = close.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+        return cores.limit(0) if crowded.isEmpty() else staged(cores, "cores")
+
+    def _tiles(self, visits: DataFrame) -> DataFrame:
+        """Each visit's ``block`` and the ``others`` to meet. A neighbourhood's main core stays apart."""
+        main = F.max(F.when(F.col("core").isNotNull(), F.struct("weight", "core")))
+        main_weight = F.coalesce(main["weight"], F.lit(0))
+        layouts = (
+            visits.groupBy("leader", "core")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("leader")
+            .agg(
+                main["core"].alias("main"),
+                self._blocks(main_weight).alias("n_inner"),
+                self._blocks(F.sum("weight") - main_weight).alias("n_outer"),
+            )
+        )
+        layouts = staged(layouts.where("n_inner > 0 OR n_outer > 1"), "layouts")
+        inner = F.col("core") == F.col("main")
+        block = F.when(inner, F.col("n_outer") + _drawn("n_inner")).otherwise(_drawn("n_outer"))
+        n_others = F.col("n_outer") + F.when(inner, 0).otherwise(F.col("n_inner"))
+        placed = visits.join(layouts, "leader", "left").fillna({"n_inner": 0, "n_outer": 1})
+        return placed.withColumns({"block": block, "others": _up_to(n_others)})
+
+    def _blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self.block_bytes)
+
+    def _compare(self, placed: DataFrame) -> DataFrame:
+        """Send each text to the tiles of its ``block`` with each of the ``others``, and verify."""
+        core = F.coalesce("core", F.lit(_NO_LEADER)).alias("core")
+        return (
+            placed.withColumn("other", F.explode("others"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select(*_TILE, "block", "node", "text", "copies", "leaders")
+            .select(*_TILE, "block", "node", "text", "copies", "leaders", core)
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE, "block", "node")
+            .mapInArrow(self._verify, _VERIFIED)
         )
-        schema = "node binary, peer binary, partners long, weakest double"
-        return staged(tiles.mapInArrow(self._verify, schema), "verified")
 
     def _verify(self, batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _TILE, "text", 256 << 10):
@@ -99,9 +148,9 @@ class Verifier:
                 for one, other in ((left, right), (right, left)):
                     np.add.at(partners, one, copies[other])
                     np.minimum.at(weakest, one, similarity)
-            nodes = {"node": rows["node"], "peer": rows["node"].take(parents)}
-            found = pa.record_batch(nodes | {"partners": partners, "weakest": weakest})
-            yield found.filter(partners > 0)
+            given = {name: rows[name] for name in ("leader", "node", "copies")}
+            found = {"peer": rows["node"].take(parents), "partners": partners, "weakest": weakest}
+            yield pa.record_batch(given | found).filter(partners > 0)
 
 
 class _ShingleSets:
@@ -148,9 +197,22 @@ def _leaders(entries: DataFrame, n_bands: int) -> DataFrame:
     return placed.groupBy("member").agg(F.expr(f"array({by_band})").alias("leaders"))
 
 
+def _visits(members: DataFrame) -> DataFrame:
+    """One row per member and neighbourhood."""
+    return members.withColumn("leader", F.explode(F.array_except("leaders", F.lit([_NO_LEADER]))))
+
+
+def _drawn(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _up_to(stop: Column | str) -> Column:
+    return F.slice(F.sequence(F.lit(0), stop), F.lit(1), stop)
+
+
 def _candidate_pairs(rows: pa.RecordBatch, tile: np.ndarray, widths: np.ndarray) -> Iterator[tuple]:
     """The pairs of rows that each tile is responsible for, a bounded number at a time."""
-    leader, low, high, block = (rows[name].to_numpy() for name in (*_TILE, "block"))
+    leader, low, high, block, core = (rows[name].to_numpy() for name in (*_TILE, "block", "core"))
     leaders = rows["leaders"].flatten().to_numpy().reshape(len(rows), -1)
     bounds = run_bounds(tile, block)
     next_block = np.repeat(bounds[1:], np.diff(bounds))
@@ -160,4 +222,6 @@ def _candidate_pairs(rows: pa.RecordBatch, tile: np.ndarray, widths: np.ndarray)
         left, right = owners(n_partners[part]) + part.start, ranges(first[part], n_partners[part])
         ours = leaders[left]
         owned = np.where(ours == leaders[right], ours, _NO_LEADER).min(axis=1) == leader[left]
+        owned &= (core[left] != core[right]) | (core[left] == _NO_LEADER)
+        owned |= low[left] == _LEADER_BLOCK
         yield left[owned], right[owned]

@@ -30,8 +30,9 @@ def with_small_blocks(search):
 
 
 def related_rows():
-    """A crowd around the threshold, a chain of edits, and a pair that is exactly on it."""
+    """A loose crowd and a tight one, a chain of edits, and a pair exactly on the threshold."""
     crowd = [edited(prose(20, 150), seed, seed % 4) for seed in range(70)]
+    crowd += [edited(prose(22, 400), seed, 1 if seed % 8 else 7) for seed in range(50)]
     chain = accumulate(range(8), lambda text, seed: edited(text, seed, 2), initial=prose(21, 120))
     words = [f"w{n}" for n in range(14)]
     return odd_rows() + list(enumerate([*crowd, *chain, " ".join(words), " ".join(words[2:])], 100))
