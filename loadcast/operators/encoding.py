@@ -1,65 +1,55 @@
 """One-hot encoding of integer category codes."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.layout import CODES, LISTED_CODES
-from loadcast.sources.fitted import Fitted
 
+LISTED_INDICATORS = [f"{name}_{code}" for name, codes in LISTED_CODES.items() for code in codes]
 
-@dataclass(frozen=True)
-class Vocabulary(Fitted):
-    """The known codes of each column, and the names of their indicators in the same order.
 
-    A null or unknown code sets none of its column's indicators.
-    """
-
-    codes: dict[str, list[int]]
-    names: list[str]
-
-    @classmethod
-    def of(cls, codes: dict[str, list[int]]) -> Self:
-        """The vocabulary of these codes, with indicators named like ``holiday_2``."""
-        return cls(codes, [f"{column}_{code}" for column in codes for code in codes[column]])
-
-    def indicator_columns(self) -> list[Column]:
-        """One named 0/1 column per entry."""
-        tests = [f"{column} <=> {code}" for column in self.codes for code in self.codes[column]]
-        return [F.expr(f"int({test}) AS `{name}`") for test, name in zip(tests, self.names)]
-
-    def indicator_array(self) -> Column:
-        """All indicators as one array. The expression stays small for any number of entries."""
-        groups = [f"transform({self._known(c)}, code -> int(code <=> {c}))" for c in self.codes]
-        return F.expr(f"concat({', '.join(groups)})")
+def indicator_columns(codes: Mapping[str, Sequence[int]] = LISTED_CODES) -> list[Column]:
+    """A 0/1 column per code of a fixed list, named like ``holiday_2``. Other codes set none."""
+    pairs = [(name, code) for name in codes for code in codes[name]]
+    return [F.expr(f"int({name} <=> {code}) AS `{name}_{code}`") for name, code in pairs]
 
-    def active_names(self) -> Column:
-        """The names of the indicators that a row sets, joined by commas."""
-        names = [
-            f"if(array_contains({self._known(c)}, {c}), concat('{c}_', {c}), NULL)"
-            for c in self.codes
-        ]
-        return F.expr(f"concat_ws(',', {', '.join(names)})")
 
-    def _known(self, column: str) -> str:
-        return f"CAST(array({', '.join(map(str, self.codes[column]))}) AS array<int>)"
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str] = CODES) -> DataFrame:
+    """Every code that occurs, with its ``attribute``, indicator ``name`` and ``position`` from 0.
 
+    Positions follow the columns, and the codes in ascending order. They are counted within blocks of
+    65,536 possible codes, of which a column has at most as many, so no task ranks all codes.
+    """
+    codes = rows.unpivot([], list(columns), "attribute", "code").dropna().distinct()
+    codes = codes.withColumn("block", F.shiftright("code", 16))
+    in_order = Window.orderBy(F.array_position(F.lit(list(columns)), F.col("attribute")), "block")
+    before = F.sum("count").over(in_order) - F.col("count")
+    blocks = codes.groupBy("attribute", "block").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("attribute", "block").orderBy("code"))
+    return codes.join(blocks, ["attribute", "block"]).select(
+        "attribute",
+        "code",
+        F.concat_ws("_", "attribute", "code").alias("name"),
+        (F.col("before") + within - 1).cast("int").alias("position"),
+    )
+
+
+def encode_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = CODES) -> DataFrame:
+    """Add the array of all ``indicators``, and the ``active_names`` joined by commas.
 
-LISTED_VOCABULARY = Vocabulary.of(LISTED_CODES)
-
-
-def fit_vocabulary(
-    rows: DataFrame, columns: Sequence[str] = CODES, max_entries: int = 100_000
-) -> Vocabulary:
-    """Learn every code that occurs, in ascending order.
-
-    More than ``max_entries`` codes is an error: such a column is an identifier, not a category.
+    A null or unknown code sets none of its column's indicators.
     """
-    pairs = rows.unpivot([], list(columns), "attribute", "code").dropna().distinct()
-    found = pairs.limit(max_entries + 1).collect()
-    if len(found) > max_entries:
-        raise ValueError(f"more than {max_entries} distinct codes in {', '.join(columns)}")
-    return Vocabulary.of({c: sorted(code for name, code in found if name == c) for c in columns})
+    given, entries = rows.columns, [f"{column}_entry" for column in columns]
+    for column, entry in zip(columns, entries):
+        known = vocabulary.where(F.col("attribute") == column)
+        known = known.select(F.col("code").alias(column), F.struct("position", "name").alias(entry))
+        rows = rows.join(known, column, "left")
+
+    def indicator(zero: Column, position: Column) -> Column:
+        return F.when(position.isin([F.col(f"{e}.position") for e in entries]), 1).otherwise(zero)
+
+    indicators = F.transform(F.array_repeat(F.lit(0), vocabulary.count()), indicator)
+    names = F.concat_ws(",", *(f"{entry}.name" for entry in entries))
+    return rows.select(*given, indicators.alias("indicators"), names.alias("active_names"))

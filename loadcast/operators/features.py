@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.curves import is_complete
 from loadcast.layout import LABELLED_VALUES, WEATHER, hourly
-from loadcast.operators.encoding import LISTED_VOCABULARY
+from loadcast.operators.encoding import LISTED_INDICATORS, indicator_columns
 from loadcast.operators.fences import FENCE_MODES, Fences
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import settle
@@ -18,7 +18,7 @@ from loadcast.runtime import cached
 from loadcast.sources.fitted import Fitted
 
 WEATHER_SCORES = ["pca_1", "pca_2", "pca_3"]
-DAY_FEATURES = [*LISTED_VOCABULARY.names, *WEATHER_SCORES]
+DAY_FEATURES = [*LISTED_INDICATORS, *WEATHER_SCORES]
 FEATURES = [*DAY_FEATURES, *hourly("dload"), *hourly("load")]
 
 
@@ -47,7 +47,7 @@ class Preparation(Fitted):
             *WEATHER,
             "dload_curve",
             "load_curve",
-            *LISTED_VOCABULARY.indicator_columns(),
+            *indicator_columns(),
             *self.axes.scores(),
             *labels,
         )

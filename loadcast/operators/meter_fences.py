@@ -17,7 +17,6 @@ from loadcast.runtime import materialise
 
 _RESULT = ["mp_id", "n_values", "q1", "q3", "lower_fence", "upper_fence", "n_low", "n_high"]
 _METER_RANGE = ["mp_id", "range_no"]
-_MAX_HEAVY_METERS = 1_000_000
 
 
 def fit_meter_fences(
@@ -25,17 +24,16 @@ def fit_meter_fences(
 ) -> DataFrame:
     """Each meter's exact quartiles of ``load0..23``, its fences and the counts beyond them.
 
-    A meter is heavy if it has more than ``heavy_rows`` rows and more than a millionth of all rows,
-    which bounds the broadcast list of heavy meters. It changes the plan, never the result.
+    A meter is heavy if it has more than ``heavy_rows`` rows, which bounds every array. That
+    changes the plan, never the result.
     """
-    threshold = max(heavy_rows, rows.count() // _MAX_HEAVY_METERS)
     sizes = rows.groupBy("mp_id").count()
-    heavy = materialise(sizes.where(F.col("count") > threshold).select("mp_id"), "heavy-meters")
+    heavy = materialise(sizes.where(F.col("count") > heavy_rows).select("mp_id"), "heavy-meters")
     curves = rows.select("mp_id", pack_curve("load"))
     if heavy.isEmpty():
         return _fences_from_arrays(curves, rule)
-    ordinary = _fences_from_arrays(curves.join(F.broadcast(heavy), "mp_id", "anti"), rule)
-    with_values = _fences_from_ranges(curves.join(F.broadcast(heavy), "mp_id", "semi"), rule)
+    ordinary = _fences_from_arrays(curves.join(heavy, "mp_id", "anti"), rule)
+    with_values = _fences_from_ranges(curves.join(heavy, "mp_id", "semi"), rule)
     all_heavy = heavy.join(with_values, "mp_id", "left").fillna(0, ["n_values", "n_low", "n_high"])
     return ordinary.unionByName(all_heavy)
 

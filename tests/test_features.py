@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loadcast.layout import METER_DAY, hourly
-from loadcast.operators.encoding import Vocabulary, fit_vocabulary
+from loadcast.operators.encoding import encode_codes, fit_vocabulary, indicator_columns
 from loadcast.operators.features import DAY_FEATURES, FEATURES, fit_preparation, with_features
 from loadcast.operators.pca import fit_principal_axes
 from loadcast.operators.scaling import ZScoreScaling, fit_min_max, fit_z_score, scale_columns
@@ -53,17 +53,19 @@ def test_saved_statistics_keep_their_exact_values(spark, tmp_path):
 
 def test_null_and_unseen_codes_set_no_indicator(spark):
     vocabulary = fit_vocabulary(column(spark, [10, 2, None, -1, 2], "int"), ["x"])
-    assert vocabulary == Vocabulary({"x": [-1, 2, 10]}, ["x_-1", "x_2", "x_10"])
+    entries = sorted(vocabulary.select("position", "name").collect())
+    assert entries == list(enumerate(["x_-1", "x_2", "x_10"]))
     rows = column(spark, [2, 9, None], "int")
-    indicators = rows.select(vocabulary.indicator_columns()).collect()
+    indicators = rows.select(indicator_columns({"x": [-1, 2, 10]})).collect()
     assert indicators == [(0, 1, 0), (0, 0, 0), (0, 0, 0)]
-    encoded = rows.select(vocabulary.indicator_array(), vocabulary.active_names()).collect()
-    assert encoded == [([0, 1, 0], "x_2"), ([0, 0, 0], ""), ([0, 0, 0], "")]
+    encoded = {row.x: row[1:] for row in encode_codes(rows, vocabulary, ["x"]).collect()}
+    assert encoded == {2: ([0, 1, 0], "x_2"), 9: ([0, 0, 0], ""), None: ([0, 0, 0], "")}
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="more than 3 distinct codes"):
-        fit_vocabulary(column(spark, range(4), "int"), ["x"], max_entries=3)
+def test_a_vocabulary_has_no_size_limit(spark):
+    vocabulary = fit_vocabulary(spark.range(-70_000, 80_000).selectExpr("int(id * 3) AS x"), ["x"])
+    found = encode_codes(column(spark, [210_000], "int"), vocabulary, ["x"]).first().indicators
+    assert (len(found), sum(found), found.index(1)) == (150_000, 1, 140_000)
 
 
 def test_weather_that_never_varies_has_no_components(spark):
