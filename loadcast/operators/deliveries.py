@@ -46,9 +46,12 @@ def as_initial_rows(settled: DataFrame, columns: Sequence[str] = PACKED_VALUES)
 
 
 def combine_deliveries(
-    deliveries: DataFrame, columns: Sequence[str] = PACKED_VALUES, group_size: int = 1000
+    deliveries: DataFrame,
+    columns: Sequence[str] = PACKED_VALUES,
+    group_size: int = 1000,
+    keys: Sequence[str] = METER_DAY,
 ) -> DataFrame:
-    """One combined row per meter-day, from flat deliveries with a ``stat_date``.
+    """One combined row per meter-day, or per finer ``keys``, from flat deliveries with a ``stat_date``.
 
     No group holds much more than ``group_size`` deliveries. If the busiest meter-day has more,
     deliveries are first combined in salted groups, on as many levels as that takes.
@@ -60,8 +63,8 @@ def combine_deliveries(
         F.struct("received_at", "delivery_id"),
         F.lit(None),
     )
-    versions = deliveries.select(*METER_DAY, version.alias("version"))
-    busiest = deliveries.groupBy(METER_DAY).count().agg(F.max("count")).first()[0] or 0
+    versions = deliveries.select(*keys, version.alias("version"))
+    busiest = deliveries.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     while busiest > group_size:
         busiest = math.ceil(busiest / group_size)
         salt = F.pmod(F.xxhash64("version.last_delivery", F.lit(busiest)), busiest)
@@ -87,8 +90,9 @@ def _fold(versions: DataFrame, *salt: Column) -> DataFrame:
     """Merge the versions of each meter-day and salt into one. Copies vanish before the shuffle."""
     others = F.slice("versions", 2, F.size("versions"))
     merged = F.aggregate(others, F.col("versions")[0].cast(_VERSION), _merge_two)
-    groups = versions.groupBy(*METER_DAY, *salt).agg(F.collect_set("version").alias("versions"))
-    return groups.select(*METER_DAY, merged.alias("version"))
+    keys = versions.drop("version").columns
+    groups = versions.groupBy(*keys, *salt).agg(F.collect_set("version").alias("versions"))
+    return groups.select(*keys, merged.alias("version"))
 
 
 def _merge_two(one: Column, other: Column) -> Column:
@@ -123,5 +127,6 @@ def _as_rows(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
             values.append(f"slice(cells, {start + 1}, {N_HOURS}) AS {column}")
         else:
             values.append(f"CAST(cells[{start}] AS {COLUMN_TYPES[column]}) AS {column}")
-    opened = versions.select(*METER_DAY, "version.*")
-    return opened.selectExpr(*METER_DAY, *values, "origin", "last_delivery", "cell_stamps")
+    keys = versions.drop("version").columns
+    opened = versions.select(*keys, "version.*")
+    return opened.selectExpr(*keys, *values, "origin", "last_delivery", "cell_stamps")

@@ -11,19 +11,22 @@ from loadcast.layout import CODES, LABELLED_CURVES, LABELLED_VALUES, METER_DAY,
 from loadcast.operators.history import INPUT_OFFSETS, label
 from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.store import MeterDayStore
-from loadcast.runtime import scratch_folder, write_table
+from loadcast.runtime import materialise, scratch_folder, write_table
+from loadcast.sources.corrected_table import CorrectedTable
 from loadcast.sources.day_table import DayTable, count_days, is_on
 from loadcast.sources.files import find_document, write_document
 
+_REACHED_OFFSETS = [-offset for offset in INPUT_OFFSETS]
 
-def labelled_table(spark: SparkSession, path: str) -> DayTable:
+
+def labelled_table(spark: SparkSession, path: str) -> CorrectedTable:
     """The table of labelled meter-days at ``path``."""
-    return DayTable(spark, path, schema_of([*METER_DAY, *LABELLED_VALUES]))
+    return CorrectedTable(spark, path, schema_of([*METER_DAY, *LABELLED_VALUES]))
 
 
 def backfill(
     rows: DataFrame,
-    table: DayTable,
+    table: CorrectedTable,
     first_day: date | None = None,
     last_day: date | None = None,
     max_months: int | None = None,
@@ -72,21 +75,29 @@ def day_manifest(labelled: DataFrame) -> DataFrame:
 
 
 def refresh_labels(
-    store: MeterDayStore, table: DayTable, deliveries: DataFrame, changes_path: str | None = None
+    store: MeterDayStore,
+    table: CorrectedTable,
+    deliveries: DataFrame,
+    changes_path: str | None = None,
 ) -> None:
     """Merge deliveries into the store and bring the labelled table in line with it.
 
-    Only the delivering meters are relabelled, on the days that a delivery can reach, and only days
-    with changes are rewritten. The changed rows are listed at ``changes_path``, if given.
+    Only the meter-days that a delivery can reach are relabelled, and only those that change are
+    written. They are also listed at ``changes_path``, if given.
     """
-    affected = _shifted(store.merge(deliveries), [-offset for offset in INPUT_OFFSETS])
-    meters = deliveries.select("mp_id").distinct()
-    inputs = store.read(_shifted(affected, INPUT_OFFSETS)).join(meters, "mp_id", "semi")
-    before = table.read(affected).join(meters, "mp_id", "semi")
-    changes = label_changes(before, label(inputs).where(is_on(affected)))
-    if changes_path:
-        changes = write_table(changes, changes_path)
-    table.upsert(changes.select(*METER_DAY, *LABELLED_VALUES), METER_DAY)
+    days = _shifted(store.merge(deliveries), _REACHED_OFFSETS)
+    reached = materialise(reachable_days(deliveries), "reached-days")
+    needed = materialise(_shifted_keys(reached, INPUT_OFFSETS), "needed-days")
+    inputs = store.read(_shifted(days, INPUT_OFFSETS)).join(needed, METER_DAY, "semi")
+    sides = (rows.join(reached, METER_DAY, "semi") for rows in (table.read(days), label(inputs)))
+    changes_path = changes_path or scratch_folder(table.spark, "label-changes")
+    changes = write_table(label_changes(*sides), changes_path)
+    table.upsert(changes.select(*METER_DAY, *LABELLED_VALUES))
+
+
+def reachable_days(deliveries: DataFrame) -> DataFrame:
+    """The meter-days whose labelled rows depend on a delivered one."""
+    return _shifted_keys(readable_rows(deliveries), _REACHED_OFFSETS)
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,6 +125,11 @@ def _shifted(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 
+def _shifted_keys(rows: DataFrame, offsets: list[int]) -> DataFrame:
+    days = F.transform(F.lit(offsets), lambda offset: F.date_add("stat_date", offset))
+    return rows.select("mp_id", F.explode(days).alias("stat_date")).distinct()
+
+
 def _month_spans(occupied: set[date], first_day: date, last_day: date) -> dict[str, set[date]]:
     """For each month that has an occupied day in the range, all its days in the range."""
     starts = sorted({day.replace(day=1) for day in occupied if first_day <= day <= last_day})
@@ -127,11 +143,11 @@ def _month_spans(occupied: set[date], first_day: date, last_day: date) -> dict[s
     }
 
 
-def _finished_days(table: DayTable, month: str) -> set[date]:
+def _finished_days(table: CorrectedTable, month: str) -> set[date]:
     record = find_document(table.spark, f"{table.path}/_backfill/{month}.json")
     return set(map(date.fromisoformat, record["days"])) if record else set()
 
 
-def _record_days(table: DayTable, month: str, days: set[date]) -> None:
+def _record_days(table: CorrectedTable, month: str, days: set[date]) -> None:
     record = {"days": sorted(map(date.isoformat, days))}
     write_document(table.spark, f"{table.path}/_backfill/{month}.json", record)

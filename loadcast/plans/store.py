@@ -17,6 +17,7 @@ from loadcast.operators.deliveries import (
 )
 from loadcast.operators.meter_days import readable_rows
 from loadcast.plans.preparation import settling
+from loadcast.sources.corrected_table import CorrectedTable
 from loadcast.sources.day_table import DayTable
 
 DELIVERY_COLUMNS = ["delivery_id", "received_at", "mp_id", "stat_cycle", *PACKED_VALUES]
@@ -32,7 +33,7 @@ class MeterDayStore:
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = PACKED_VALUES):
         self.folder = folder
         self.columns = columns
-        self.table = DayTable(spark, f"{folder}/meter_days", combined_schema(columns))
+        self.table = CorrectedTable(spark, f"{folder}/meter_days", combined_schema(columns))
         self.unreadable = DayTable(
             spark, f"{folder}/set_aside/deliveries", DELIVERY_SCHEMA, "received_date"
         )

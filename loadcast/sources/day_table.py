@@ -62,7 +62,7 @@ class DayTable:
         self._writer(self._by_day(rows), "static").parquet(self.path)
 
     def overwrite_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the content of ``days``; those of them without rows become empty.
+        """Replace the days that ``rows`` have, and empty the other ``days``.
 
         A stop can leave these days incomplete, so use it for rows that a rerun can derive again.
         """
@@ -73,6 +73,11 @@ class DayTable:
         for folder in self._folders(set(days) - set(sizes)):
             self._read_folders([]).drop(self.day).write.mode("overwrite").parquet(folder)
 
+    def append(self, rows: DataFrame, sizes: dict | None = None) -> None:
+        """Add rows. ``sizes``, upper limits of their numbers by day, help to lay out the files."""
+        self._publish_staged()
+        self._by_day(rows, sizes).write.parquet(self.path, "append", self.day)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
         """Append the rows whose key isn't stored on their day yet, and return the rows' days.
 
@@ -83,7 +88,7 @@ class DayTable:
             sizes = count_days(rows, self.day)
             stored = self.read(sizes).select(F.struct(*keys).alias("stored_key"))
             unseen = rows.join(stored, F.struct(*keys) == F.col("stored_key"), "anti")
-            self._by_day(unseen, sizes).write.parquet(self.path, "append", self.day)
+            self.append(unseen, sizes)
         return set(sizes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[date]:

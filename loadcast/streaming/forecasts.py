@@ -13,6 +13,7 @@ from loadcast.operators.latest import latest_rows
 from loadcast.operators.meter_days import pack_rows, readable_rows
 from loadcast.operators.outside_forecasts import pair_with_actuals
 from loadcast.plans.store import MeterDayStore
+from loadcast.sources.corrected_table import CorrectedTable
 from loadcast.sources.day_table import DayTable, is_on
 from loadcast.sources.tables import read_parquet_as
 from loadcast.streaming.runner import start_stream
@@ -21,10 +22,10 @@ _TARGET = ["mp_id", "target_date"]
 _RECENCY = ["received_at", "delivery_id"]
 
 
-def live_forecasts_table(spark: SparkSession, folder: str) -> DayTable:
+def live_forecasts_table(spark: SparkSession, folder: str) -> CorrectedTable:
     """The table that :func:`forecast_feed` maintains."""
     schema = f"{schema_of(_TARGET + _RECENCY)}, {FORECAST_CURVES['lr']} array<double>"
-    return DayTable(spark, f"{folder}/forecasts", schema, "target_date")
+    return CorrectedTable(spark, f"{folder}/forecasts", schema, "target_date")
 
 
 def forecast_feed(
@@ -35,7 +36,7 @@ def forecast_feed(
     A delivery is usable if it passes the training fences and has all its weather and all of today's
     and yesterday's load. Nothing is repaired, since the copies that could help come later.
     """
-    bank = ModelBank.open(feed.sparkSession, model_folder)
+    bank = ModelBank.serving(feed.sparkSession, model_folder)
     preparation, score = bank.preparation(), bank.scorer(["lr"])
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:

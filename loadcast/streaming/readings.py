@@ -15,6 +15,7 @@ from loadcast.operators.meter_days import pack_rows, with_day
 from loadcast.plans.labels import labelled_table, refresh_labels
 from loadcast.plans.store import DELIVERY_SCHEMA, MeterDayStore
 from loadcast.runtime import cached
+from loadcast.sources.corrected_table import CorrectedTable
 from loadcast.sources.day_table import DayTable
 from loadcast.streaming.runner import start_stream
 
@@ -77,7 +78,7 @@ def upsert_feed(feed: DataFrame, folder: str, every: str | None = None) -> Strea
     return start_stream(feed, handle, folder, every)
 
 
-def live_labels_table(spark: SparkSession, folder: str) -> DayTable:
+def live_labels_table(spark: SparkSession, folder: str) -> CorrectedTable:
     """The table that :func:`label_feed` maintains."""
     return labelled_table(spark, f"{folder}/labelled")
 

@@ -39,13 +39,15 @@ def assert_same_rows(actual, expected):
 
 def data_files(folder):
     """The names of a table's Parquet files, which change whenever they are rewritten."""
-    return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*=*/*.parquet")}
 
 
 def _sorted(table):
     columns = {}
     for name, column in zip(table.column_names, table.columns):
-        if pa.types.is_list(column.type):
+        if pa.types.is_list(column.type) and pa.types.is_string(column.type.value_type):
+            columns[name] = list(map(repr, column.to_pylist()))
+        elif pa.types.is_list(column.type):
             values = column.combine_chunks().flatten()
             assert not any(value != value for value in values.to_pylist()), f"NaN in {name}"
             columns |= {f"{name}[{index}]": part for index, part in enumerate(matrix(column).T)}

@@ -1,15 +1,17 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from loadcast.layout import METER_DAY
 from loadcast.operators.deliveries import combine_deliveries
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import readable_rows, settle
-from loadcast.plans.labels import backfill, labelled_table, refresh_labels
+from loadcast.plans.labels import backfill, labelled_table, reachable_days, refresh_labels
 from loadcast.plans.store import MeterDayStore
 from loadcast.queries.store_sql import UPSERT_FEED_INTO_STORE
 from loadcast.sources.day_table import DayTable
-from loadcast.sources.tables import read_table
+from loadcast.sources.tables import read_meter_days, read_table
 from tests.comparison import assert_same_rows, data_files, run_sql
 from tests.made_up import NAN, delivery, frame, reading
 from tests.sessions import Stop, stopping_after
@@ -65,7 +67,34 @@ def test_merging_in_overlapping_batches_equals_merging_once(spark, awkward_dir,
     assert_same_rows(store.read().drop("last_delivery_id"), expected)
 
 
-def test_a_refresh_rewrites_only_changed_days_and_a_rerun_nothing(spark, tmp_path):
+def rows_in(folder, files):
+    return sum(pq.read_metadata(f"{folder}/{name}").num_rows for name in files)
+
+
+def test_a_merge_writes_only_changed_rows_and_compacting_changes_no_row(spark, tmp_path):
+    store = MeterDayStore(spark, str(tmp_path))
+    rows = [reading(meter, f"2024/1/{day}", load=0.1) for meter in range(20) for day in (1, 2, 3)]
+    store.initialise(frame(spark, rows))
+    before = data_files(store.table.path)
+    for number, load in enumerate([0.5, 0.5, 0.7]):
+        late = [reading(meter, "2024/1/2", load0=load) for meter in (3, 99)]
+        store.merge(feed(spark, *(delivery(int(10 * load), "2024-02-01", row) for row in late)))
+        after = data_files(store.table.path)
+        assert before < after
+        assert rows_in(store.table.path, after - before) == [2, 2, 4][number]
+
+    current = store.table.read().toArrow()
+    assert read_meter_days(spark, store.table.path).where("load0 = 0.7").count() == 2
+    with stopping_after(DayTable, "upsert"), pytest.raises(Stop):
+        store.table.compact()
+    kept = [*METER_DAY, "origin", "load_curve"]
+    assert_same_rows(store.table.read().select(kept), current.select(kept))
+    store.table.compact()
+    assert_same_rows(spark.read.parquet(store.table.path).select(kept), current.select(kept))
+    assert rows_in(store.table.path, data_files(store.table.path)) == 61
+
+
+def test_a_refresh_writes_only_changed_rows_and_a_rerun_nothing(spark, tmp_path):
     store = MeterDayStore(spark, str(tmp_path))
     table = labelled_table(spark, f"{tmp_path}/labelled")
     store.initialise(january(spark, range(1, 9)))
@@ -88,7 +117,8 @@ def test_a_refresh_rewrites_only_changed_days_and_a_rerun_nothing(spark, tmp_pat
     ]
     assert_same_rows(table.read(), label(store.read()))
     after = data_files(table.path)
-    assert len(before - after) == 2
+    assert before < after and rows_in(table.path, after - before) == 3
+    assert reachable_days(deliveries).count() == 20
     assert refresh() == []
     assert data_files(table.path) == after
 
