@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadcast.layout import FLAT_COLUMNS
+from loadcast.layout import FLAT_COLUMNS, hourly
 
 # Well-formed cells, after trimming spaces.
 METER_ID_PATTERN = r"[0-9]{1,18}(\.[0-9]*)?"
@@ -34,6 +34,7 @@ def describe_header(header: Column) -> dict[str, Column]:
 
     ``n_cells`` is its number of cells. ``positions`` says where each meter-day column is, counting
     from 1, and is null unless the header names each exactly once, ignoring ASCII case.
+    ``extra_columns`` has the other names in order, but for labels, each with its first position.
     """
     names = split_cells(F.translate(header, string.ascii_uppercase, string.ascii_lowercase))
     required = F.split(F.lit(",".join(FLAT_COLUMNS)), ",")
@@ -43,5 +44,16 @@ def describe_header(header: Column) -> dict[str, Column]:
         n_named = F.size(F.filter(present, lambda name: F.array_contains(required, name)))
         return F.when(~F.array_contains(found, 0) & (n_named == len(FLAT_COLUMNS)), found)
 
+    def extra_columns(present: Column) -> Column:
+        def placed(name: Column) -> Column:
+            return F.struct(name.alias("name"), F.array_position(present, name).alias("at"))
+
+        ignored = F.concat(required, F.lit(["", *hourly("tload")]))
+        return F.transform(F.sort_array(F.array_except(present, ignored)), placed)
+
     # Passing the names as a lambda argument splits the header once instead of once per column.
-    return {"n_cells": F.size(names), "positions": F.transform(F.array(names), positions)[0]}
+    return {
+        "n_cells": F.size(names),
+        "positions": F.transform(F.array(names), positions)[0],
+        "extra_columns": F.transform(F.array(names), extra_columns)[0],
+    }

@@ -30,6 +30,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Every file below ``folder``, hidden or not, as its URI path from there and its size."""
+    system, location = _locate(spark, folder)
+    root = system.makeQualified(location).toUri().getRawPath()
+    waiting = [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                yield status.getPath().toUri().getRawPath().removeprefix(root), status.getLen()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file rather than a folder."""
     system, location = _locate(spark, path)

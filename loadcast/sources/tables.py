@@ -12,15 +12,20 @@ A data folder holds five Parquet tables, each a file or a folder named ``<table>
     Day-ahead forecasts issued by other forecasters.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.functions.csv_text import MEASURE_PATTERN
 from loadcast.functions.curves import flatten_curves
 from loadcast.layout import COLUMN_TYPES, FLAT_COLUMNS, hourly
 from loadcast.runtime import materialise
-from loadcast.sources.files import first_data_file
+from loadcast.sources.corrected_table import CORRECTIONS, CorrectedTable
+from loadcast.sources.files import child_names, first_data_file
 
 FEED_COLUMNS = ["delivery_id", "received_at", *FLAT_COLUMNS]
 
@@ -61,15 +66,21 @@ def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({found[c]} AS {COLUMN_TYPES[c]}) AS {c}" for c in columns))
 
 
-def read_meter_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Flat meter-day rows from CSV files that share one header, matching columns by name.
+def read_meter_csv(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Flat meter-day rows from headed CSV files, each matched by its own header's names.
 
-    Extra columns are ignored, and fractions of ids and codes are cut off. A malformed line fails
-    the job; :mod:`loadcast.plans.ingestion` is the forgiving way in for untrusted files.
+    ``extra_columns``, named in lower case, are kept as text and others are ignored. Fractions of ids
+    and codes are cut off. A malformed line fails the job; :mod:`loadcast.plans.ingestion` is the
+    forgiving way in for untrusted files.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-    found = _find_columns(text, FLAT_COLUMNS)
-    return text.selectExpr(*(f"{_parse_sql(name, found[name])} AS {name}" for name in FLAT_COLUMNS))
+
+    def read_alike(files: list[str]) -> DataFrame:
+        text = spark.read.csv(files, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+        found = _find_columns(text, [*FLAT_COLUMNS, *extra_columns])
+        typed = [f"{_parse_sql(name, found[name])} AS {name}" for name in FLAT_COLUMNS]
+        return text.selectExpr(*typed, *(f"{found[name]} AS `{name}`" for name in extra_columns))
+
+    return reduce(DataFrame.union, map(read_alike, _files_by_header(spark, path)))
 
 
 def read_meter_days(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +88,11 @@ def read_meter_days(spark: SparkSession, path: str) -> DataFrame:
 
     CSV is converted to a scratch table first, because jobs pass over their input several times.
     """
-    if not any(name.endswith(".parquet") for name in (path, first_data_file(spark, path) or "")):
+    if not _is_parquet(spark, path):
         return materialise(read_meter_csv(spark, path), "csv-input")
     rows = spark.read.parquet(path)
+    if child_names(spark, f"{path}/{CORRECTIONS}"):
+        rows = CorrectedTable(spark, path, rows.schema.toDDL()).read()
     if "stat_date" in rows.columns and "stat_cycle" not in rows.columns:
         rows = rows.withColumn("stat_cycle", F.col("stat_date").cast("string"))
     if "load_curve" in rows.columns:
@@ -87,6 +100,15 @@ def read_meter_days(spark: SparkSession, path: str) -> DataFrame:
     return conform(rows, FLAT_COLUMNS)
 
 
+def read_all_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as it is, or meter-day CSV with every column of its header in that order."""
+    if _is_parquet(spark, path):
+        return spark.read.parquet(path)
+    names = [name.strip().lower() for name in spark.read.csv(path, header=True).columns]
+    rows = read_meter_csv(spark, path, [name for name in names if name not in FLAT_COLUMNS])
+    return materialise(rows.select([f"`{name}`" for name in names]), "csv-input")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A checksum of the names, sizes and modification times of the data files at ``path``.
 
@@ -98,6 +120,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{n_files}:{checksum}"
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return any(name.endswith(".parquet") for name in (path, first_data_file(spark, path) or ""))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Patterns for the files at ``path``, in groups that have the same first line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    if len(groups) < 2:
+        return [[path]]
+    return [[re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris] for _, uris in groups]
+
+
 def _find_columns(rows: DataFrame, required: Sequence[str]) -> dict[str, str]:
     """Map each required name to the quoted name under which ``rows`` has it."""
     present = rows.columns
@@ -113,7 +150,11 @@ def _parse_sql(name: str, cell: str) -> str:
     kind = COLUMN_TYPES[name]
     if kind == "string":
         return f"coalesce({cell}, '')"
-    text = cell if kind == "double" else rf"regexp_replace({cell}, r'\.[0-9]* *$', '')"
+    text = rf"regexp_replace({cell}, r'\.[0-9]* *$', '')"
+    if kind == "double":
+        # The measures that ingestion accepts, and the infinities that an export can hold.
+        pattern = rf"\A *(?:{MEASURE_PATTERN}|[+-]?(?i:inf|infinity)) *\z"
+        text = f"if({cell} RLIKE r'{pattern}', {cell}, NULL)"
     failure = f"raise_error(concat('bad value in column {name}: ', coalesce({cell}, '')))"
     if name != "mp_id":
         failure = f"if(trim({cell}) != '', {failure}, NULL)"

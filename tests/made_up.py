@@ -166,6 +166,10 @@ def _issues(rng):
 
 def _uploads(rng):
     good = [_typical(rng, meter, date(2024, 1, 5 + meter % 3)) for meter in range(1, 6)]
+    noted = [
+        _typical(rng, 20, date(2024, 1, day)) | {"note": note, "desk": " É ", "tload0": None}
+        for day, note in enumerate(["a", None, "c", "d", "e", "f"], 1)
+    ]
     odd_cells = [
         {"mp_id": "7.9", "area_no": "35402.", "holiday": " 1 ", "electro_type": None},
         {"load0": "nAn", "load1": "1e999", "load2": "+.5", "load3": "-1.E-2", "load4": " "},
@@ -183,6 +187,8 @@ def _uploads(rng):
         "\ufeff" + csv_text(good, rng.sample(FLAT_COLUMNS, len(FLAT_COLUMNS)), "\r\n"),
         csv_text([good[0] | cells for cells in odd_cells], FLAT_COLUMNS[::-1]).rstrip("\n"),
         csv_text([row | {"remark": "备注"} for row in good], ["remark", *FLAT_COLUMNS, "remark"]),
+        csv_text(noted, ["note", *FLAT_COLUMNS, "tload0", "desk", "note"]),
+        csv_text([noted[3] | {"desk": "B"}], [*FLAT_COLUMNS, "desk", "note"]),
         csv_text(good, FLAT_COLUMNS[:-1]),
         csv_text(good, [*FLAT_COLUMNS, "load0"]),
         csv_text(good, [*FLAT_COLUMNS[:-1], "load0"]),

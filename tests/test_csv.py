@@ -7,7 +7,9 @@ from loadcast.layout import FLAT_COLUMNS
 from loadcast.operators.csv_lines import accepted_rows, check_lines, rejected_lines
 from loadcast.operators.features import fit_preparation
 from loadcast.operators.meter_days import pack_rows
+from loadcast.plans.file_labels import label_files
 from loadcast.plans.ingestion import ingest
+from loadcast.plans.scaling import scale_file
 from loadcast.queries.uploads_sql import INGEST_CSV_UPLOADS, QUARANTINE_CSV_LINES
 from loadcast.runtime import small_table
 from loadcast.sources.exports import export_csv
@@ -97,5 +99,50 @@ def test_ingesting_again_adds_nothing_and_the_table_feeds_other_jobs(spark, awkw
 def test_a_landing_folder_without_uploads_gives_no_rows(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     assert ingest(spark, f"{tmp_path}/landing", str(tmp_path)).isEmpty()
-    (tmp_path / "landing/stray.csv").write_text(csv_text([reading()]))
-    assert ingest(spark, f"{tmp_path}/landing", str(tmp_path)).isEmpty()
+
+
+def test_files_are_read_from_a_flat_folder_and_skipped_ones_are_reported(spark, tmp_path):
+    (tmp_path / "landing/upload_id=2").mkdir(parents=True)
+    for name in ["upload_id=1 export.csv", "upload_id=2/_export.csv", "stray.csv"]:
+        (tmp_path / "landing" / name).write_text(csv_text([reading()]))
+    (tmp_path / "landing/upload_id=3.csv").touch()
+    [row] = ingest(spark, f"{tmp_path}/landing", str(tmp_path)).collect()
+    assert row.upload_id == 1
+    assert set(spark.read.parquet(f"{tmp_path}/skipped_files").collect()) == {
+        ("/upload_id=2/_export.csv", 2, "hidden_name"),
+        ("/upload_id=3.csv", 3, "empty"),
+        ("/stray.csv", None, "no_upload_id"),
+    }
+
+
+def test_the_strict_reader_binds_columns_per_file_and_keeps_named_extras(spark, tmp_path):
+    columns = ["remark", *FLAT_COLUMNS]
+    for meter, order in enumerate([columns, columns[::-1]]):
+        text = csv_text([reading(meter, load0=0.5, remark=f"r{meter}")], order)
+        (tmp_path / f"export [{meter}] 100%.csv").write_text(text)
+    rows = read_meter_csv(spark, str(tmp_path), ["remark"]).select("mp_id", "load0", "remark")
+    assert sorted(rows.collect()) == [(0, 0.5, "r0"), (1, 0.5, "r1")]
+
+
+def test_the_strict_reader_refuses_what_ingestion_rejects(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text(csv_text([reading(load3="0.5d")]))
+    with pytest.raises(SparkRuntimeException, match="bad value in column load3: 0.5d"):
+        read_meter_csv(spark, f"{tmp_path}/bad.csv").collect()
+
+
+def test_only_the_chosen_extra_columns_count_when_files_are_labelled(spark, tmp_path):
+    days = [reading(1, f"2024/1/{d}", load=d, dload=0, note=None, desk="A") for d in (1, 2)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/any name.csv").write_text(csv_text(days, [*FLAT_COLUMNS, "note", "desk"]))
+    [row] = label_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", ["DESK"]).collect()
+    assert (row.extra_names, row.extra_values, row.tload_curve) == (["desk"], ["A"], [2.0] * 24)
+
+
+def test_scaling_a_file_keeps_its_columns_and_refuses_text(spark, tmp_path):
+    columns, source = ["remark", *FLAT_COLUMNS[::-1]], tmp_path / "in.csv"
+    source.write_text(csv_text([reading(load0=load, remark="x") for load in (1, 2, 5)], columns))
+    scaled = scale_file(spark, str(source), ["load0"], "max-min", f"{tmp_path}/out")
+    assert scaled.columns == columns
+    assert sorted(row.load0 for row in scaled.collect()) == [0, 0.25, 1]
+    with pytest.raises(ValueError, match="not numeric: remark, absent"):
+        scale_file(spark, f"{tmp_path}/out", ["remark", "absent"], "z-score", f"{tmp_path}/again")
