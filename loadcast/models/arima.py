@@ -5,53 +5,67 @@ With ``B`` the one-hour lag, the model is::
     (1 - a1 B - a2 B^2 - a24 B^24 - a168 B^168) (1 - B^24) y = (1 - theta B^24) e
 
 The seasonal difference and moving average subtract an exponentially smoothed daily profile.
-What remains depends on the last two hours, and on the same hour a day and a week ago. The fit is by
-conditional least squares: a regression for the ``a`` at each ``theta`` of a grid.
+What remains may depend on the last two hours, and on the same hour a day and a week ago. The fit is
+by conditional least squares: a regression for the ``a`` at each ``theta`` of a grid. How many of the
+lags a meter uses is decided on its own training days, by the Bayesian information criterion.
 
 Spark groups the history by meter. A group has one row per day, so the calendar bounds its size.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.functions.curves import empty_curve
 from loadcast.functions.matrices import to_arrays, to_matrix
-from loadcast.layout import BLOCKS, METER_DAY, N_HOURS, curve, schema_of
+from loadcast.layout import METER_DAY, N_HOURS, schema_of
 from loadcast.operators.history import repair
-from loadcast.operators.meter_days import readable_rows, settle
+from loadcast.operators.meter_days import group_meter_days, undisputed
+from loadcast.runtime import Stopwatch
 
+ARIMA_CURVE = "arima_tload_curve"
 AR_LAGS = np.array([1, 2, 24, 168])
+PARAMETERS = {"n_train": "bigint", "fitted": "boolean", "theta": "double", "ar": "array<double>"}
+
 _THETAS = np.array([0.3, 0.5, 0.7, 0.8, 0.9, 0.95])
-_MIN_FITTED_HOURS = 5 * N_HOURS
 _MEMORY_DAYS = 7
 _KEPT = [*METER_DAY, "load_curve", "tload_curve"]
 
 
-def forecast_by_arima(training_rows: DataFrame, scoring_rows: DataFrame) -> DataFrame:
-    """Forecast the day after each meter-day of the scoring rows, from the loads up to that day.
+class _Fit(NamedTuple):
+    n_train: int
+    fitted: bool
+    theta_index: int
+    ar: np.ndarray
+
+
+def forecast_by_arima(
+    training_rows: DataFrame, scoring_rows: DataFrame, watch: Stopwatch | None = None
+) -> DataFrame:
+    """Forecast the day after each settled meter-day of the scoring rows. Both inputs are flat.
 
-    Both inputs are flat. A meter's parameters are fitted on its days before its first scoring day.
-    The result has the repaired ``load_curve`` and ``tload_curve``, and ``arima_tload_curve``.
+    A meter's parameters are fitted on the ``n_train`` usable hours before its first scoring day. If
+    those determine no regression, ``fitted`` is false and the forecast is the smoothed profile.
+    Models see only a meter's own readings up to the day, never the copies that later rows bring.
+    ``load_curve`` and ``tload_curve`` are repaired as usual, with hindsight and faults included.
     """
-    settled = settle(training_rows.unionByName(scoring_rows))
-    sound = settled.withColumns({curve(block): _without_faults(curve(block)) for block in BLOCKS})
-    scoring_days = (
-        readable_rows(scoring_rows).groupBy("mp_id").agg(F.collect_set("stat_date").alias("days"))
-    )
-    return (
-        repair(sound)
-        .join(scoring_days, "mp_id")
-        .select(*_KEPT, F.array_contains("days", F.col("stat_date")).alias("is_scored"))
-        .groupBy("mp_id")
-        .applyInArrow(_forecast_meter, f"{schema_of(_KEPT)}, arima_tload_curve array<double>")
-    )
+    rows = training_rows.withColumn("is_scored", F.lit(False))
+    rows = rows.unionByName(scoring_rows.withColumn("is_scored", F.lit(True)))
+    groups = group_meter_days(rows, F.bool_or("is_scored").alias("is_scored"))
+    settled = undisputed(groups, "is_scored").withColumn("readings", _without_faults("load_curve"))
+    history = repair(settled, "is_scored", "readings").select(*_KEPT, "is_scored", "readings")
+    added = [f"{name} {kind}" for name, kind in ({ARIMA_CURVE: "array<double>"} | PARAMETERS).items()]
+    forecast = watch.timed(_forecast_meter) if watch else _forecast_meter
+    return history.groupBy("mp_id").applyInArrow(forecast, ", ".join([schema_of(_KEPT), *added]))
 
 
 def _without_faults(column: str) -> Column:
     """Blank negative readings and days of all zeros. Pooled fences would reject large meters."""
     plausible = F.transform(column, lambda load: F.when(load >= 0, load))
-    return F.when(F.array_max(column) > 0, plausible)
+    return F.when(F.array_max(column) > 0, plausible).otherwise(empty_curve())
 
 
 def _forecast_meter(meter: pa.Table) -> pa.Table:
@@ -62,21 +76,29 @@ def _forecast_meter(meter: pa.Table) -> pa.Table:
     gaps = np.diff(day_numbers, prepend=day_numbers[0]).clip(max=_MEMORY_DAYS + 1)
     places = _MEMORY_DAYS + gaps.cumsum()
     loads = np.full((places[-1] + 1, N_HOURS), np.nan)
-    loads[places] = to_matrix(meter["load_curve"].combine_chunks())
-    forecasts = to_arrays(_forecast(loads, places[scored]))
-    return meter.select(_KEPT).filter(scored).append_column("arima_tload_curve", forecasts)
-
-
-def _forecast(loads: np.ndarray, base_days: np.ndarray) -> np.ndarray:
-    """The next day's curve for each base day of a days-by-hours matrix."""
+    loads[places] = to_matrix(meter["readings"].combine_chunks())
     profiles, deviations = _smooth(loads)
-    choice, ar = _fit(deviations[:, : base_days[0]])
+    base_days = places[scored]
+    fit = _fit(deviations[:, : base_days.min(initial=len(loads))])
+    forecasts = _forecast(profiles[fit.theta_index], deviations[fit.theta_index], fit.ar, base_days)
+    scalars = [fit.n_train, fit.fitted, _THETAS[fit.theta_index]]
+    columns = [
+        *meter.select(_KEPT).filter(scored).columns,
+        to_arrays(forecasts),
+        *(np.full(len(base_days), value) for value in scalars),
+        to_arrays(np.tile(fit.ar, (len(base_days), 1))),
+    ]
+    return pa.table(columns, names=[*_KEPT, ARIMA_CURVE, *PARAMETERS])
+
+
+def _forecast(profiles, deviations, ar: np.ndarray, base_days: np.ndarray) -> np.ndarray:
+    """The next day's curve for each base day, from days-by-hours matrices."""
     week = base_days[:, None] + np.arange(1 - _MEMORY_DAYS, 1)
-    path = deviations[choice, week].reshape(len(base_days), -1)
+    path = deviations[week].reshape(len(base_days), _MEMORY_DAYS * N_HOURS)
     path = np.hstack([np.nan_to_num(path), np.zeros((len(path), N_HOURS))])
     for hour in range(-N_HOURS, 0):
         path[:, hour] = path[:, hour - AR_LAGS] @ ar
-    return profiles[choice, base_days] + path[:, -N_HOURS:]
+    return profiles[base_days] + path[:, -N_HOURS:]
 
 
 def _smooth(loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,19 +115,31 @@ def _smooth(loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return profiles, np.where(is_first, np.nan, loads) - np.roll(profiles, 1, axis=1)
 
 
-def _fit(deviations: np.ndarray) -> tuple[int, np.ndarray]:
-    """The index of the best theta and its coefficients. Too short a history gets no regression."""
+def _fit(deviations: np.ndarray) -> _Fit:
+    """The best theta and leading lags among all regressions that the deviations determine.
+
+    A missing lagged value counts as its expectation, 0, just as it does in a forecast.
+    """
     series = deviations.reshape(len(_THETAS), -1)
-    lagged = np.arange(AR_LAGS.max(), series.shape[1])[:, None] - np.append(0, AR_LAGS)
-    lagged = lagged[~np.isnan(series[0, lagged]).any(axis=1)]
-    if len(lagged) < _MIN_FITTED_HOURS:
-        return len(_THETAS) // 2, np.zeros(len(AR_LAGS))
-    terms = series.take(lagged, axis=1)
-    products = terms.mT @ terms
-    with_now = products[:, 1:, :1]
-    fits = np.linalg.pinv(products[:, 1:, 1:], rtol=1e-10, hermitian=True) @ with_now
-    best = np.argmin(products[:, 0, 0] - (fits * with_now).sum(axis=(1, 2)))
-    ar = fits[best, :, 0]
-    # Within a day only the two hourly lags feed on forecasts, so only they could make them explode.
-    is_stationary = abs(ar[0]) < 1 - ar[1] and abs(ar[1]) < 1
-    return best, ar * is_stationary
+    hours = np.flatnonzero(~np.isnan(series[0]))
+    terms = np.nan_to_num(series).take(hours[:, None] - np.append(0, AR_LAGS), axis=1)
+    products, n = terms.mT @ terms, len(hours)
+    best, least = _Fit(n, False, len(_THETAS) // 2, np.zeros(len(AR_LAGS))), np.inf
+    for n_lags in range(1, min(len(AR_LAGS) + 1, n)):
+        lags = slice(1, n_lags + 1)
+        among_lags, with_now = products[:, lags, lags], products[:, lags, :1]
+        if np.linalg.matrix_rank(among_lags, rtol=1e-10, hermitian=True).min() < n_lags:
+            break
+        fits = np.linalg.solve(among_lags, with_now)
+        residuals = products[:, 0, 0] - (fits * with_now).sum(axis=(1, 2))
+        criterion = n * np.log(max(residuals.min(), np.finfo(float).tiny)) + n_lags * np.log(n)
+        if criterion < least:
+            ar = np.pad(fits[residuals.argmin(), :, 0], (0, len(AR_LAGS) - n_lags))
+            best, least = _Fit(n, True, residuals.argmin(), _damped(ar)), criterion
+    return best
+
+
+def _damped(ar: np.ndarray) -> np.ndarray:
+    """Pull explosive roots of the two hourly lags, which feed on forecasts, onto the unit circle."""
+    growth = np.abs(np.roots([1, -ar[0], -ar[1]])).max(initial=1)
+    return ar / [growth, growth**2, 1, 1]

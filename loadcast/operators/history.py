@@ -81,10 +81,10 @@ def repaired_curves() -> dict[str, Column]:
     return {name: fill_hours([at.name for at in lookups]) for name, lookups in REPAIRS.items()}
 
 
-def repair(settled: DataFrame) -> DataFrame:
+def repair(settled: DataFrame, *carried: str) -> DataFrame:
     """Every row with yesterday's, today's and tomorrow's curve, filled in as far as possible."""
     repaired = with_lookups(settled, REPAIR_LOOKUPS).withColumns(repaired_curves())
-    return repaired.select(*METER_DAY, *CODES, *WEATHER, *LABELLED_CURVES)
+    return repaired.select(*METER_DAY, *CODES, *WEATHER, *LABELLED_CURVES, *carried)
 
 
 def is_usable(curves: Sequence[str] = tuple(LABELLED_CURVES)) -> Column:

@@ -5,7 +5,9 @@ a billion times leaves each input partition once. Afterwards a meter has at most
 calendar day, which bounds all later per-meter work.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.curves import pack_curve
@@ -37,26 +39,32 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return packed.groupBy(packed.columns).agg(F.count("*").alias("n_copies"))
 
 
-def group_meter_days(rows: DataFrame) -> DataFrame:
+def group_meter_days(rows: DataFrame, *summaries: Column) -> DataFrame:
     """Summarise flat rows by meter-day: ``n_rows``, one row's ``cells`` and whether all ``agree``.
 
-    A meter's rows with unreadable days form one group with a null ``stat_date``.
+    A meter's rows with unreadable days form one group with a null ``stat_date``. ``summaries`` are
+    further aggregates to compute per group.
     """
+    return group_packed(pack_rows(with_day(rows)), PACKED_VALUES, *summaries)
+
+
+def group_packed(packed: DataFrame, cells: Sequence[str], *summaries: Column) -> DataFrame:
+    """Like :func:`group_meter_days`, for dated packed rows that are compared by ``cells``."""
     return (
-        pack_rows(with_day(rows))
-        .select(*METER_DAY, F.struct(*PACKED_VALUES).alias("cells"))
+        packed.withColumn("cells", F.struct(*cells))
         .groupBy(METER_DAY)
         .agg(
             F.count("*").alias("n_rows"),
             (F.min("cells") == F.max("cells")).alias("agree"),
             F.min("cells").alias("cells"),
+            *summaries,
         )
     )
 
 
-def undisputed(groups: DataFrame) -> DataFrame:
+def undisputed(groups: DataFrame, *carried: str) -> DataFrame:
     """The packed row of each readable meter-day of :func:`group_meter_days` whose rows agree."""
-    return groups.where("agree AND stat_date IS NOT NULL").select(*METER_DAY, "cells.*")
+    return groups.where("agree AND stat_date IS NOT NULL").select(*METER_DAY, "cells.*", *carried)
 
 
 def disputed(groups: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for running multi-step jobs: scratch space, caching and concurrent actions."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -88,6 +89,30 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Fut
         started.result()
 
 
+class Stopwatch:
+    """Adds up the seconds that tasks spend in some functions."""
+
+    def __init__(self, spark: SparkSession):
+        self._spent = spark.sparkContext.accumulator(0.0)
+
+    def timed(self, function: Callable) -> Callable:
+        """A function of one argument, made to run on this stopwatch."""
+        spent = self._spent
+
+        def run(argument):
+            started = time.perf_counter()
+            result = function(argument)
+            spent.add(time.perf_counter() - started)
+            return result
+
+        return run
+
+    @property
+    def seconds(self) -> float:
+        """The total of the tasks that have finished."""
+        return self._spent.value
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of fitted statistics, as a local relation whose size the optimizer knows."""
     fields = StructType.fromDDL(schema)

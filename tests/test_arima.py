@@ -45,6 +45,25 @@ def test_later_days_never_influence_a_forecast(spark, loads):
     )
 
 
+def test_a_later_copy_repairs_the_actuals_but_not_a_forecast(spark):
+    training = frame(spark, [reading(1, f"2024/1/{day}", load=day % 3 + 1) for day in range(1, 9)])
+    scoring = [[reading(1, "2024/1/9"), reading(1, "2024/2/9", mload=copy)] for copy in (1, 9)]
+    found = [min(forecast_by_arima(training, frame(spark, rows)).collect()) for rows in scoring]
+    assert found[0].load_curve != found[1].load_curve
+    assert found[0].arima_tload_curve == found[1].arima_tload_curve
+
+
+def test_one_scoring_day_with_a_conflict_a_short_history_and_none(spark, loads):
+    training = [
+        reading(meter, f"2024/1/{day}", **dict(zip(hourly("load"), loads[day].tolist())))
+        for meter in (1, 2)
+        for day in (1, 2)
+    ]
+    scoring = [reading(meter, "2024/1/3", load=n + 1) for n, meter in enumerate([1, 1, 2, 3])]
+    found = forecast_by_arima(frame(spark, training), frame(spark, scoring))
+    assert set(found.select("mp_id", "n_train", "fitted").collect()) == {(2, 24, True), (3, 0, False)}
+
+
 def test_a_new_meter_repeats_its_profile_and_ignores_faults(spark):
     profile = np.linspace(0.1, 0.9, 24)
     days = np.array([np.zeros(24), profile, np.full(24, -9999.0), np.full(24, np.nan), profile])
@@ -63,8 +82,8 @@ def test_forecasts_stay_finite_on_awkward_rows(spark, awkward_dir):
 
 
 def test_arima_beats_repeating_today_on_the_scoring_file(spark, sample_dir):
-    errors = dict(arima_errors_by_hour(spark, sample_dir).groupBy("family").avg("rmse").collect())
-    assert errors["arima"] < 0.9 * errors["persistence"]
+    errors = arima_errors_by_hour(spark, sample_dir).toPandas()
+    assert errors.rmse.mean() < 0.9 * errors.persistence_rmse.mean()
 
 
 def test_local_and_pooled_models_are_compared_on_the_same_rows(spark, sample_dir):
