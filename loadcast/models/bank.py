@@ -3,11 +3,14 @@
 ``run.json`` names the run. A part of the bank counts as finished only if its card, which is written
 after the part itself, carries that run's id. Half-written parts and leftovers of earlier runs are
 thus never used, and are simply overwritten.
+
+Retrained banks lie in subfolders, and the last complete record in ``promotions`` says which serves.
 """
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -25,9 +28,10 @@ from loadcast.models.families import (
     model_path,
 )
 from loadcast.models.linear import LinearModels
-from loadcast.models.trees import TreeEnsembles
+from loadcast.models.trees import TreeEnsembles, tree_training_set
 from loadcast.operators.features import Preparation, with_features
-from loadcast.sources.files import find_document, write_document
+from loadcast.runtime import Stopwatch, cached, run_concurrently
+from loadcast.sources.files import child_names, find_document, write_document
 
 
 class IncompleteBankError(FileNotFoundError):
@@ -76,6 +80,7 @@ class ModelBank:
         cls, spark: SparkSession, folder: str, input_fingerprint: str, settings: TrainingSettings
     ) -> Self:
         """Begin a new run in ``folder``, which retires everything saved there before."""
+        settings = settings.or_partitions(max(2, spark.sparkContext.defaultParallelism // 4))
         run = {"run_id": uuid.uuid4().hex, "input_fingerprint": input_fingerprint}
         write_document(spark, f"{folder}/run.json", run | {"settings": asdict(settings)})
         return cls.open(spark, folder)
@@ -97,6 +102,21 @@ class ModelBank:
             raise IncompleteBankError(f"{folder} holds no training run")
         return bank
 
+    @classmethod
+    def serving(cls, spark: SparkSession, folder: str) -> Self:
+        """The bank that scoring should use: the folder's own, unless another was promoted since."""
+        own = cls.open(spark, folder)
+        for name in reversed(child_names(spark, f"{folder}/promotions")):
+            if record := own._find_card(f"{folder}/promotions/{name.removesuffix('.json')}"):
+                return cls.open(spark, folder + record["serving"])
+        return own
+
+    def put_in_service(self, bank: Self, evidence: dict) -> None:
+        """Record that this bank, or one in a subfolder of it, serves from now on, and why."""
+        number = len(child_names(self.spark, f"{self.folder}/promotions"))
+        record = {"serving": bank.folder.removeprefix(self.folder), "errors": evidence}
+        self._write_card(f"{self.folder}/promotions/{number:06d}", record)
+
     def save_preparation(self, preparation: Preparation, labels: LabelSummary) -> None:
         """Store what was learnt from the training rows, once those are ready for fitting."""
         card = {"preparation": asdict(preparation), "labels": asdict(labels)}
@@ -119,19 +139,22 @@ class ModelBank:
         paths = {hour: self.model_path(family, hour) for hour in self._hours()}
         return [hour for hour, path in paths.items() if not self._find_card(path)]
 
-    def fit(self, family: str, prepared: DataFrame, hours: Sequence[int] = HOURS) -> None:
-        """Fit and save the family's models for the given hours on the prepared training rows."""
-        n_rows, folder = self.labels().n_rows, self._family_folder(family)
-        if not (n_rows and hours):
-            return
+    def fit(self, prepared: DataFrame, hours: Mapping[str, Sequence[int]]) -> None:
+        """Fit and save each family's models for its ``hours`` on the prepared training rows.
 
-        def on_saved(hour: int, card: dict) -> None:
-            self._write_card(self.model_path(family, hour), card)
+        Families are fitted side by side, and the trees share one cached training set.
+        """
+        due = [family for family in hours if hours[family] and self.labels().n_rows]
+        examples = with_features(prepared)
+        for_trees = nullcontext()
+        if set(due) - {"lr"}:
+            for_trees = cached(tree_training_set(examples, self.settings.tree_partitions))
+        with for_trees as placed:
 
-        started = time.perf_counter()
-        learner = make_family(family, self.settings)
-        learner.fit(with_features(prepared), n_rows, hours, folder, on_saved)
-        self._write_card(folder, {"seconds": self.seconds(family) + time.perf_counter() - started})
+            def fit_family(family: str) -> None:
+                self._fit_family(family, examples if family == "lr" else placed, hours[family])
+
+            run_concurrently(self.spark, fit_family, due, len(FAMILIES))
 
     def seconds(self, family: str) -> float:
         """How long this run's finished calls of :meth:`fit` took for the family."""
@@ -152,16 +175,33 @@ class ModelBank:
         loader = make_family(family, self.settings)
         return loader.load(self.spark, self._family_folder(family), cards) if cards else None
 
-    def scorer(self, families: Sequence[str] = FAMILIES) -> Callable[[DataFrame], DataFrame]:
-        """Load the families now, as a function that adds their forecast curves to prepared rows."""
-        predictors = {FORECAST_CURVES[family]: self.load(family) for family in families}
-        functions = {name: found and found.predict for name, found in predictors.items()}
+    def scorer(
+        self, families: Sequence[str] = FAMILIES, watches: Mapping[str, Stopwatch] | None = None
+    ) -> Callable[[DataFrame], DataFrame]:
+        """Load the families now, as a function that adds their forecast curves to prepared rows.
+
+        All families score in one pass, each on its own stopwatch if ``watches`` are given.
+        """
+
+        def predict(family: str) -> Callable | None:
+            models = self.load(family)
+            return models and (watches[family].timed(models.predict) if watches else models.predict)
+
+        functions = {FORECAST_CURVES[family]: predict(family) for family in families}
         return lambda prepared: with_predictions(prepared, **functions)
 
     def score(self, prepared: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
         """Add each family's forecast curve to prepared rows."""
         return self.scorer(families)(prepared)
 
+    def _fit_family(self, family: str, examples: DataFrame, hours: Sequence[int]) -> None:
+        def on_saved(hour: int, card: dict) -> None:
+            self._write_card(self.model_path(family, hour), card)
+
+        started, folder = time.perf_counter(), self._family_folder(family)
+        make_family(family, self.settings).fit(examples, hours, folder, on_saved)
+        self._write_card(folder, {"seconds": self.seconds(family) + time.perf_counter() - started})
+
     def _hours(self) -> Sequence[int]:
         return HOURS if self.labels().n_rows else []
 

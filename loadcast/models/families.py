@@ -6,8 +6,8 @@ small *card*, from which it can later load all 24 as one predictor.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import Protocol, Self
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -15,27 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.layout import curve, hourly
 from loadcast.models.linear import LinearModels, fit_linear
-from loadcast.models.trees import (
-    TreeEnsembles,
-    load_ensembles,
-    training_partitions,
-    tree_training_set,
-)
+from loadcast.models.trees import TreeEnsembles, load_ensembles
 from loadcast.runtime import run_concurrently
 
 # Each family, in order of simplicity, with the column that holds its forecasts.
 FORECAST_CURVES = {"lr": curve("lr_tload"), "rf": curve("rf_p_tload"), "gbt": curve("gbt_p_tload")}
 FAMILIES = tuple(FORECAST_CURVES)
 
-_MAX_CONCURRENT_FITS = 12
-_TASKS_PER_CORE = 3
+_TASKS_PER_CORE = 2
 
 OnSaved = Callable[[int, dict], None]
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Everything besides the input that determines the models."""
+    """Everything besides the input that determines the models.
+
+    Trees are trained on ``tree_partitions`` partitions, which MLlib's sampling follows. Each sends
+    up to 100 MB of statistics per forest, so aim for a few hundred thousand rows in each. With 0, a
+    new run takes one per four cores, at least two, and saves that number with its other settings.
+    """
 
     fence_mode: str = "sequential"
     forest_trees: int = 20
@@ -44,6 +43,11 @@ class TrainingSettings:
     boosted_depth: int = 5
     boosting_step: float = 0.1
     seed: int = 66
+    tree_partitions: int = 0
+
+    def or_partitions(self, n_partitions: int) -> Self:
+        """These settings with ``tree_partitions`` decided, if it was left open."""
+        return replace(self, tree_partitions=self.tree_partitions or n_partitions)
 
 
 DEFAULT_SETTINGS = TrainingSettings()
@@ -52,9 +56,7 @@ DEFAULT_SETTINGS = TrainingSettings()
 class Family(Protocol):
     """How one kind of model is fitted and loaded."""
 
-    def fit(
-        self, examples: DataFrame, n_rows: int, hours: Sequence[int], folder: str, saved: OnSaved
-    ) -> None:
+    def fit(self, examples: DataFrame, hours: Sequence[int], folder: str, saved: OnSaved) -> None:
         """Fit the given hours, calling ``saved(hour, card)`` as each model is safely stored."""
 
     def load(
@@ -66,9 +68,7 @@ class Family(Protocol):
 class LinearFamily:
     """Least squares. A card holds the whole model."""
 
-    def fit(
-        self, examples: DataFrame, n_rows: int, hours: Sequence[int], folder: str, saved: OnSaved
-    ) -> None:
+    def fit(self, examples: DataFrame, hours: Sequence[int], folder: str, saved: OnSaved) -> None:
         models = fit_linear(examples)
         for hour in hours:
             intercept, coefficients = models.intercepts[hour], models.coefficients[hour]
@@ -83,18 +83,17 @@ class LinearFamily:
 
 @dataclass(frozen=True)
 class TreeFamily:
-    """An MLlib tree ensemble, saved in MLlib's own format."""
+    """An MLlib tree ensemble, fitted on a tree training set and saved in MLlib's own format."""
 
     estimator: type[RandomForestRegressor | GBTRegressor]
     params: dict
+    n_partitions: int
 
-    def fit(
-        self, examples: DataFrame, n_rows: int, hours: Sequence[int], folder: str, saved: OnSaved
-    ) -> None:
-        spark, training = examples.sparkSession, tree_training_set(examples, n_rows)
+    def fit(self, examples: DataFrame, hours: Sequence[int], folder: str, saved: OnSaved) -> None:
+        spark = examples.sparkSession
 
         def fit_hour(hour: int) -> None:
-            model = self.estimator(labelCol=hourly("tload")[hour], **self.params).fit(training)
+            model = self.estimator(labelCol=hourly("tload")[hour], **self.params).fit(examples)
             model.write().overwrite().save(model_path(folder, hour))
             importances = model.featureImportances.toArray().tolist()
             saved(hour, {"weights": list(model.treeWeights), "importances": importances})
@@ -102,8 +101,7 @@ class TreeFamily:
         # Each running fit caches its own binned copy of the rows, so run only as many as it takes
         # to keep the cores busy while some of them wait for their next level to be planned.
         wanted_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        at_once = min(_MAX_CONCURRENT_FITS, math.ceil(wanted_tasks / training_partitions(n_rows)))
-        run_concurrently(spark, fit_hour, hours, at_once)
+        run_concurrently(spark, fit_hour, hours, math.ceil(wanted_tasks / self.n_partitions))
 
     def load(self, spark: SparkSession, folder: str, cards: Sequence[dict]) -> TreeEnsembles:
         return load_ensembles(
@@ -128,9 +126,10 @@ def make_family(name: str, settings: TrainingSettings) -> Family:
         "maxDepth": settings.boosted_depth,
         "stepSize": settings.boosting_step,
     }
+    seed = {"seed": settings.seed}
     families = {
         "lr": LinearFamily(),
-        "rf": TreeFamily(RandomForestRegressor, forest | {"seed": settings.seed}),
-        "gbt": TreeFamily(GBTRegressor, boosting | {"seed": settings.seed}),
+        "rf": TreeFamily(RandomForestRegressor, forest | seed, settings.tree_partitions),
+        "gbt": TreeFamily(GBTRegressor, boosting | seed, settings.tree_partitions),
     }
     return families[name]

@@ -17,11 +17,8 @@ from loadcast.functions.curves import flatten_curves
 from loadcast.layout import METER_DAY
 from loadcast.runtime import checkpoint
 
-# Each partition sends split statistics for every node being grown, up to about 100 MB for a level
-# of a forest, so partitions must be large to be worth having.
-_ROWS_PER_PARTITION = 250_000
-_ROWS_PER_SMALL_PARTITION = 50_000
-_SMALL_PARTITIONS = 8
+# The releases whose saved node tables :func:`load_ensembles` is known to read rightly.
+_READABLE_VERSIONS = ("4.1.",)
 
 _SCORING_BLOCK_ROWS = 1024
 
@@ -69,20 +66,14 @@ class TreeEnsembles:
         return nodes
 
 
-def training_partitions(n_rows: int) -> int:
-    """How many partitions trees are trained on. It depends on the data alone, not the cluster."""
-    small = min(_SMALL_PARTITIONS, math.ceil(n_rows / _ROWS_PER_SMALL_PARTITION))
-    return max(1, small, math.ceil(n_rows / _ROWS_PER_PARTITION))
-
-
-def tree_training_set(examples: DataFrame, n_rows: int) -> DataFrame:
+def tree_training_set(examples: DataFrame, n_partitions: int) -> DataFrame:
     """A ``features`` vector and ``tload0..23`` per example, as MLlib wants them.
 
     Bagging draws by partition and position, so rows get a fixed place, and a rerun grows the same
     trees. The checkpoint survives lost executors, and spares each of the many small jobs of a fit
     from carrying the plan that made the rows.
     """
-    placed = examples.repartition(training_partitions(n_rows), *METER_DAY)
+    placed = examples.repartition(n_partitions, *METER_DAY)
     vector = array_to_vector("features").alias("features")
     ordered = placed.sortWithinPartitions(METER_DAY)
     return checkpoint(flatten_curves(ordered.select(vector, "tload_curve")))
@@ -99,6 +90,7 @@ def load_ensembles(
 
     The size is bounded by the settings: a tree has fewer than ``2 ** (depth + 1)`` nodes.
     """
+    _check_versions(spark, paths)
     nodes = (
         spark.read.parquet(*(f"{path}/data" for path in paths))
         .selectExpr(
@@ -131,3 +123,10 @@ def load_ensembles(
         divisor=len(weights[0]) if averaged else 1,
         depth=depth,
     )
+
+
+def _check_versions(spark: SparkSession, paths: Sequence[str]) -> None:
+    metadata = spark.read.json([f"{path}/metadata" for path in paths], "sparkVersion string")
+    for (version,) in metadata.collect():
+        if not str(version).startswith(_READABLE_VERSIONS):
+            raise ValueError(f"trees saved by Spark {version} can't be read; train them again")

@@ -1,6 +1,6 @@
 """The scoring jobs. Each reads a CSV or Parquet file and a model bank, which it never changes."""
 
-import time
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from loadcast.models.evaluation import family_errors
 from loadcast.models.families import FAMILIES, FORECAST_CURVES
 from loadcast.operators.latest import latest_rows
 from loadcast.plans.preparation import prepare_scoring, prepare_training
-from loadcast.runtime import materialise, small_table
+from loadcast.runtime import Stopwatch, materialise, small_table
 from loadcast.sources.day_table import DayTable
 from loadcast.sources.exports import export_csv, export_json
 from loadcast.sources.tables import read_meter_days
@@ -33,7 +33,7 @@ def forecast(spark: SparkSession, input_path: str, model_folder: str, output: st
     """
     bank = _open_complete(spark, model_folder)
     prepared = prepare_scoring(read_meter_days(spark, input_path), bank.preparation(), output)
-    scored, _ = _score_and_report(bank, prepared, f"{output}/report")
+    scored = _score_and_report(bank, prepared, f"{output}/report")
     exported = flatten_curves(scored.select(*METER_DAY, *EXPORTED_CURVES))
     return export_csv(exported, f"{output}/forecasts")
 
@@ -47,7 +47,7 @@ def backtest(spark: SparkSession, input_path: str, model_folder: str, output: st
     bank = _open_complete(spark, model_folder)
     rows = read_meter_days(spark, input_path)
     prepared = prepare_training(rows, output, bank.settings.fence_mode)
-    scored, _ = _score_and_report(bank, prepared, f"{output}/report")
+    scored = _score_and_report(bank, prepared, f"{output}/report")
     exported = flatten_curves(scored.select("mp_id", *EXPORTED_CURVES))
     return export_csv(exported, f"{output}/forecasts")
 
@@ -56,8 +56,9 @@ def evaluate(spark: SparkSession, input_path: str, model_folder: str, output: st
     """Return each family's errors by hour, and write them to ``report`` in the output folder."""
     bank = _open_complete(spark, model_folder)
     prepared = bank.preparation().transform(read_meter_days(spark, input_path))
-    _, errors = _score_and_report(bank, materialise(prepared, "prepared"), f"{output}/report")
-    return errors
+    watches = {family: Stopwatch(spark) for family in FAMILIES}
+    errors = family_errors(bank.scorer(FAMILIES, watches)(prepared), bank.labels())
+    return write_report(errors, watches, f"{output}/report")
 
 
 def forecast_latest(
@@ -101,9 +102,24 @@ def forecast_days_ahead(bank: ModelBank, rows: DataFrame, n_days: int) -> DataFr
     )
 
 
+def write_report(errors: DataFrame, watches: Mapping[str, Stopwatch], path: str) -> DataFrame:
+    """Compute hourly errors, report them as JSON with each family's task seconds, and return them."""
+    errors = materialise(errors, "errors")
+    timings = [(family, watch.seconds) for family, watch in watches.items()]
+    timings = small_table(errors.sparkSession, timings, "family string, seconds double")
+    hours = F.sort_array(F.collect_list(F.struct("hour_no", "rmse", "mae")))
+    report = (
+        errors.groupBy("family", "n_rows", "avg_rmse", "avg_mae")
+        .agg(hours["rmse"].alias("rmse"), hours["mae"].alias("mae"))
+        .join(timings, "family", "right")
+    )
+    export_json(report.coalesce(1), path)
+    return errors
+
+
 def _open_complete(spark: SparkSession, model_folder: str) -> ModelBank:
-    """Open a bank, failing before any data is read if a model is missing."""
-    bank = ModelBank.open(spark, model_folder)
+    """Open the bank in service, failing before any data is read if a model is missing."""
+    bank = ModelBank.serving(spark, model_folder)
     for family in FAMILIES:
         bank.cards(family)
     return bank
@@ -114,24 +130,10 @@ def _newest_days(bank: ModelBank, rows: DataFrame) -> DataFrame:
     return latest_rows(prepared, ["mp_id"], ["stat_date"])
 
 
-def _score_and_report(
-    bank: ModelBank, prepared: DataFrame, report_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write the JSON report, and return the scored rows and their errors by family and hour.
-
-    Each family adds its curve in a timed pass of its own, so no join is needed to line them up.
-    """
-    scored, timings = prepared, []
-    for family in FAMILIES:
-        started = time.perf_counter()
-        scored = materialise(bank.score(scored, [family]), f"scored-{family}")
-        timings.append((family, time.perf_counter() - started))
-    errors = materialise(family_errors(scored, bank.labels()), "errors")
-    hours = F.sort_array(F.collect_list(F.struct("hour_no", "rmse", "mae")))
-    report = (
-        errors.groupBy("family", "n_rows", "avg_rmse", "avg_mae")
-        .agg(hours["rmse"].alias("rmse"), hours["mae"].alias("mae"))
-        .join(small_table(bank.spark, timings, "family string, seconds double"), "family", "right")
-    )
-    export_json(report.coalesce(1), report_path)
-    return scored, errors
+def _score_and_report(bank: ModelBank, prepared: DataFrame, report_path: str) -> DataFrame:
+    """Score prepared rows with all families, write the JSON report, and return the scored rows."""
+    watches = {family: Stopwatch(bank.spark) for family in FAMILIES}
+    scored = bank.scorer(FAMILIES, watches)(prepared)
+    scored = materialise(scored.select(*METER_DAY, "load_curve", *EXPORTED_CURVES), "scored")
+    write_report(family_errors(scored, bank.labels()), watches, report_path)
+    return scored

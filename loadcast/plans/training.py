@@ -57,8 +57,7 @@ def train(
 
     missing = [(family, hour) for family in families for hour in bank.missing_hours(family)]
     fitted = {f: [hour for family, hour in missing[:max_models] if family == f] for f in families}
-    for family, hours in fitted.items():
-        bank.fit(family, prepared, hours)
+    bank.fit(prepared, fitted)
 
     timings = [(family, bank.seconds(family)) for family in families]
     report = small_table(spark, timings, "family string, seconds double")
@@ -72,6 +71,6 @@ def _resumable_bank(
     bank = ModelBank.find(spark, folder)
     if bank and bank.input_fingerprint != checksum:
         raise ResumeError(f"the run in {folder} was started on another input")
-    if bank and bank.settings != settings:
+    if bank and bank.settings != settings.or_partitions(bank.settings.tree_partitions):
         raise ResumeError(f"the run in {folder} was started with other settings: {bank.settings}")
     return bank

@@ -15,8 +15,8 @@ from loadcast.queries.shared_sql import FEED, PACKED_VALUES, day_of
 from loadcast.queries.streams import stream_linear_forecast
 from loadcast.queries.streams_sql import STREAM_OUTLIER_SCREEN
 from loadcast.runtime import small_table
-from loadcast.sources.tables import TABLE_COLUMNS, table_path
-from tests.comparison import matrix, run_sql
+from loadcast.sources.tables import TABLE_COLUMNS, read_table, table_path
+from tests.comparison import by_meter_day, matrix, run_sql
 from tests.expected import expected_for, hourly_rmse
 from tests.made_up import write_tables
 
@@ -209,6 +209,26 @@ def test_evaluation_report_and_its_baselines(spark, trained_dir):
     np.testing.assert_allclose(report["persistence_rmse"], [hourly_rmse(today, actuals)] * 3)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    "family, query",
+    [("rf", forecasting.random_forest_forecast), ("gbt", forecasting.boosted_trees_forecast)],
+)
+def test_a_family_trained_alone_forecasts_as_it_does_in_a_full_run(
+    spark, sample_dir, sample_run, family, query
+):
+    bank, rows = sample_run.bank, read_table(spark, sample_dir, "meter_day_test")
+    together = by_meter_day(bank.score(bank.preparation().transform(rows, False), [family]))
+    alone = as_matrix(query(spark, sample_dir).toArrow(), "forecast", *METER_DAY)
+    np.testing.assert_allclose(alone, matrix(together[FORECAST_CURVES[family]]))
+
+
+@pytest.mark.slow
+def test_with_many_training_rows_every_family_beats_repeating_today(spark, large_dir):
+    report = forecasting.evaluation_report_job(spark, large_dir).toPandas().groupby("family").mean()
+    assert len(report) == 3 and (report.rmse < report.persistence_rmse).all()
+
+
 @pytest.mark.slow
 def test_importances_are_shares_and_constant_features_have_none(spark, trained_dir):
     expected = expected_for(trained_dir)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators.meter_days import group_meter_days
+from loadcast.plans import validation
 from loadcast.queries import accuracy, cleaning, days, history, quality
+from loadcast.runtime import small_table
 from loadcast.sources.tables import read_table, table_path
 from tests.made_up import frame, reading
 from tests.sessions import configured
@@ -55,6 +57,19 @@ def test_copies_of_a_row_are_collapsed_before_the_shuffle(spark, tiny_dir):
     assert "partial_min" in plan.split("Exchange ")[1]
 
 
+def test_each_back_test_month_reads_only_its_own_partitions(spark, tiny_dir, monkeypatch):
+    seen = set()
+
+    def note_months(training, test, *_):
+        files = (" ".join(rows.inputFiles()) for rows in (training, test))
+        seen.add(tuple(" ".join(sorted(set(re.findall("month=(.{7})", f)))) for f in files))
+        return small_table(spark, [], validation._MONTHLY_SCHEMA)
+
+    monkeypatch.setattr(validation, "holdout_errors", note_months)
+    validation.backtest_by_month(read_table(spark, tiny_dir, "meter_day_train"))
+    assert seen == {("2023-12", "2024-01"), ("2023-12 2024-01", "2024-02")}
+
+
 def test_a_hot_meter_day_is_split_when_forecasts_are_attached(spark, tiny_dir, tmp_path):
     hot = frame(spark, [reading()]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4000))))
     rows = read_table(spark, tiny_dir, "meter_day_test").unionByName(hot.drop("copy"))

@@ -18,6 +18,8 @@ from loadcast.models.evaluation import boosting_errors, training_errors
 from loadcast.models.families import FAMILIES, FORECAST_CURVES, TrainingSettings
 from loadcast.operators.features import with_features
 from loadcast.plans import scoring
+from loadcast.plans.comparison import compare_with_arima
+from loadcast.plans.promotion import retrain_and_promote
 from loadcast.plans.training import ResumeError, train
 from loadcast.sources.tables import MissingColumnsError, fingerprint, read_table, table_path
 from tests.comparison import by_meter_day, matrix, run_sql
@@ -61,6 +63,7 @@ def modification_times(folder):
 
 def test_training_saves_every_model_and_reports_seconds(run):
     assert run.fitted == {family: list(HOURS) for family in FAMILIES}
+    assert run.bank.settings.tree_partitions == 2
     report = read_report(f"{run.bank.folder}/training_report")
     assert all(report[family]["seconds"] > 0 for family in FAMILIES)
 
@@ -109,6 +112,54 @@ def test_resuming_refits_only_unfinished_models_and_gets_the_same_ones(
     assert not any(again.fitted.values())
 
 
+def test_a_rerun_on_another_layout_of_the_input_grows_the_same_trees(run, tmp_path):
+    again = ModelBank.start(run.bank.spark, str(tmp_path), "another layout", run.bank.settings)
+    again.save_preparation(run.bank.preparation(), run.bank.labels())
+    again.fit(run.prepared.repartition(7), {"rf": HOURS})
+    forecasts = [by_meter_day(bank.score(run.prepared, ["rf"])) for bank in (run.bank, again)]
+    assert forecasts[0].equals(forecasts[1])
+
+
+def test_trees_saved_by_another_release_are_refused(bank_copy):
+    [metadata] = Path(bank_copy.model_path("rf", 2), "metadata").glob("part-*")
+    metadata.write_text('{"sparkVersion": "9.0.0"}')
+    with pytest.raises(ValueError, match="Spark 9.0.0"):
+        bank_copy.load("rf")
+
+
+def test_arima_is_reported_beside_the_families(spark, run, training_file, scoring_file, tmp_path):
+    compare_with_arima(spark, training_file, scoring_file, run.bank.folder, str(tmp_path))
+    report = read_report(f"{tmp_path}/report")
+    assert set(report) == {*FAMILIES, "arima"}
+    assert len({family["n_rows"] for family in report.values()}) == 1
+    assert all(family["seconds"] > 0 and len(family["rmse"]) == 24 for family in report.values())
+    parameters = spark.read.parquet(f"{tmp_path}/arima_parameters").toPandas()
+    assert parameters.mp_id.is_unique and parameters.fitted.any()
+
+
+def test_the_better_bank_serves_once_its_promotion_is_recorded(
+    spark, bank_copy, training_file, scoring_file, tmp_path
+):
+    newer = f"{tmp_path}/newer"
+    spark.read.parquet(scoring_file).where("stat_cycle NOT LIKE '%2099%'").write.parquet(newer)
+    # A made-up fault that leaves the current bank far off in one hour.
+    card = Path(f"{bank_copy.model_path('lr', 0)}.json")
+    card.write_text(json.dumps(json.loads(card.read_text()) | {"intercept": 50.0}))
+    before = modification_times(f"{bank_copy.folder}/models")
+
+    found = retrain_and_promote(spark, training_file, newer, bank_copy.folder).toPandas()
+    totals = found.groupby("bank").sum(numeric_only=True)
+    assert totals.avg_rmse.idxmin() == totals.n_train.idxmax() == "candidate"
+    assert totals.serving.to_dict() == {"candidate": 3, "current": 0}
+    assert found.n_validation.nunique() == 1
+    assert modification_times(f"{bank_copy.folder}/models") == before
+    assert ModelBank.serving(spark, bank_copy.folder).labels().n_rows == found.n_train.max()
+
+    # A made-up stop in the middle of recording a further decision.
+    Path(bank_copy.folder, "promotions/000001.json").write_text('{"run_id": "')
+    assert ModelBank.serving(spark, bank_copy.folder).labels().n_rows == found.n_train.max()
+
+
 def test_resuming_refuses_another_input_or_other_settings(
     spark, bank_copy, training_file, scoring_file
 ):
