@@ -10,11 +10,18 @@ from pyspark.sql import SparkSession
 
 from loadcast.models.families import DEFAULT_SETTINGS, FAMILIES, TrainingSettings
 from loadcast.operators.fences import FENCE_MODES
+from loadcast.operators.scaling import SCALING_MODES
 from loadcast.plans import scoring
+from loadcast.plans.area_forecasts import forecast_areas
 from loadcast.plans.cleaning import clean
+from loadcast.plans.comparison import compare_with_arima
+from loadcast.plans.file_labels import label_files
 from loadcast.plans.ingestion import ingest
 from loadcast.plans.labels import backfill, labelled_table, refresh_labels
 from loadcast.plans.preparation import load_preparation, prepare_scoring, prepare_training
+from loadcast.plans.promotion import retrain_and_promote
+from loadcast.plans.replay import replay_forecasts
+from loadcast.plans.scaling import scale_file
 from loadcast.plans.store import MeterDayStore
 from loadcast.plans.training import train
 from loadcast.queries.catalog import all_queries
@@ -29,7 +36,9 @@ _PATHS = {
     "input": "meter-day rows: headed CSV or Parquet, a file or a folder",
     "models": "the model folder",
     "output": "the output folder",
-    "landing": "the landing folder, with one subfolder upload_id=<id> per file",
+    "earlier": "the meter-day rows that precede the input, usually the training file",
+    "landing": "the landing folder, with a file or subfolder named upload_id=<id> per upload",
+    "files": "a folder of headed CSV files",
     "register": "a Parquet table with each upload's upload_id and file_name",
     "store": "the meter-day store's folder",
     "feed": "deliveries: a Parquet file or folder",
@@ -96,6 +105,15 @@ def _add_model_commands(add: Callable) -> None:
     add_scoring("next-day", "forecast after each meter's newest day", scoring.forecast_latest)
     add_scoring("evaluate", "report each family's hourly errors", scoring.evaluate)
     add_scoring("backtest", "score a file prepared by its own statistics", scoring.backtest)
+    add_scoring("areas", "forecast each area's total load", forecast_areas)
+
+    def add_job(name: str, purpose: str, job: Callable, paths: list[str]) -> None:
+        add(name, purpose, lambda spark, args: job(spark, *map(vars(args).get, paths)), *paths)
+
+    both_files = ["earlier", "input", "models"]
+    add_job("retrain", "retrain, and serve the better bank", retrain_and_promote, both_files)
+    add_job("arima", "compare ARIMA with the bank", compare_with_arima, [*both_files, "output"])
+    add_job("replay", "redo past runs as of their day", replay_forecasts, ["feed", "models", "output"])
 
 
 def _add_data_commands(add: Callable) -> None:
@@ -104,6 +122,13 @@ def _add_data_commands(add: Callable) -> None:
     command = add("clean", "remove outliers and save the fences", _clean, "input", "output")
     command.add_argument("--fence-mode", choices=FENCE_MODES, default="sequential")
 
+    command = add("scale", "scale chosen columns of a file", _scale, "input", "output")
+    command.add_argument("--columns", nargs="+", required=True)
+    command.add_argument("--mode", choices=SCALING_MODES, required=True)
+
+    command = add("label", "label CSV files with their extra columns", _label, "files", "output")
+    command.add_argument("--extra-columns", nargs="*", help="those to keep; default: all")
+
     command = add("prepare", "write a file's prepared table", _prepare, "input", "output")
     command.add_argument("--like", help="reuse the preparation saved in this folder")
 
@@ -119,6 +144,9 @@ def _add_data_commands(add: Callable) -> None:
     command.add_argument("--labelled", help="a labelled table to bring up to date as well")
     command.add_argument("--changes", help="where to list the labelled rows that changed")
 
+    command = add("compact", "fold a store's corrections into its days", _compact, "store")
+    command.add_argument("--labelled", help="a labelled table to compact as well")
+
 
 def _add_stream_commands(add: Callable) -> None:
     def add_stream(name: str, purpose: str, start: Callable, *sources: str) -> None:
@@ -158,6 +186,14 @@ def _clean(spark: SparkSession, args: Arguments) -> None:
     clean(read_meter_days(spark, args.input), args.output, args.fence_mode)
 
 
+def _scale(spark: SparkSession, args: Arguments) -> None:
+    scale_file(spark, args.input, args.columns, args.mode, args.output)
+
+
+def _label(spark: SparkSession, args: Arguments) -> None:
+    label_files(spark, args.files, args.output, args.extra_columns)
+
+
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     rows = read_meter_days(spark, args.input)
     if args.like:
@@ -185,6 +221,12 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
         store.merge(deliveries)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    MeterDayStore(spark, args.store).table.compact()
+    if args.labelled:
+        labelled_table(spark, args.labelled).compact()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     result = all_queries()[args.name](spark, args.data)
     if args.output:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.layout import METER_DAY, WEATHER, hourly
-from loadcast.operators.encoding import fit_vocabulary
+from loadcast.functions.curves import pack_blocks
+from loadcast.layout import BLOCKS, CODES, FLAT_COLUMNS, METER_DAY, WEATHER, hourly
+from loadcast.operators.encoding import encode_codes, fit_vocabulary
 from loadcast.operators.features import fit_preparation, with_features
 from loadcast.operators.scaling import fit_min_max, fit_z_score
 from loadcast.plans.preparation import load_preparation, prepare_scoring, prepare_training
-from loadcast.runtime import scratch_folder
-from loadcast.sources.tables import read_table
+from loadcast.plans.scaling import scale_file
+from loadcast.runtime import scratch_folder, write_table
+from loadcast.sources.tables import conform, read_table, table_path
 
 
 def min_max_scale_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +34,18 @@ def z_score_scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring file encoded with the codes found in the training file. Saves the vocabulary."""
     vocabulary = fit_vocabulary(read_table(spark, data_dir, "meter_day_train"))
-    vocabulary.save(spark, f"{scratch_folder(spark, 'encoding')}/vocabulary.json")
-    return read_table(spark, data_dir, "meter_day_test").select(
-        "mp_id",
-        "stat_cycle",
-        vocabulary.indicator_array().alias("indicators"),
-        vocabulary.active_names().alias("active_names"),
-    )
+    saved = write_table(vocabulary, f"{scratch_folder(spark, 'encoding')}/vocabulary")
+    rows = read_table(spark, data_dir, "meter_day_test").select("mp_id", "stat_cycle", *CODES)
+    return encode_codes(rows, saved).drop(*CODES)
+
+
+def scale_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training file with its weather standardised, then two load blocks scaled to 0..1."""
+    source, folder = table_path(data_dir, "meter_day_train"), scratch_folder(spark, "scaling")
+    scale_file(spark, source, WEATHER, "z-score", f"{folder}/weather")
+    loads = hourly("load") + hourly("dload")
+    scaled = scale_file(spark, f"{folder}/weather", loads, "max-min", f"{folder}/loads")
+    return pack_blocks(conform(scaled, FLAT_COLUMNS), BLOCKS)
 
 
 def weather_pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements for :mod:`loadcast.queries.features`. SQL can't state principal components."""
 
 from loadcast.layout import CODES, WEATHER, hourly
-from loadcast.queries.shared_sql import TRAIN, each
+from loadcast.queries.shared_sql import PACKED_VALUES, TRAIN, each
 
 _MIN_MAX = """if(min({0}) OVER () = max({0}) OVER (), {0} * 0,
     ({0} - min({0}) OVER ()) / (max({0}) OVER () - min({0}) OVER ())) AS {0}"""
@@ -14,6 +14,13 @@ Z_SCORE_SCALE_COLUMNS = f"""
 SELECT mp_id, stat_cycle, {each(_Z_SCORE, WEATHER + hourly("load"))} FROM {TRAIN}
 """
 
+SCALE_COLUMNS_JOB = f"""
+SELECT mp_id, stat_cycle, {PACKED_VALUES}
+FROM (
+    SELECT * REPLACE ({each(_Z_SCORE, WEATHER)}, {each(_MIN_MAX, hourly("load") + hourly("dload"))})
+    FROM {TRAIN})
+"""
+
 ONE_HOT_ENCODE = f"""
 WITH entries AS (
     SELECT DISTINCT unnest([1, 2, 3]) AS place, unnest({CODES}) AS attribute,

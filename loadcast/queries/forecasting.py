@@ -21,6 +21,10 @@ from loadcast.models.families import FAMILIES, FORECAST_CURVES
 from loadcast.models.per_meter import apply_meter_lines, fit_meter_lines
 from loadcast.operators.features import fit_preparation
 from loadcast.plans import scoring
+from loadcast.plans.area_forecasts import forecast_areas
+from loadcast.plans.comparison import compare_with_arima
+from loadcast.plans.promotion import retrain_and_promote
+from loadcast.plans.replay import replay_forecasts
 from loadcast.plans.training import TrainingRun, train
 from loadcast.plans.validation import backtest_by_month, choose_families
 from loadcast.runtime import scratch_folder, write_table
@@ -68,6 +72,22 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(spark, data_dir, scoring.forecast_latest)
 
 
+def area_day_ahead_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's total load for the next day, with a fallback for meters the models can't score."""
+    return _score(spark, data_dir, forecast_areas, ["lr"])
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's forecast from the deliveries received by then, beside the one made in hindsight."""
+    return _score(spark, data_dir, replay_forecasts, ["lr"], "meter_day_feed")
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and a retrained bank on the scoring file's last two weeks; the better serves."""
+    files = [table_path(data_dir, f"meter_day_{name}") for name in ("train", "test")]
+    return retrain_and_promote(spark, *files, _train(spark, data_dir).bank.folder)
+
+
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts and actuals for every scoring day, from the 24 linear models."""
     return _family_forecast(spark, data_dir, "lr")
@@ -138,15 +158,16 @@ def per_meter_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_meter_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts and actuals for every scoring day, from each meter's own ARIMA model."""
-    keys = [*METER_DAY, F.date_add("stat_date", 1).alias("target_date")]
+    keys = [*METER_DAY, F.date_add("stat_date", 1).alias("target_date"), "n_train", "fitted"]
     scored = _arima_curves(spark, data_dir)
     return by_hour(scored, keys, actual="tload_curve", forecast="arima_tload_curve")
 
 
 def arima_errors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly errors of the per-meter ARIMA models on the scoring file, beside repeating today."""
-    forecasts = {"arima": F.col("arima_tload_curve"), "persistence": F.col("load_curve")}
-    return curve_errors(_arima_curves(spark, data_dir).where(is_complete("load_curve")), forecasts)
+    """ARIMA's errors by hour and on average, on the rows that pooled models are judged on."""
+    files = [table_path(data_dir, f"meter_day_{name}") for name in ("train", "test")]
+    models, output = _train(spark, data_dir, []).bank.folder, scratch_folder(spark, "comparison")
+    return compare_with_arima(spark, *files, models, output, families=[])
 
 
 def compare_local_and_pooled_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,10 +190,15 @@ def _train(spark: SparkSession, data_dir: str, families: Sequence[str] = FAMILIE
     return train(spark, source, scratch_folder(spark, "models"), families=families)
 
 
-def _score(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
-    models = _train(spark, data_dir).bank.folder
-    source = table_path(data_dir, "meter_day_test")
-    return job(spark, source, models, scratch_folder(spark, "scoring"))
+def _score(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataFrame],
+    families: Sequence[str] = FAMILIES,
+    table: str = "meter_day_test",
+) -> DataFrame:
+    models = _train(spark, data_dir, families).bank.folder
+    return job(spark, table_path(data_dir, table), models, scratch_folder(spark, "scoring"))
 
 
 def _family_forecast(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

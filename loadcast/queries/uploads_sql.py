@@ -1,7 +1,7 @@
 """DuckDB statements for :mod:`loadcast.queries.uploads`."""
 
-from loadcast.layout import CODES, FLAT_COLUMNS, MEASURES
-from loadcast.queries.shared_sql import PACKED_VALUES, day_of, each
+from loadcast.layout import CODES, FLAT_COLUMNS, MEASURES, hourly
+from loadcast.queries.shared_sql import FLAT_VALUES, PACKED_VALUES, day_of, each, labelled
 
 _MEASURE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]"
 
@@ -58,15 +58,35 @@ accepted AS (
     GROUP BY upload_id, line_no)
 """
 
-INGEST_CSV_UPLOADS = f"""
-{_WITH_VERDICTS}
-SELECT upload_id, line_no, mp_id, stat_date, {PACKED_VALUES}
-FROM (
+_TYPED = f"""(
     SELECT upload_id, line_no, split_part(mp_id, '.', 1)::BIGINT AS mp_id,
         {day_of("stat_cycle")} AS stat_date,
         {each("string_split({0}, '.')[1]::INT AS {0}", CODES)},
         {each("if(isfinite(try({0}::DOUBLE)), try({0}::DOUBLE), NULL) AS {0}", MEASURES)}
-    FROM accepted)
+    FROM accepted)"""
+
+INGEST_CSV_UPLOADS = f"""
+{_WITH_VERDICTS}
+SELECT upload_id, line_no, mp_id, stat_date, {PACKED_VALUES} FROM {_TYPED}
+"""
+
+LABEL_UPLOADS_WITH_EXTRA_COLUMNS = f"""
+{_WITH_VERDICTS},
+extra_headers AS (
+    SELECT upload_id, lower(column_name) AS name, min(position) AS position FROM headers
+    WHERE lower(column_name) NOT IN {["", *FLAT_COLUMNS, *hourly("tload")]} GROUP BY ALL),
+extras AS (
+    SELECT upload_id, line_no, list(name ORDER BY name) AS names, list(cell ORDER BY name) AS texts
+    FROM values_given JOIN extra_headers USING (upload_id, position) GROUP BY ALL),
+agreed AS MATERIALIZED (
+    FROM (
+        SELECT DISTINCT mp_id, stat_date, {FLAT_VALUES}, coalesce(names, []) AS extra_names,
+            coalesce(texts, []) AS extra_values
+        FROM {_TYPED} LEFT JOIN extras USING (upload_id, line_no))
+    QUALIFY count(*) OVER (PARTITION BY mp_id, stat_date) = 1)
+SELECT usable.*, extra_names, extra_values
+FROM {labelled("agreed")} usable JOIN agreed USING (mp_id, stat_date)
+WHERE NOT list_contains(extra_values, '')
 """
 
 QUARANTINE_CSV_LINES = f"{_WITH_VERDICTS} SELECT * FROM verdicts WHERE reason IS NOT NULL"
