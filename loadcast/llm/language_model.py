@@ -66,7 +66,9 @@ class Training:
     seed: int = 0
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Train on the rows for which ``held_out`` isn't true, and score every row.
 
     Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -81,8 +83,8 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     learned_from = texts.where("NOT held_out").select("text")
     n_ends = learned_from.count()
     counts = learned_from.mapInArrow(_count_words, "word binary, class int, count long")
-    counts = counts.groupBy("word").agg(F.max("class").alias("class"), F.sum("count").alias("count"))
-    counts = staged(counts, "word-counts")
+    totals = [F.max("class").alias("class"), F.sum("count").alias("count")]
+    counts = staged(counts.groupBy("word").agg(*totals), "word-counts")
 
     frequent = _frequent_words(counts, training.broadcast_words)
     tokens, outcomes = _symbol_totals(counts, frequent, n_ends)

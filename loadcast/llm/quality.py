@@ -3,7 +3,8 @@
 Every word adds three terms to its text: the word itself (hashed), its form (length and the kinds
 of its outer characters), and how far back the same two words last stood together. Weighted term
 frequencies are reduced to latent semantic vectors by a truncated singular value decomposition of
-the labelled examples. Those examples are broadcast, and every document is compared with all of them.
+the labelled examples. Those examples are broadcast, and every document is compared with all of
+them.
 """
 
 from dataclasses import dataclass
@@ -115,7 +116,7 @@ class NeighbourClassifier:
 def score_quality(
     docs: DataFrame, classifier: NeighbourClassifier, threshold: float = 0.7
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold``.
+    """For every row: ``doc_id``, a ``score`` in 0..1, and ``predicted``, 1 from ``threshold`` up.
 
     A score depends on the text alone, so ids may be null or repeat. A null text counts as empty.
     """

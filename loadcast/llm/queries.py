@@ -1,8 +1,8 @@
 """Ready-made corpus jobs, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` holds Parquet tables named ``<table>.parquet``: ``documents`` (``doc_id``, ``text``),
-``labels`` (``doc_id``, ``quality``) and ``pages`` (``page_id``, ``url``, ``html``). Vocabularies are
-read from the folder ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR`` names.
+``labels`` (``doc_id``, ``quality``) and ``pages`` (``page_id``, ``url``, ``html``). Vocabularies
+are read from the folder ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR`` names.
 """
 
 import os

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.anchors import find_stretches
-from loadcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, rebatched, whole_groups
+from loadcast.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    rebatched,
+    whole_groups,
+)
 from loadcast.llm.frames import digest, staged, text_of
 from loadcast.llm.prefix_free import corpus_order, prefix_classes
 
@@ -52,7 +59,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, shard_stretches: int = 1024)
 
 
 def _with_spans(docs: DataFrame, length: int, shard_stretches: int) -> DataFrame:
-    """Each input ``row`` as a struct, its text as binary ``content``, and the repeated ``spans``."""
+    """Each input ``row`` as a struct, its text as binary ``content``, and its ``spans``."""
     if length < 1 or shard_stretches < 2:
         raise ValueError("length must be positive, and a shard must hold two stretches at least")
     content = text_of("row.text").cast("binary").alias("content")
@@ -74,7 +81,7 @@ def _with_spans(docs: DataFrame, length: int, shard_stretches: int) -> DataFrame
 
 
 def _search(pieces: DataFrame, length: int, gram: int, shard_stretches: int) -> DataFrame:
-    """One round over ``pieces``: the ``content`` found at byte ``base`` of the text with ``key``."""
+    """One round over ``pieces``: the ``content`` at byte ``base`` of the text with ``key``."""
     stretches = pieces.mapInArrow(partial(_stretches, length=length, gram=gram), _STRETCH)
     stretches = staged(stretches, "stretches")
     shared = (

@@ -33,8 +33,8 @@ def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[i
 def deal_steps(windows: list, n_ranks: int, per_rank: int) -> Iterator[list[tuple[int, list]]]:
     """Group one tier's windows into training steps of ``(rank, window)``; the last may be short.
 
-    Attention costs the square of each piece's length, and a step waits for its slowest rank. Windows
-    of similar cost therefore share a step, and are dealt to the ranks back and forth.
+    Attention costs the square of each piece's length, and a step waits for its slowest rank.
+    Windows of similar cost therefore share a step, and are dealt to the ranks back and forth.
     """
     by_cost = sorted(windows, key=lambda window: -sum(piece.length**2 for piece in window))
     turns = [*range(n_ranks), *reversed(range(n_ranks))] * per_rank

@@ -6,8 +6,8 @@ neighbourhood of the least leader they share. A large neighbourhood is cut into
 pair of blocks is a tile that any task can take. A tile returns one row per linked text.
 
 Two kinds of large group cost only linear work. Exact copies are collapsed first. And the texts of a
-crowded neighbourhood are first compared with its leader alone: those close enough form a core, whose
-links among each other are certain without comparing. Only the rest meets everything else.
+crowded neighbourhood are first compared with its leader alone: those close enough form a core,
+whose links among each other are certain without comparing. Only the rest meets everything else.
 """
 
 from collections.abc import Iterator
@@ -72,7 +72,7 @@ class Verifier:
         members = distinct.join(_leaders(entries, n_bands), "member")
         members = staged(members.withColumns({"node": digest("text"), "weight": weight}), "members")
 
-        # Jaccard distance is a metric: texts within half of it of a third are similar to each other.
+        # Jaccard distance is a metric, so texts within half the limit of a leader are all linked.
         closeness = min((1 + self.threshold) / 2 + 1e-9, 1) if counted else self.threshold
         cores = replace(self, threshold=closeness)._cores(members)
         totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
@@ -82,7 +82,7 @@ class Verifier:
         return staged(outside.select(_LINK).union(inside.select(_LINK)), "verified")
 
     def _cores(self, members: DataFrame) -> DataFrame:
-        """Texts similar to the leader of a crowded neighbourhood; the least such is their ``core``."""
+        """Texts similar to the leader of a crowd. The least such leader names their ``core``."""
         visits = _visits(members.withColumn("core", F.lit(None)))
         crowded = visits.groupBy("leader").agg(self._blocks(F.sum("weight")).alias("blocks"))
         crowded = staged(crowded.where("blocks > 1"), "crowded")
@@ -99,7 +99,7 @@ class Verifier:
         return cores.limit(0) if crowded.isEmpty() else staged(cores, "cores")
 
     def _tiles(self, visits: DataFrame) -> DataFrame:
-        """Each visit's ``block`` and the ``others`` to meet. A neighbourhood's main core stays apart."""
+        """Each visit's ``block`` and the ``others`` to meet. Main-core blocks skip each other."""
         main = F.max(F.when(F.col("core").isNotNull(), F.struct("weight", "core")))
         main_weight = F.coalesce(main["weight"], F.lit(0))
         layouts = (

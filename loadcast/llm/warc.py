@@ -68,7 +68,7 @@ def write_archive(heads: DataFrame, payloads: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Each whole ``record``, its ``head``, and its ``payload``, which for a revisit is the original.
+    """Each whole ``record``, its ``head``, and its ``payload``, for a revisit the original.
 
     Every payload is checked against its address, and a missing or damaged one fails the job. Only a
     revisit of something outside the archive has a null payload.
@@ -122,4 +122,5 @@ def _head(captured: str) -> Column:
 def _record_id(page_id: str, url: str, captured: str) -> Column:
     """A version 8 UUID derived from the capture, so that a repeated task writes the same one."""
     identity = F.sha2(F.concat_ws(" ", page_id, url, "sha1", F.lit(captured)), 256)
-    return F.regexp_replace(identity, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(identity, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")

@@ -26,8 +26,8 @@ def export_files(spark: SparkSession, archive: str, folder: str, compression: st
 def import_files(spark: SparkSession, folder: str, archive: str) -> None:
     """Store the records of a folder of WARC files, plain or gzipped, in a new archive.
 
-    A task holds one file at a time. A malformed or truncated record fails the job. A revisit is tied
-    to the payload of a record that declares the same payload digest.
+    A task holds one file at a time. A malformed or truncated record fails the job. A revisit is
+    tied to the payload of a record that declares the same payload digest.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     records = files.mapInArrow(_parse, "head binary, payload binary, revisit boolean")

@@ -50,7 +50,8 @@ def test_odd_rows_make_the_round_trip(spark, pair, rows):
     wanted = [(doc_id, *expected(library, text)) for doc_id, text in rows]
     docs = documents(spark, rows)
     assert bag(round_trip(docs, codec)) == bag(wanted)
-    assert bag(decode_documents(encode_documents(docs, codec), codec)) == bag(r[::2] for r in wanted)
+    decoded = decode_documents(encode_documents(docs, codec), codec)
+    assert bag(decoded) == bag((doc_id, text) for doc_id, _, text in wanted)
 
 
 def test_the_sample_documents_get_the_checksums_of_the_library(spark, tiny_dir):

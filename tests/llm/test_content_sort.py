@@ -25,7 +25,9 @@ def brute_force(rows, best, normalise):
             yield doc_id, keep_id, len(ids), kept, sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize("keep, best, fold_case", [("largest", max, True), ("smallest", min, False)])
+@pytest.mark.parametrize(
+    "keep, best, fold_case", [("largest", max, True), ("smallest", min, False)]
+)
 def test_groups_match_brute_force(spark, keep, best, fold_case):
     normalise = folded if fold_case else lambda text: (text or "").encode()
     found = find_copies(documents(spark, crowded_rows()), keep, fold_case)

@@ -30,7 +30,7 @@ def assert_gapless(pieces):
 def test_every_token_is_placed_once_and_one_window_at_most_is_short(lengths):
     windows = [(size, w) for size, tier in pack_tiers(lengths, (4, 16, 64)) for w in tier]
     tokens = [(p.document, p.start + n) for _, w in windows for p in w for n in range(p.length)]
-    assert sorted(tokens) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
+    assert sorted(tokens) == [(doc, at) for doc, n in enumerate(lengths) for at in range(n)]
     gaps = [size - sum(piece.length for piece in window) for size, window in windows]
     assert min(gaps, default=0) >= 0 and np.count_nonzero(gaps) <= 1
 

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -8,8 +9,9 @@ from hypothesis import strategies as st
 from loadcast.llm.anchors import find_stretches
 from loadcast.llm.arrays import flat_bytes
 from loadcast.llm.prefix_free import corpus_order
+from loadcast.llm.queries import suffix_array_dedup
 from loadcast.llm.repeated_spans import cut_repeats, find_repeats
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.llm.corpora import bag, documents, odd_rows, prose, run_sql
 
 PARTS = [b"\0", b"a", b"ab" * 9, *(prose(seed, 12).encode() for seed in range(4))]
 repetitive = st.lists(st.lists(st.sampled_from(PARTS), min_size=1).map(b"".join), min_size=1)
@@ -65,6 +67,15 @@ def test_odd_rows_and_lengths_at_the_limit_match_brute_force(spark):
     assert_matches_brute_force(spark, odd_rows() + list(enumerate(texts + halves, 100)), 200)
 
 
+def test_the_sample_documents_match_brute_force(spark, sample_dir):
+    rows = run_sql(sample_dir, "SELECT doc_id, text FROM documents").to_pydict().values()
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in brute_force(list(zip(*rows)), 200)
+    ]
+    assert bag(suffix_array_dedup(spark, sample_dir)) == bag(expected)
+
+
 def test_splitting_frequent_anchors_loses_no_repeat(spark):
     common = prose(0, 5)
     rows = [(n, f"{prose(n % 23, 3)} {n % 7}{common}{n % 5} {prose(-n, 6)}") for n in range(60)]

@@ -42,7 +42,7 @@ def brute_force_classes(rows):
     pairs = similar_pairs([shingles(folded(text).split()) for _, text in rows])
     labels, links = components(len(rows), pairs), Counter(node for pair in pairs for node in pair)
     for number, (doc_id, _) in enumerate(rows):
-        ids = [i for (i, _), label in zip(rows, labels) if label == labels[number] and i is not None]
+        ids = {row[0] for row, label in zip(rows, labels) if label == labels[number]} - {None}
         yield doc_id, min(ids, default=None), links[number]
 
 
@@ -87,7 +87,7 @@ def test_the_forest_shortens_prefixes_only_if_links_are_weak(spark):
 def test_similar_lines_match_brute_force(spark):
     notice = prose(30, 25)
     pages = [f"{prose(n, 9)}\n\n{edited(notice, n, n % 2)}\r\n \nHome\n" for n in range(100, 140)]
-    rows = odd_rows() + list(enumerate(pages, 100)) + [(99, f"twice\ntwice\n{edited(notice, 0, 12)}")]
+    rows = odd_rows() + list(enumerate([f"twice\ntwice\n{edited(notice, 0, 12)}", *pages], 99))
     ordered = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     places = [(row, *line) for row in ordered for line in enumerate((row[1] or "").split("\n"))]
     places = [place for place in places if place[2].strip()]

@@ -84,6 +84,7 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
     archive_pages(pages(spark), f"{tmp_path}/good")
     spark.read.parquet(f"{tmp_path}/good/heads").write.parquet(f"{tmp_path}/bad/heads")
     payloads = spark.read.parquet(f"{tmp_path}/good/payloads")
-    payloads.withColumn("payload", F.lit(b"made-up damage")).write.parquet(f"{tmp_path}/bad/payloads")
+    damaged = payloads.withColumn("payload", F.lit(b"made-up damage"))
+    damaged.write.parquet(f"{tmp_path}/bad/payloads")
     with pytest.raises(PySparkException, match="missing or damaged"):
         read_archive(spark, f"{tmp_path}/bad").collect()

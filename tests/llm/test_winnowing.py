@@ -26,7 +26,9 @@ def brute_force(tokens, gram, window):
     return [(position, hashes[position]) for position in rightmost_minima(hashes, window)]
 
 
-@pytest.mark.parametrize("unit, gram, window", [("word", 5, 4), ("character", 7, 9), ("word", 1, 1)])
+@pytest.mark.parametrize(
+    "unit, gram, window", [("word", 5, 4), ("character", 7, 9), ("word", 1, 1)]
+)
 def test_rolled_hashes_and_positions_match_brute_force(spark, unit, gram, window):
     split = str.split if unit == "word" else list
     expected = [
