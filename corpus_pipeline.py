@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the folder with the ``documents`` and ``labels`` tables. All stages but the last return the
-columns they were given, whatever those are. A null text counts as empty, ids may be null or repeat,
-and no documents give no rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the folder with the ``documents`` and ``labels`` tables. All stages but the last
+return the columns they were given, whatever those are. A null text counts as empty, ids may be null
+or repeat, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 200 bytes that occurs twice. Every row stays, with ``n_chars`` updated."""
+    """Cut every string of 200 bytes that occurs twice. Rows stay, with ``n_chars`` updated."""
     cut = cut_repeats(docs, length=200)
     if "n_chars" not in cut.columns:
         return cut
