@@ -113,7 +113,7 @@ def _add_model_commands(add: Callable) -> None:
     both_files = ["earlier", "input", "models"]
     add_job("retrain", "retrain, and serve the better bank", retrain_and_promote, both_files)
     add_job("arima", "compare ARIMA with the bank", compare_with_arima, [*both_files, "output"])
-    add_job("replay", "redo past runs as of their day", replay_forecasts, ["feed", "models", "output"])
+    add_job("replay", "redo each past day's run", replay_forecasts, ["feed", "models", "output"])
 
 
 def _add_data_commands(add: Callable) -> None:

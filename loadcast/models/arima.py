@@ -6,8 +6,8 @@ With ``B`` the one-hour lag, the model is::
 
 The seasonal difference and moving average subtract an exponentially smoothed daily profile.
 What remains may depend on the last two hours, and on the same hour a day and a week ago. The fit is
-by conditional least squares: a regression for the ``a`` at each ``theta`` of a grid. How many of the
-lags a meter uses is decided on its own training days, by the Bayesian information criterion.
+by conditional least squares: a regression for the ``a`` at each ``theta`` of a grid. How many of
+the lags a meter uses is decided on its own training days, by the Bayesian information criterion.
 
 Spark groups the history by meter. A group has one row per day, so the calendar bounds its size.
 """
@@ -57,7 +57,7 @@ def forecast_by_arima(
     groups = group_meter_days(rows, F.bool_or("is_scored").alias("is_scored"))
     settled = undisputed(groups, "is_scored").withColumn("readings", _without_faults("load_curve"))
     history = repair(settled, "is_scored", "readings").select(*_KEPT, "is_scored", "readings")
-    added = [f"{name} {kind}" for name, kind in ({ARIMA_CURVE: "array<double>"} | PARAMETERS).items()]
+    added = [f"{ARIMA_CURVE} array<double>", *map(" ".join, PARAMETERS.items())]
     forecast = watch.timed(_forecast_meter) if watch else _forecast_meter
     return history.groupBy("mp_id").applyInArrow(forecast, ", ".join([schema_of(_KEPT), *added]))
 
@@ -140,6 +140,6 @@ def _fit(deviations: np.ndarray) -> _Fit:
 
 
 def _damped(ar: np.ndarray) -> np.ndarray:
-    """Pull explosive roots of the two hourly lags, which feed on forecasts, onto the unit circle."""
+    """Pull explosive roots of the hourly lags, which feed on forecasts, onto the unit circle."""
     growth = np.abs(np.roots([1, -ar[0], -ar[1]])).max(initial=1)
     return ar / [growth, growth**2, 1, 1]

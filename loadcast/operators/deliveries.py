@@ -51,7 +51,7 @@ def combine_deliveries(
     group_size: int = 1000,
     keys: Sequence[str] = METER_DAY,
 ) -> DataFrame:
-    """One combined row per meter-day, or per finer ``keys``, from flat deliveries with a ``stat_date``.
+    """One combined row per meter-day, or per finer ``keys``, from dated flat deliveries.
 
     No group holds much more than ``group_size`` deliveries. If the busiest meter-day has more,
     deliveries are first combined in salted groups, on as many levels as that takes.

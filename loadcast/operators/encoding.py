@@ -19,8 +19,8 @@ def indicator_columns(codes: Mapping[str, Sequence[int]] = LISTED_CODES) -> list
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str] = CODES) -> DataFrame:
     """Every code that occurs, with its ``attribute``, indicator ``name`` and ``position`` from 0.
 
-    Positions follow the columns, and the codes in ascending order. They are counted within blocks of
-    65,536 possible codes, of which a column has at most as many, so no task ranks all codes.
+    Positions follow the columns, and the codes in ascending order. They are counted within blocks
+    of 65,536 possible codes, of which a column has at most as many, so no task ranks all codes.
     """
     codes = rows.unpivot([], list(columns), "attribute", "code").dropna().distinct()
     codes = codes.withColumn("block", F.shiftright("code", 16))
@@ -36,7 +36,9 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str] = CODES) -> DataFrame
     )
 
 
-def encode_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = CODES) -> DataFrame:
+def encode_codes(
+    rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = CODES
+) -> DataFrame:
     """Add the array of all ``indicators``, and the ``active_names`` joined by commas.
 
     A null or unknown code sets none of its column's indicators.

@@ -56,7 +56,7 @@ def replay_forecasts(
 
 
 def _known_after(deliveries: DataFrame, fences: Fences) -> DataFrame:
-    """Each meter-day, if clean, as it stood after it had ``waited`` 1 or 2 days, or for ever (null)."""
+    """Each meter-day, if clean, as it stood having ``waited`` 1 or 2 days, or for ever (null)."""
     delay = F.datediff(F.col("received_at").cast("date"), "stat_date")
     waits = F.filter(F.lit([1, 2, None]), lambda waited: waited.isNull() | (delay <= waited))
     visible = readable_rows(deliveries).withColumn("waited", F.explode(waits))

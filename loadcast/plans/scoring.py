@@ -103,7 +103,7 @@ def forecast_days_ahead(bank: ModelBank, rows: DataFrame, n_days: int) -> DataFr
 
 
 def write_report(errors: DataFrame, watches: Mapping[str, Stopwatch], path: str) -> DataFrame:
-    """Compute hourly errors, report them as JSON with each family's task seconds, and return them."""
+    """Report hourly errors as JSON, with each family's task seconds, and return them."""
     errors = materialise(errors, "errors")
     timings = [(family, watch.seconds) for family, watch in watches.items()]
     timings = small_table(errors.sparkSession, timings, "family string, seconds double")

@@ -73,12 +73,12 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_day_ahead_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's total load for the next day, with a fallback for meters the models can't score."""
+    """Each area's total load for the next day, with a fallback for meters without a forecast."""
     return _score(spark, data_dir, forecast_areas, ["lr"])
 
 
 def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's forecast from the deliveries received by then, beside the one made in hindsight."""
+    """Each day's forecast from the deliveries received by then, beside that of hindsight."""
     return _score(spark, data_dir, replay_forecasts, ["lr"], "meter_day_feed")
 
 

@@ -20,7 +20,7 @@ CORRECTIONS = "_corrections"
 
 
 class CorrectedTable:
-    """The table at ``path``, with DDL ``schema``, keyed by ``mp_id`` and the date column ``day``."""
+    """The table at ``path``, with DDL ``schema``, keyed by ``mp_id`` and the date ``day``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str = "stat_date"):
         self.spark, self.path, self.key = spark, path, ["mp_id", day]
@@ -75,7 +75,7 @@ class CorrectedTable:
         return set(sizes)
 
     def compact(self) -> None:
-        """Rewrite the corrected days with their current rows. Readers see the same at every step."""
+        """Rewrite the corrected days with their current rows. A stop changes no reader's view."""
         later = self._later.read()
         # With one version per key left, no older one can show while they are being forgotten.
         days = self._later.merge(later.select(self.key), lambda stored, _: self._newest(stored))

@@ -69,9 +69,9 @@ def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_meter_csv(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Flat meter-day rows from headed CSV files, each matched by its own header's names.
 
-    ``extra_columns``, named in lower case, are kept as text and others are ignored. Fractions of ids
-    and codes are cut off. A malformed line fails the job; :mod:`loadcast.plans.ingestion` is the
-    forgiving way in for untrusted files.
+    ``extra_columns``, named in lower case, are kept as text and others are ignored. Fractions of
+    ids and codes are cut off. A malformed line fails the job; :mod:`loadcast.plans.ingestion` is
+    the forgiving way in for untrusted files.
     """
 
     def read_alike(files: list[str]) -> DataFrame:
@@ -127,7 +127,7 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Patterns for the files at ``path``, in groups that have the same first line."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("at"))
+    lines = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS at")
     headers = lines.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "at").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
     if len(groups) < 2:

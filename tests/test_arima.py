@@ -61,7 +61,8 @@ def test_one_scoring_day_with_a_conflict_a_short_history_and_none(spark, loads):
     ]
     scoring = [reading(meter, "2024/1/3", load=n + 1) for n, meter in enumerate([1, 1, 2, 3])]
     found = forecast_by_arima(frame(spark, training), frame(spark, scoring))
-    assert set(found.select("mp_id", "n_train", "fitted").collect()) == {(2, 24, True), (3, 0, False)}
+    fits = found.select("mp_id", "n_train", "fitted").collect()
+    assert set(fits) == {(2, 24, True), (3, 0, False)}
 
 
 def test_a_new_meter_repeats_its_profile_and_ignores_faults(spark):
