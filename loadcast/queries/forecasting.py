@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.curves import by_hour, is_complete, pack_blocks
+from loadcast.functions.curves import by_hour, pack_blocks
 from loadcast.layout import METER_DAY, N_HOURS
 from loadcast.models.arima import forecast_by_arima
 from loadcast.models.evaluation import (

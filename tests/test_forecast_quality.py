@@ -269,6 +269,8 @@ def test_the_family_with_the_lowest_validation_error_is_chosen(spark, sample_dir
         forecasting.boosting_round_errors,
         forecasting.select_family_per_hour,
         forecasting.rolling_origin_backtest,
+        forecasting.point_in_time_backtest,
+        forecasting.retrain_and_promote_job,
         stream_linear_forecast,
     ],
 )
