@@ -43,6 +43,10 @@ def test_merging_keeps_a_backfilled_table_in_line_with_the_store(spark, tiny_dir
     run("merge", feed=feed, store=store, labelled=labelled)
     expected = label(MeterDayStore(spark, store).read())
     assert_same_rows(labelled_table(spark, labelled).read(), expected)
+    expected = expected.toArrow()
+    for _ in range(2):
+        run("compact", store=store, labelled=labelled)
+    assert_same_rows(spark.read.parquet(labelled).select(expected.column_names), expected)
 
 
 def test_a_stream_screens_with_the_fences_that_cleaning_saved(spark, tiny_dir, tmp_path):
