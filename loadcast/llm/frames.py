@@ -54,6 +54,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold most, to a ``table`` with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A table
+    that was aggregated by these keys would be joined where it lies, so its keys are computed anew,
+    which hides that partitioning from the planner.
+    """
+    reshuffled = table.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(reshuffled, list(keys), how)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and release the shuffles behind it."""
     settings = rows.sparkSession.conf

@@ -22,7 +22,7 @@ from loadcast.llm.arrays import (
     sort_order,
     whole_groups,
 )
-from loadcast.llm.frames import digest, id_and_text, row_key, shuffle_partitions, staged
+from loadcast.llm.frames import digest, id_and_text, look_up, row_key, shuffle_partitions, staged
 from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import component_roots
 from loadcast.llm.verification import Verifier, member_of
@@ -117,7 +117,7 @@ def drop_similar_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFra
         return F.when(~_has_content(line), number)
 
     # Rows sort much faster by a leading number than by the key alone.
-    joined = rows.withColumn("slot", F.xxhash64("key")).join(keepers, ["slot", "key"], "left")
+    joined = look_up(rows.withColumn("slot", F.xxhash64("key")), keepers, "slot", "key", how="left")
     blanks = F.array_compact(F.transform("lines", blank_number))
     staying = F.sort_array(F.concat(blanks, F.coalesce("numbers", F.array()))).alias("staying")
     kept = F.transform("staying", lambda number: F.col("lines")[number])

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.frames import staged
+from loadcast.llm.frames import look_up, staged
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -49,5 +49,5 @@ def _compressed(hooks: DataFrame) -> DataFrame:
 
 def _followed(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they are hooked under, if anything."""
-    joined = rows.join(hooks.toDF(column, "above"), column, "left")
+    joined = look_up(rows, hooks.toDF(column, "above"), column, how="left")
     return joined.withColumn(column, F.coalesce("above", column)).select(rows.columns)

@@ -27,7 +27,7 @@ from loadcast.llm.arrays import (
     sort_order,
     whole_groups,
 )
-from loadcast.llm.frames import digest, staged
+from loadcast.llm.frames import digest, look_up, staged
 from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import unite
 
@@ -76,7 +76,7 @@ class Verifier:
         closeness = min((1 + self.threshold) / 2 + 1e-9, 1) if counted else self.threshold
         cores = replace(self, threshold=closeness)._cores(members)
         totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
-        inside = cores.join(totals, "core").withColumn("partners", F.expr("total - copies"))
+        inside = look_up(cores, totals, "core").withColumn("partners", F.expr("total - copies"))
         members = members.join(cores.select("node", "core"), "node", "left")
         outside = self._compare(self._tiles(_visits(members)))
         return staged(outside.select(_LINK).union(inside.select(_LINK)), "verified")
@@ -193,7 +193,7 @@ def _leaders(entries: DataFrame, n_bands: int) -> DataFrame:
         .where("leader != last")
     )
     by_band = ", ".join(f"min(if(band = {band}, leader, {_NO_LEADER}))" for band in range(n_bands))
-    placed = entries.join(buckets, ["bucket", "band"])
+    placed = look_up(entries, buckets, "bucket", "band")
     return placed.groupBy("member").agg(F.expr(f"array({by_band})").alias("leaders"))
 
 
