@@ -27,7 +27,7 @@ from loadcast.llm.arrays import (
     rebatched,
     whole_groups,
 )
-from loadcast.llm.frames import digest, staged, text_of
+from loadcast.llm.frames import digest, look_up, staged, text_of
 from loadcast.llm.prefix_free import corpus_order, prefix_classes
 
 _STRETCH = "key binary, base int, start int, windows int, anchor long, recurs boolean"
@@ -77,7 +77,7 @@ def _with_spans(docs: DataFrame, length: int, shard_stretches: int) -> DataFrame
             break
     spans = F.coalesce("spans", F.array()).alias("spans")
     merged = _merged(reduce(DataFrame.union, found))
-    return rows.join(merged, "key", "left").select("row", content, spans)
+    return look_up(rows, merged, "key", how="left").select("row", content, spans)
 
 
 def _search(pieces: DataFrame, length: int, gram: int, shard_stretches: int) -> DataFrame:
@@ -91,7 +91,8 @@ def _search(pieces: DataFrame, length: int, gram: int, shard_stretches: int) ->
         .select("anchor", F.ceil(F.col("uses") / shard_stretches).alias("shards"))
     )
     wanted = F.collect_set(F.struct("start", "windows", "anchor", "shards")).alias("wanted")
-    wanted = staged(stretches.join(shared, "anchor").groupBy("key", "base").agg(wanted), "wanted")
+    in_company = look_up(stretches, shared, "anchor")
+    wanted = staged(in_company.groupBy("key", "base").agg(wanted), "wanted")
     distinct = pieces.groupBy("key", "base").agg(
         F.first("content").alias("content"), (F.count("*") > 1).alias("copied")
     )
