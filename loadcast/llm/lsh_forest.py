@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import binary_array, flat_bytes, rebatched
-from loadcast.llm.frames import digest, row_key, staged, text_of
+from loadcast.llm.frames import digest, look_up, row_key, staged, text_of
 from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import component_roots
 from loadcast.llm.verification import Verifier, member_of
@@ -107,7 +107,7 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     rows, texts = _classify(docs, forest, counted=True)
     names = texts.groupBy("root").agg(F.min("first.doc_id").alias("class_id"))
-    classed = rows.join(texts.join(names, "root"), "node")
+    classed = rows.join(look_up(texts, names, "root"), "node")
     return classed.select("key.doc_id", "class_id", "n_links")
 
 
