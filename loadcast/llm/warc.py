@@ -10,7 +10,7 @@ A revisit record has no payload bytes of its own, but still points at the payloa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.frames import staged, text_of
+from loadcast.llm.frames import look_up, staged, text_of
 
 RECORD_END = b"\r\n\r\n"
 
@@ -48,7 +48,7 @@ def archive_pages(
     )
     original_id = F.col("original.page_id")
     revisit = original_id.isNotNull() & ~original_id.eqNullSafe(F.col("page_id"))
-    heads = captures.join(originals, "address", "left").withColumn("revisit", revisit)
+    heads = look_up(captures, originals, "address", how="left").withColumn("revisit", revisit)
     write_archive(heads.withColumn("head", _head(captured)), pages, path)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.frames import staged
+from loadcast.llm.frames import look_up, staged
 from loadcast.llm.warc import RECORD_END, address_of, header_field, read_archive, write_archive
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -35,7 +35,7 @@ def import_files(spark: SparkSession, folder: str, archive: str) -> None:
     records = staged(records.withColumns(keys), "warc-records")
     complete = records.where("NOT revisit")
     originals = complete.groupBy("declared").agg(F.min("address").alias("address"))
-    revisits = records.where("revisit").drop("address").join(originals, "declared", "left")
+    revisits = look_up(records.where("revisit").drop("address"), originals, "declared", how="left")
     write_archive(complete.unionByName(revisits), complete, archive)
 
 
