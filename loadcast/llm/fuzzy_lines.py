@@ -25,7 +25,7 @@ from loadcast.llm.arrays import (
 from loadcast.llm.frames import digest, id_and_text, look_up, row_key, shuffle_partitions, staged
 from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import component_roots
-from loadcast.llm.verification import Verifier, member_of
+from loadcast.llm.verification import Verifier, distinct_texts, member_of
 
 _SHARD_ENTRIES = 1 << 20
 # A bucket's lowest bits hold its band.
@@ -63,7 +63,8 @@ class Banding:
             .repartitionById(n_shards, "shard")
             .mapInArrow(_in_company, "member long, band long, bucket long")
         )
-        return self.verifier.links(lines, staged(entries, "bands"), self.n_bands, counted=False)
+        entries = staged(entries, "bands")
+        return self.verifier.links(distinct_texts(lines), entries, self.n_bands, counted=False)
 
     def _deal(self, batches, n_shards: int) -> Iterator[pa.RecordBatch]:
         """Send one entry per bucket to the bucket's own shard.

@@ -19,7 +19,7 @@ from loadcast.llm.arrays import binary_array, flat_bytes, rebatched
 from loadcast.llm.frames import digest, look_up, row_key, staged, text_of
 from loadcast.llm.shingles import Shingling
 from loadcast.llm.union_find import component_roots
-from loadcast.llm.verification import Verifier, member_of
+from loadcast.llm.verification import Verifier, distinct_texts, member_of
 
 _DIGIT_BYTES = 2
 
@@ -37,12 +37,15 @@ class Forest:
         """The verified links among a table of ``text``, and the prefix length that sufficed."""
         shortest = self._depth_needed({}, self.depth)
         leaves = staged(self._leaves(texts).where(F.col("matched") >= shortest), "forest")
+        # All texts are shuffled here, once. Each depth then reads only those that have company.
+        in_company = leaves.select("member").distinct()
+        candidates = staged(distinct_texts(texts).join(in_company, "member"), "candidates")
         depth = self.depth
         while True:
             node = F.xxhash64(F.substring("label", 1, depth * _DIGIT_BYTES)).alias("bucket")
             entries = leaves.where(F.col("matched") >= depth)
             entries = entries.select("member", F.col("tree").alias("band"), node)
-            links = self.verifier.links(texts, entries, self.n_trees, counted)
+            links = self.verifier.links(candidates, entries, self.n_trees, counted)
             needed = max(self._depth_needed(_weakest_links(links), depth), shortest)
             if needed == depth:
                 return links, depth

@@ -45,6 +45,13 @@ def member_of(text: Column | str) -> Column:
     return F.xxhash64(text)
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each different ``text`` once, with its ``member`` name and its number of ``copies``."""
+    return texts.groupBy(member_of("text").alias("member")).agg(
+        F.first("text").alias("text"), F.count("*").alias("copies")
+    )
+
+
 @dataclass(frozen=True)
 class Verifier:
     """Links texts whose shingle sets have a Jaccard similarity of ``threshold`` or more."""
@@ -58,18 +65,15 @@ class Verifier:
             raise ValueError("the threshold must be above 0 and at most 1")
 
     def links(self, texts: DataFrame, entries: DataFrame, n_bands: int, counted: bool) -> DataFrame:
-        """Verify ``entries`` of ``member``, ``band`` and ``bucket`` against a table of ``text``.
+        """Verify ``entries`` of ``member``, ``band`` and ``bucket`` among :func:`distinct_texts`.
 
         Gives rows about linked texts, named by their digests: a ``node``, a ``peer`` in the same
-        component, its ``weakest`` similarity, and ``partners``, the rows of ``texts`` that it is
+        component, its ``weakest`` similarity, and ``partners``, the copies of other texts it is
         linked to. A node may have several rows, whose partners add up; node and peer together span
         the components. Unless links are ``counted``, only the components are exact.
         """
-        distinct = texts.groupBy(member_of("text").alias("member")).agg(
-            F.first("text").alias("text"), F.count("*").alias("copies")
-        )
         weight = F.expr(f"least(greatest(octet_length(text), {_LEAST_WEIGHT}), {self.block_bytes})")
-        members = distinct.join(_leaders(entries, n_bands), "member")
+        members = texts.join(_leaders(entries, n_bands), "member")
         members = staged(members.withColumns({"node": digest("text"), "weight": weight}), "members")
 
         # Jaccard distance is a metric, so texts within half the limit of a leader are all linked.
