@@ -10,7 +10,6 @@ Retrained banks lie in subfolders, and the last complete record in ``promotions`
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.curves import by_hour, empty_curve
 from loadcast.functions.matrices import map_matrix
 from loadcast.layout import HOURS
+from loadcast.models.binning import TreeTrainingSet, tree_training_set
 from loadcast.models.families import (
     FAMILIES,
     FORECAST_CURVES,
@@ -28,9 +28,9 @@ from loadcast.models.families import (
     model_path,
 )
 from loadcast.models.linear import LinearModels
-from loadcast.models.trees import TreeEnsembles, tree_training_set
+from loadcast.models.trees import TreeEnsembles
 from loadcast.operators.features import Preparation, with_features
-from loadcast.runtime import Stopwatch, cached, run_concurrently
+from loadcast.runtime import Stopwatch, run_concurrently
 from loadcast.sources.files import child_names, find_document, write_document
 
 
@@ -142,19 +142,16 @@ class ModelBank:
     def fit(self, prepared: DataFrame, hours: Mapping[str, Sequence[int]]) -> None:
         """Fit and save each family's models for its ``hours`` on the prepared training rows.
 
-        Families are fitted side by side, and the trees share one cached training set.
+        Families are fitted side by side, and the trees share one binned training set.
         """
         due = [family for family in hours if hours[family] and self.labels().n_rows]
         examples = with_features(prepared)
-        for_trees = nullcontext()
-        if set(due) - {"lr"}:
-            for_trees = cached(tree_training_set(examples, self.settings.tree_partitions))
-        with for_trees as placed:
+        binned = tree_training_set(examples) if set(due) - {"lr"} else None
 
-            def fit_family(family: str) -> None:
-                self._fit_family(family, examples if family == "lr" else placed, hours[family])
+        def fit_family(family: str) -> None:
+            self._fit_family(family, examples if family == "lr" else binned, hours[family])
 
-            run_concurrently(self.spark, fit_family, due, len(FAMILIES))
+        run_concurrently(self.spark, fit_family, due, len(FAMILIES))
 
     def seconds(self, family: str) -> float:
         """How long this run's finished calls of :meth:`fit` took for the family."""
@@ -194,7 +191,9 @@ class ModelBank:
         """Add each family's forecast curve to prepared rows."""
         return self.scorer(families)(prepared)
 
-    def _fit_family(self, family: str, examples: DataFrame, hours: Sequence[int]) -> None:
+    def _fit_family(
+        self, family: str, examples: DataFrame | TreeTrainingSet, hours: Sequence[int]
+    ) -> None:
         def on_saved(hour: int, card: dict) -> None:
             self._write_card(self.model_path(family, hour), card)
 

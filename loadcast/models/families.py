@@ -4,25 +4,26 @@ A family fits one model per hour. It stores what is large in a folder and descri
 small *card*, from which it can later load all 24 as one predictor.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol, Self
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.layout import curve, hourly
+from loadcast.layout import curve
+from loadcast.models.binning import LABELS, TreeTrainingSet
+from loadcast.models.growth import Ensembles, grow_boosted, grow_forests
 from loadcast.models.linear import LinearModels, fit_linear
-from loadcast.models.trees import TreeEnsembles, load_ensembles
+from loadcast.models.trees import TreeEnsembles, importances, load_ensembles, save_ensemble
 from loadcast.runtime import run_concurrently
 
 # Each family, in order of simplicity, with the column that holds its forecasts.
 FORECAST_CURVES = {"lr": curve("lr_tload"), "rf": curve("rf_p_tload"), "gbt": curve("gbt_p_tload")}
 FAMILIES = tuple(FORECAST_CURVES)
 
-_TASKS_PER_CORE = 2
+_CONCURRENT_SAVES = 8
 
 OnSaved = Callable[[int, dict], None]
 
@@ -31,9 +32,9 @@ OnSaved = Callable[[int, dict], None]
 class TrainingSettings:
     """Everything besides the input that determines the models.
 
-    Trees are trained on ``tree_partitions`` partitions, which MLlib's sampling follows. Each sends
-    up to 100 MB of statistics per forest, so aim for a few hundred thousand rows in each. With 0, a
-    new run takes one per four cores, at least two, and saves that number with its other settings.
+    ``tree_partitions`` changes no model. The deep levels of the forests merge partitions of rows,
+    to shuffle fewer sums, but never into fewer than this. With 0, a new run takes one per four
+    cores, at least two, and saves that number with its other settings.
     """
 
     fence_mode: str = "sequential"
@@ -45,6 +46,14 @@ class TrainingSettings:
     seed: int = 66
     tree_partitions: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.forest_trees, self.boosted_trees) < 1:
+            raise ValueError("an ensemble needs at least one tree")
+        if min(self.forest_depth, self.boosted_depth) < 0:
+            raise ValueError("a tree's depth can't be negative")
+        if not 0 < self.boosting_step <= 1:
+            raise ValueError("the boosting step must be above 0 and at most 1")
+
     def or_partitions(self, n_partitions: int) -> Self:
         """These settings with ``tree_partitions`` decided, if it was left open."""
         return replace(self, tree_partitions=self.tree_partitions or n_partitions)
@@ -56,7 +65,13 @@ DEFAULT_SETTINGS = TrainingSettings()
 class Family(Protocol):
     """How one kind of model is fitted and loaded."""
 
-    def fit(self, examples: DataFrame, hours: Sequence[int], folder: str, saved: OnSaved) -> None:
+    def fit(
+        self,
+        examples: DataFrame | TreeTrainingSet,
+        hours: Sequence[int],
+        folder: str,
+        saved: OnSaved,
+    ) -> None:
         """Fit the given hours, calling ``saved(hour, card)`` as each model is safely stored."""
 
     def load(
@@ -83,25 +98,25 @@ class LinearFamily:
 
 @dataclass(frozen=True)
 class TreeFamily:
-    """An MLlib tree ensemble, fitted on a tree training set and saved in MLlib's own format."""
+    """Tree ensembles, grown for all hours together and saved in MLlib's format with ``params``."""
 
-    estimator: type[RandomForestRegressor | GBTRegressor]
+    grow: Callable[[TreeTrainingSet, Sequence[int]], Ensembles]
     params: dict
-    n_partitions: int
+    averaged: bool
 
-    def fit(self, examples: DataFrame, hours: Sequence[int], folder: str, saved: OnSaved) -> None:
-        spark = examples.sparkSession
+    def fit(
+        self, examples: TreeTrainingSet, hours: Sequence[int], folder: str, saved: OnSaved
+    ) -> None:
+        ensembles = self.grow(examples, hours)
+        model = "RandomForestRegressionModel" if self.averaged else "GBTRegressionModel"
 
-        def fit_hour(hour: int) -> None:
-            model = self.estimator(labelCol=hourly("tload")[hour], **self.params).fit(examples)
-            model.write().overwrite().save(model_path(folder, hour))
-            importances = model.featureImportances.toArray().tolist()
-            saved(hour, {"weights": list(model.treeWeights), "importances": importances})
+        def save_hour(hour: int) -> None:
+            trees, params = ensembles[hour], self.params | {"labelCol": LABELS[hour]}
+            save_ensemble(examples, hour, trees, model_path(folder, hour), model, params)
+            shares = importances(trees, len(examples.borders), self.averaged)
+            saved(hour, {"weights": [tree.weight for tree in trees], "importances": shares})
 
-        # Each running fit caches its own binned copy of the rows, so run only as many as it takes
-        # to keep the cores busy while some of them wait for their next level to be planned.
-        wanted_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        run_concurrently(spark, fit_hour, hours, math.ceil(wanted_tasks / self.n_partitions))
+        run_concurrently(examples.blocks.sparkSession, save_hour, hours, _CONCURRENT_SAVES)
 
     def load(self, spark: SparkSession, folder: str, cards: Sequence[dict]) -> TreeEnsembles:
         return load_ensembles(
@@ -109,7 +124,7 @@ class TreeFamily:
             [model_path(folder, hour) for hour in range(len(cards))],
             [card["weights"] for card in cards],
             self.params["maxDepth"],
-            averaged=self.estimator is RandomForestRegressor,
+            self.averaged,
         )
 
 
@@ -124,12 +139,26 @@ def make_family(name: str, settings: TrainingSettings) -> Family:
     boosting = {
         "maxIter": settings.boosted_trees,
         "maxDepth": settings.boosted_depth,
-        "stepSize": settings.boosting_step,
+        "stepSize": float(settings.boosting_step),
     }
-    seed = {"seed": settings.seed}
+    common = {"seed": settings.seed, "impurity": "variance"}
+    forests = partial(
+        grow_forests,
+        n_trees=settings.forest_trees,
+        depth=settings.forest_depth,
+        seed=settings.seed,
+        n_parts=settings.tree_partitions,
+    )
+    boosted = partial(
+        grow_boosted,
+        n_trees=settings.boosted_trees,
+        depth=settings.boosted_depth,
+        step=settings.boosting_step,
+        n_parts=settings.tree_partitions,
+    )
     families = {
         "lr": LinearFamily(),
-        "rf": TreeFamily(RandomForestRegressor, forest | seed, settings.tree_partitions),
-        "gbt": TreeFamily(GBTRegressor, boosting | seed, settings.tree_partitions),
+        "rf": TreeFamily(forests, forest | common, averaged=True),
+        "gbt": TreeFamily(boosted, boosting | common, averaged=False),
     }
     return families[name]

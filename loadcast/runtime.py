@@ -37,12 +37,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it, which also cuts the lineage."""
     rows.write.mode("overwrite").parquet(path)

@@ -1,5 +1,6 @@
 """Changing the session's behaviour for part of a test."""
 
+import uuid
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -20,6 +21,19 @@ def configured(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_jobs(spark):
+    """Provide a list that, after the block, holds the ids of the Spark jobs which it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def stopping_after(owner, name):
     """Patch a function so that it does its work and then crashes."""
     original = getattr(owner, name)
