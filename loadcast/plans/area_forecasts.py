@@ -33,7 +33,8 @@ def forecast_areas(
     """
     bank, rows = ModelBank.serving(spark, model_folder), read_meter_days(spark, input_path)
     scored = bank.score(bank.preparation().transform(rows, require_labels=False), ["lr"])
-    forecasts = scored.select(*METER_DAY, FORECAST_CURVES["lr"])
+    # Spark counts an array as one value, and would broadcast forecasts that grow with the input.
+    forecasts = scored.select(*METER_DAY, FORECAST_CURVES["lr"]).hint("merge")
     meters = _with_fallback(keep_most_complete(rows)).join(forecasts, METER_DAY, "left")
     keys = ["area_no", F.date_add("stat_date", 1).alias("target_date")]
     totals = (

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -15,6 +16,7 @@ from loadcast.queries.shared_sql import FEED, combined
 from loadcast.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows, by_meter_day, run_sql
 from tests.made_up import frame, reading
+from tests.sessions import Stop
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,12 @@ def test_a_replayed_day_equals_a_run_on_what_had_arrived(spark, bank, awkward_di
         assert_same_rows(replayed.where(wanted).select(expected.column_names).dropna(), expected)
     assert spark.read.json(f"{tmp_path}/errors").count() == 48
     assert spark.read.json(f"{tmp_path}/coverage").first().n_hindsight_only > 0
+
+
+def test_meter_forecasts_are_never_broadcast(spark, bank, awkward_dir, tmp_path):
+    source = table_path(awkward_dir, "meter_day_test")
+    with patch("loadcast.plans.area_forecasts.materialise", side_effect=Stop) as writing:
+        with pytest.raises(Stop):
+            forecast_areas(spark, source, bank.folder, str(tmp_path))
+    plan = writing.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
