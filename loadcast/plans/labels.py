@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.layout import CODES, LABELLED_CURVES, LABELLED_VALUES, METER_DAY, WEATHER, schema_of
+from loadcast.operators.calendars import meter_calendars, on_calendars
 from loadcast.operators.history import INPUT_OFFSETS, label
 from loadcast.operators.meter_days import readable_rows, settle
 from loadcast.plans.store import MeterDayStore
-from loadcast.runtime import materialise, scratch_folder, write_table
+from loadcast.runtime import scratch_folder, write_table
 from loadcast.sources.corrected_table import CorrectedTable
 from loadcast.sources.day_table import DayTable, count_days, is_on
 from loadcast.sources.files import find_document, write_document
@@ -86,10 +87,9 @@ def refresh_labels(
     written. They are also listed at ``changes_path``, if given.
     """
     days = _shifted(store.merge(deliveries), _REACHED_OFFSETS)
-    reached = materialise(reachable_days(deliveries), "reached-days")
-    needed = materialise(_shifted_keys(reached, INPUT_OFFSETS), "needed-days")
-    inputs = store.read(_shifted(days, INPUT_OFFSETS)).join(needed, METER_DAY, "semi")
-    sides = (rows.join(reached, METER_DAY, "semi") for rows in (table.read(days), label(inputs)))
+    reached = meter_calendars(reachable_days(deliveries))
+    inputs = on_calendars(store.read(_shifted(days, INPUT_OFFSETS)), reached, _REACHED_OFFSETS)
+    sides = (on_calendars(rows, reached) for rows in (table.read(days), label(inputs)))
     changes_path = changes_path or scratch_folder(table.spark, "label-changes")
     changes = write_table(label_changes(*sides), changes_path)
     table.upsert(changes.select(*METER_DAY, *LABELLED_VALUES))

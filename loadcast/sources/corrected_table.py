@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.operators.calendars import meter_calendars, on_calendars
 from loadcast.operators.latest import latest_rows
 from loadcast.runtime import cached, materialise
 from loadcast.sources.day_table import DayTable, count_days
@@ -65,7 +66,9 @@ class CorrectedTable:
         with cached(rows):
             sizes = count_days(rows, self._first.day)
             if not self.days().isdisjoint(sizes):
-                stored = materialise(self.read(sizes).join(rows, self.key, "semi"), "stored-rows")
+                calendars = meter_calendars(rows, self._first.day)
+                stored = on_calendars(self.read(sizes), calendars, day=self._first.day)
+                stored = materialise(stored, "stored-rows")
                 combined = combine(stored, rows.join(stored, self.key, "semi"))
                 changed = combined.select(stored.columns).exceptAll(stored)
                 version = self._later.read(sizes).agg(F.max("version")).first()[0] or 0
