@@ -146,3 +146,19 @@ def test_scaling_a_file_keeps_its_columns_and_refuses_text(spark, tmp_path):
     assert sorted(row.load0 for row in scaled.collect()) == [0, 0.25, 1]
     with pytest.raises(ValueError, match="not numeric: remark, absent"):
         scale_file(spark, f"{tmp_path}/out", ["remark", "absent"], "z-score", f"{tmp_path}/again")
+
+
+def test_uploads_land_as_one_file_each_with_the_lines_that_a_remote_store_gets(
+    spark, tmp_path, monkeypatch
+):
+    bodies = {1: "\ufeffa,b\r\n负荷,2", 2: None, -3: ""}
+    uploads = frame(spark, [upload(*each) for each in bodies.items()], "csv_uploads")
+    land_uploads(uploads, f"file://{tmp_path}/a mount")
+    landed = {path.name: path.read_bytes().decode() for path in (tmp_path / "a mount").iterdir()}
+    assert landed == {f"upload_id={n}.csv": f"{body or ''}\n" for n, body in bodies.items()}
+
+    monkeypatch.setattr("loadcast.sources.uploads.mounted_path", lambda *_: None)
+    land_uploads(uploads, f"{tmp_path}/remote")
+    texts = [read_landing(spark.read, f"{tmp_path}/{name}") for name in ("a mount", "remote")]
+    mounted, remote = (sorted(text.drop("file_path").collect()) for text in texts)
+    assert mounted == remote
