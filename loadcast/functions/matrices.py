@@ -19,16 +19,24 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
-def matrix_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
-    """The first column of a partition's batches, regrouped into matrices of about ``rows`` rows."""
-    waiting = []
+def column_chunks(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[np.ndarray]:
+    """The first column of a partition's batches, as transposed matrices of about ``cells`` values.
+
+    All chunks share one buffer, so each is valid only until the next is asked for.
+    """
+    buffer, filled = None, 0
     for batch in filter(len, batches):
-        waiting.append(to_matrix(batch.column(0)))
-        if sum(map(len, waiting)) >= rows:
-            yield np.concatenate(waiting)
-            waiting = []
-    if waiting:
-        yield np.concatenate(waiting)
+        waiting = to_matrix(batch.column(0))
+        if buffer is None:
+            buffer = np.empty((waiting.shape[1], max(1, cells // waiting.shape[1])))
+        while len(waiting):
+            taken, waiting = np.split(waiting, [buffer.shape[1] - filled])
+            buffer[:, filled : filled + len(taken)] = taken.T
+            filled = (filled + len(taken)) % buffer.shape[1]
+            if not filled:
+                yield buffer
+    if filled:
+        yield buffer[:, :filled]
 
 
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: Column | str) -> Column:

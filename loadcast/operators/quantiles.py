@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loadcast.functions.matrices import matrix_chunks
+from loadcast.functions.matrices import column_chunks
 from loadcast.functions.values import as_vector, double_sql
 from loadcast.runtime import spread
 
@@ -28,7 +28,7 @@ QUARTILES = (0.25, 0.75)
 # in later columns.
 Screen = Callable[[int, np.ndarray], tuple[float, float]]
 
-_CHUNK_ROWS = 100_000
+_CHUNK_CELLS = 4_000_000
 _FIRST_BINS_PER_OCTAVE = 1024
 _LATER_BINS_PER_OCTAVE = 16
 _BIN_FIELDS = {
@@ -100,7 +100,7 @@ def refine_quantiles(
     centres = [column.values for column in previous]
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in matrix_chunks(batches, _CHUNK_ROWS):
+        for chunk in column_chunks(batches, _CHUNK_CELLS):
             if parts := list(_chunk_bins(chunk, centres, screen)):
                 yield pa.record_batch(list(map(np.concatenate, zip(*parts))), list(_BIN_FIELDS))
 
@@ -131,9 +131,9 @@ def refine_quantiles(
 
 
 def _chunk_bins(chunk: np.ndarray, centres: Sequence, screen: Screen | None) -> Iterator[tuple]:
-    """The occupied bins of each column of a chunk of rows, as one array per bin field."""
-    counted = np.ones(len(chunk), dtype=bool)
-    for position, cells in enumerate(np.ascontiguousarray(chunk.T)):
+    """The occupied bins of each column of a transposed chunk, as one array per bin field."""
+    counted = np.ones(chunk.shape[1], dtype=bool)
+    for position, cells in enumerate(chunk):
         present = np.isfinite(cells)
         values = np.sort(cells[present & counted])
         if not len(values):
