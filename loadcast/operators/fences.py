@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import double_sql, is_finite_sql, with_opaque_column
+from loadcast.functions.values import as_vector, double_sql, is_finite_sql, with_opaque_column
 from loadcast.layout import LOADS, hourly
 from loadcast.operators.quantiles import (
     QUARTILES,
@@ -17,7 +17,6 @@ from loadcast.operators.quantiles import (
     Screen,
     column_quantiles,
     refine_quantiles,
-    value_vectors,
 )
 from loadcast.runtime import cached, small_table
 from loadcast.sources.fitted import Fitted
@@ -36,6 +35,7 @@ FENCED_COLUMNS = [
 ]
 APPROXIMATE_RANK_ERROR = 0.001
 
+_PARTITION_CELLS = 8_000_000
 _LIMITS_SCHEMA = "q1 double, q3 double, lower_fence double, upper_fence double"
 
 
@@ -147,7 +147,7 @@ def fit_sequential_fences(
     argument shows that the loop ends. As a fence barely moves the quartiles after it, that usually
     takes four to six passes.
     """
-    with cached(value_vectors(rows, columns)) as vectors:
+    with cached(_evenly_dealt_vectors(rows, columns)) as vectors:
         unknown = [Quantiles()] * len(columns)
         guess = refine_quantiles(vectors, unknown, QUARTILES, _screen_by_chunk(rule))
         while True:
@@ -175,6 +175,16 @@ FENCE_MODES = {
 }
 
 
+def _evenly_dealt_vectors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's columns as one array, in as many partitions per core as keep each one small.
+
+    Cached arrays take many times the bytes of their files, so the splits of a scan are too large.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_core = max(1, math.ceil(rows.count() * len(columns) / _PARTITION_CELLS / cores))
+    return rows.select(as_vector(columns).alias("vector")).repartition(cores * per_core)
+
+
 def _keep(rows: DataFrame, condition: Column) -> DataFrame:
     # The optimizer restates a filter for every combination of renamed or cast columns in it. With
     # a hundred such columns, planning would never end.

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.layout import LOADS
 from loadcast.operators.fences import (
@@ -13,6 +14,7 @@ from loadcast.operators.fences import (
     fit_sequential_fences,
 )
 from loadcast.operators.meter_fences import fit_meter_fences
+from loadcast.operators.quantiles import refine_quantiles
 from loadcast.plans.cleaning import clean
 from loadcast.queries.cleaning import approx_outlier_filter
 from loadcast.queries.cleaning_sql import PER_METER_FENCES
@@ -98,3 +100,17 @@ def test_approximate_cleaning_flags_and_writes_by_the_saved_fences(spark, awkwar
     assert Counter(approx_outlier_filter(spark, awkward_dir).collect()) == Counter(expected)
     written = spark.read.parquet(f"{tmp_path}/cleaned").select("mp_id", "stat_cycle").collect()
     assert Counter(written) == Counter(row[:2] for row in expected if not any(row[2:]))
+
+
+def test_more_rows_make_more_cached_partitions_rather_than_larger_ones(spark, monkeypatch):
+    largest = []
+
+    def measured(vectors, *args):
+        sizes = vectors.groupBy(F.spark_partition_id()).count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return refine_quantiles(vectors, *args)
+
+    monkeypatch.setattr("loadcast.operators.fences._PARTITION_CELLS", 500)
+    monkeypatch.setattr("loadcast.operators.fences.refine_quantiles", measured)
+    [fence] = fit_sequential_fences(spark.range(6001).selectExpr("double(id) x"), ["x"]).steps
+    assert (fence.q1, fence.q3) == (1500, 4500) and max(largest) <= 500
