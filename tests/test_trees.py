@@ -58,3 +58,14 @@ def test_all_hours_take_no_more_passes_over_the_rows_than_one(spark, binned):
         return len(jobs)
 
     assert 0 < n_jobs(HOURS) == n_jobs([0])
+
+
+def test_trees_depend_neither_on_partitions_nor_on_the_other_hours(examples, binned):
+    def trees(data, hours):
+        forests = grow_forests(data, hours, n_trees=2, depth=3, seed=66, n_parts=2)
+        boosted = grow_boosted(data, hours, n_trees=2, depth=2, step=0.1, n_parts=2)
+        return [tree.nodes.tobytes() for tree in forests[5] + boosted[5]]
+
+    together = trees(binned, HOURS)
+    assert len(set(together)) == 4
+    assert trees(tree_training_set(examples.repartition(7)), [5]) == together
