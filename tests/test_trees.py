@@ -1,5 +1,6 @@
 """Growing trees, on random examples that are made up for these tests."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from loadcast.layout import HOURS
 from loadcast.models.binning import tree_training_set
 from loadcast.models.families import TrainingSettings, make_family
-from loadcast.models.growth import grow_boosted, grow_forests
+from loadcast.models.growth import Tree, divide_work, grow_boosted, grow_forests
 from loadcast.runtime import small_table
 from tests.sessions import counting_jobs
 
@@ -69,3 +70,9 @@ def test_trees_depend_neither_on_partitions_nor_on_the_other_hours(examples, bin
     together = trees(binned, HOURS)
     assert len(set(together)) == 4
     assert trees(tree_training_set(examples.repartition(7)), [5]) == together
+
+
+def test_more_rows_are_added_up_by_more_tasks(binned):
+    large = replace(binned, blocks=binned.blocks.repartition(200), n_rows=100_000_000)
+    [(hours, blocks)] = divide_work(large, {0: [Tree(unit=1.0)]}, n_parts=2)
+    assert hours == [0] and blocks.rdd.getNumPartitions() == 50
