@@ -10,6 +10,8 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -21,7 +23,10 @@ from loadcast.runtime import small_table
 # The releases whose saved node tables :func:`load_ensembles` is known to read rightly.
 _READABLE_VERSIONS = ("4.1.",)
 
-_SCORING_BLOCK_ROWS = 1024
+_SCORING_BLOCK_ROWS = 4096
+
+# The turns that a row takes in this many levels fit one byte.
+_TOP_LEVELS = 8
 
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurity: double, "
@@ -35,12 +40,14 @@ _NODE_SCHEMA = (
 class TreeEnsembles:
     """The trees of all hours as arrays over their nodes. A leaf is its own child.
 
-    ``roots`` and ``weights`` have a row per hour and a column per tree. An hour's forecast is the
-    weighted sum of its trees, divided by ``divisor``.
+    Nodes share few distinct splits. ``split`` points into ``feature`` and ``threshold``, which list
+    each of them once, in order of the features. ``roots`` and ``weights`` have a row per hour and a
+    column per tree. An hour's forecast is the weighted sum of its trees, divided by ``divisor``.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
+    split: np.ndarray
     children: np.ndarray
     value: np.ndarray
     roots: np.ndarray
@@ -50,27 +57,54 @@ class TreeEnsembles:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Tomorrow's 24 loads for each row of features."""
-        hours = range(len(self.roots))
-        return np.column_stack([self._running_sums(features, hour)[:, -1] for hour in hours])
+        sums = np.empty((len(self.roots), len(features)))
+        for rows, hour, terms in self._terms(features):
+            sums[hour, rows] = reduce(np.add, terms)
+        return sums.T / self.divisor
 
     def predict_stages(self, features: np.ndarray) -> np.ndarray:
         """Side by side, the curves that the first tree gives, the first two, and so on."""
-        hours = range(len(self.roots))
-        stages = np.stack([self._running_sums(features, hour) for hour in hours], axis=2)
-        return stages.reshape(len(features), -1)
-
-    def _running_sums(self, features: np.ndarray, hour: int) -> np.ndarray:
-        blocks = np.array_split(features, math.ceil(len(features) / _SCORING_BLOCK_ROWS))
-        leaves = np.concatenate([self._leaves(block, self.roots[hour]) for block in blocks])
-        return np.cumsum(self.value[leaves] * self.weights[hour], axis=1) / self.divisor
-
-    def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree."""
-        row_starts = np.arange(0, features.size, features.shape[1])[:, None]
-        nodes = np.tile(roots, (len(features), 1))
-        for _ in range(self.depth):
-            values = features.take(row_starts + self.feature.take(nodes))
-            nodes = self.children.take(2 * nodes + (values > self.threshold.take(nodes)))
+        sums = np.empty((*self.roots.T.shape, len(features)))
+        for rows, hour, terms in self._terms(features):
+            sums[:, hour, rows] = list(accumulate(terms))
+        sums /= self.divisor
+        return sums.reshape(self.roots.size, -1).T
+
+    def _terms(self, features: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray]]:
+        """For each block of rows and each hour, a line per tree with its weighted values."""
+        thresholds = [self.threshold[self.feature == at, None] for at in range(features.shape[1])]
+        for start in range(0, len(features), _SCORING_BLOCK_ROWS):
+            rows = slice(start, start + _SCORING_BLOCK_ROWS)
+            columns = np.ascontiguousarray(features[rows].T)
+            above = map(np.greater, columns, thresholds)
+            turns = np.concatenate([np.packbits(lines, axis=1) for lines in above])
+            for hour, (roots, weights) in enumerate(zip(self.roots, self.weights)):
+                leaves = self._leaves(columns, self._top_nodes(turns, roots, columns.shape[1]))
+                yield rows, hour, self.value.take(leaves) * weights[:, None]
+
+    def _top_nodes(self, turns: np.ndarray, roots: np.ndarray, n_rows: int) -> np.ndarray:
+        """The node that each row reaches in the top levels of each tree.
+
+        ``turns`` has a bit per split and row, set if the row goes right. The rows at a node are
+        such a set of bits too, so that one instruction moves many rows down.
+        """
+        nodes, paths = roots[None], np.zeros((len(roots), n_rows), np.uint8)
+        reached = np.empty((2**_TOP_LEVELS, len(roots), turns.shape[1]), np.uint8)
+        reached[0] = 0xFF
+        for level in range(min(self.depth, _TOP_LEVELS)):
+            left, right = reached[: 2**level], reached[2**level : 2 ** (level + 1)]
+            np.bitwise_and(left, turns.take(self.split.take(nodes), axis=0), out=right)
+            left ^= right
+            paths += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=n_rows) * 2**level
+            nodes = np.concatenate([self.children[nodes, 0], self.children[nodes, 1]])
+        return np.stack(list(map(np.take, nodes.T, paths)))
+
+    def _leaves(self, columns: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree, going on from its top ``nodes``."""
+        for _ in range(_TOP_LEVELS, self.depth):
+            splits = self.split.take(nodes)
+            values = np.take_along_axis(columns, self.feature.take(splits), axis=0)
+            nodes = self.children.take(2 * nodes + (values > self.threshold.take(splits)))
         return nodes
 
 
@@ -149,9 +183,12 @@ def load_ensembles(
         np.where(column[side] < 0, place, root + column[side])
         for side in ("leftChild", "rightChild")
     ]
+    thresholds, ranks = np.unique(column["threshold"], return_inverse=True)
+    splits, split = np.unique(column["feature"] * len(thresholds) + ranks, return_inverse=True)
     return TreeEnsembles(
-        feature=column["feature"],
-        threshold=column["threshold"],
+        feature=splits // len(thresholds),
+        threshold=thresholds[splits % len(thresholds)],
+        split=split,
         children=np.column_stack(children),
         value=column["prediction"],
         roots=np.unique(root).reshape(len(paths), -1),
