@@ -82,22 +82,31 @@ class Tree:
         left, right = self.nodes["sum"].real[self.first_open :].reshape(-1, 2).T
         return np.column_stack([left <= right, left > right]).ravel()
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The node that each row ends in, given a line of ``bins`` per feature."""
-        leaves = self._leaves_below(0, bins, np.min_scalar_type(len(self.nodes)).type)
-        return np.broadcast_to(leaves, bins.shape[1])
+    def leaves(self, turns: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
+        """The node that each row ends in, given the bits of :func:`_turns`.
 
-    def _leaves_below(self, node: int, bins: np.ndarray, kind: type) -> np.ndarray:
-        feature, last_bin, left, *_ = self.nodes.item(node)
-        if left < 0:
-            return kind(node)
-        low, high = (self._leaves_below(child, bins, kind) for child in (left, left + 1))
-        # Bit operations choose between narrow integers many times faster than ``np.where``.
-        return low ^ ((bins[feature] > last_bin).view(np.uint8) * (low ^ high))
+        The rows at a node are a set of bits too, so that one instruction moves many rows down.
+        """
+        reached = np.empty((len(self.nodes), math.ceil(n_rows / 8)), np.uint8)
+        reached[0] = 0xFF
+        for rows, (feature, last_bin, left, _, _) in zip(reached, self.nodes.tolist()):
+            if left >= 0:
+                right = np.bitwise_and(rows, turns[feature][last_bin], out=reached[left + 1])
+                np.bitwise_xor(rows, right, out=reached[left])
+        ends, kind = np.flatnonzero(self.nodes["left"] < 0), np.min_scalar_type(len(self.nodes))
+        leaves = np.zeros(n_rows, kind)
+        for digit in reversed(range(int(ends[-1]).bit_length())):
+            rows = np.bitwise_or.reduce(reached[ends[ends & 2**digit > 0]])
+            leaves += leaves
+            leaves |= np.unpackbits(rows, count=n_rows)
+        return leaves
 
 
 Ensembles = dict[int, list[Tree]]
 
+# Features that are added up together, each with its number of bins.
+Bundle = dict[int, int]
+
 
 def grow_forests(
     data: TreeTrainingSet, hours: Sequence[int], n_trees: int, depth: int, seed: int, n_parts: int
@@ -161,7 +170,7 @@ def _grow_level(
 
     sums = [
         blocks.select("key", "bins", *(LABELS[hour] for hour in hours)).mapInArrow(
-            partial(_add_up, shared, hours, n_features),
+            partial(_add_up, shared, hours, [len(borders) + 1 for borders in data.borders]),
             "hour long, tree long, occupied binary, sums binary",
         )
         for hours, blocks in divide_work(data, ensembles, n_parts)
@@ -196,25 +205,28 @@ def divide_work(
 
 
 def _add_up(
-    shared: Broadcast, hours: Sequence[int], n_features: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, hours: Sequence[int], n_bins: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each growing tree of the hours, one row with the sums of a partition that aren't zero."""
-    growing = {}
+    growing, n_features, bundles = {}, len(n_bins), bundle_features(n_bins)
     for hour in hours:
         for number, tree in enumerate(shared.value[hour]):
             if tree.n_open:
                 features = tree.candidates(n_features)
                 sums = np.zeros((*features.shape, N_BINS), complex)
                 growing[hour, number] = tree, features, sums
+    boosted = any(tree.seed is None for tree, _, _ in growing.values())
     for keys, bins, *labels in row_chunks(batches):
         by_feature = _candidate_bins(bins, np.zeros(len(keys)), np.arange(n_features)[:, None])
+        turns = list(map(_turns, by_feature))
+        coded = [(bundle, _joint_bins(bundle, by_feature)) for bundle in bundles if boosted]
         for (hour, number), (tree, features, sums) in growing.items():
-            targets = labels[hours.index(hour)]
+            targets, leaves = labels[hours.index(hour)], tree.leaves(turns, len(keys))
             if tree.seed is None:
-                gradient = _gradient(shared.value[hour][:number], by_feature, targets)
-                _add_all(sums, tree, by_feature, gradient)
+                gradient = _gradient(shared.value[hour][:number], turns, targets)
+                _add_all(sums, tree, leaves, coded, gradient)
             else:
-                _add_bootstrap(sums, tree, tree.leaves(by_feature), keys, bins, targets, features)
+                _add_bootstrap(sums, tree, leaves, keys, bins, targets, features)
     for (hour, number), (_, _, sums) in growing.items():
         occupied = sums.real > 0
         cells = {"occupied": np.packbits(occupied).tobytes(), "sums": sums[occupied].tobytes()}
@@ -225,12 +237,47 @@ def _one_row(**cells: int | bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([cells])
 
 
-def _add_all(sums: np.ndarray, tree: Tree, by_feature: np.ndarray, targets: np.ndarray) -> None:
-    """Add the rows of a boosted tree's summed nodes, by every feature."""
-    leaves = tree.leaves(by_feature).astype(np.intp)
-    rows = np.flatnonzero(np.append(np.zeros(tree.first_open, bool), tree.summed()).take(leaves))
-    chosen = by_feature.take(rows, axis=1) if len(rows) < len(leaves) else by_feature
-    _add(sums, leaves.take(rows) - tree.first_open, chosen, _terms(tree, 1, targets.take(rows)))
+def bundle_features(n_bins: Sequence[int]) -> list[Bundle]:
+    """Runs of features with few enough joint bins for one addition per row to serve them all."""
+    bundles = [{}]
+    for feature, size in enumerate(n_bins):
+        # Counting a constant feature as two bins keeps the number of a bundle's axes small.
+        if math.prod(bundles[-1].values()) * max(size, 2) > N_BINS**2:
+            bundles.append({})
+        bundles[-1][feature] = max(size, 2)
+    return bundles
+
+
+def _joint_bins(bundle: Bundle, by_feature: np.ndarray) -> np.ndarray:
+    """Each row's bins of the bundled features, as the digits of one number."""
+    joint = np.zeros(by_feature.shape[1], np.uint16)
+    for feature, size in bundle.items():
+        joint = joint * size + by_feature[feature]
+    return joint
+
+
+def _add_all(
+    sums: np.ndarray,
+    tree: Tree,
+    leaves: np.ndarray,
+    coded: Sequence[tuple[Bundle, np.ndarray]],
+    targets: np.ndarray,
+) -> None:
+    """Add the rows of a boosted tree's summed nodes, by the joint bins of every bundle."""
+    summed = np.flatnonzero(tree.summed())
+    is_summed = np.append(np.zeros(tree.first_open, bool), tree.summed())
+    rows, n_cells = np.flatnonzero(is_summed.take(leaves)), len(summed) * N_BINS**2
+    node_starts = ((is_summed.cumsum() - is_summed) * N_BINS**2).astype(np.min_scalar_type(n_cells))
+    starts, terms = node_starts.take(leaves.take(rows)), _terms(tree, 1, targets.take(rows))
+    for bundle, joint_bins in coded:
+        joint = np.zeros((len(summed), N_BINS**2), complex)
+        cells = starts + joint_bins.take(rows) if tree.first_open else joint_bins
+        np.add.at(joint.reshape(-1), cells.astype(np.intp), terms)
+        joint = joint[:, : math.prod(bundle.values())]
+        for feature, size in bundle.items():
+            by_bin = joint.reshape(len(summed), size, -1)
+            sums[feature, summed, :size] += by_bin.sum(axis=2)
+            joint = by_bin.sum(axis=1)
 
 
 def _add_bootstrap(
@@ -252,9 +299,23 @@ def _add_bootstrap(
     _add(sums, nodes, chosen, _terms(tree, times.take(rows), targets.take(rows)))
 
 
-def _gradient(earlier: Sequence[Tree], bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _turns(bins: np.ndarray) -> np.ndarray:
+    """For each bin of a feature, a bit per row that is set if the row lies in a higher one.
+
+    Bins are compared binary digit by binary digit, from the lowest, for all rows at once.
+    """
+    above = np.zeros((1, 1), np.uint8)
+    for digit in range((N_BINS - 1).bit_length()):
+        has_digit = np.packbits(bins & 2**digit)
+        above = np.concatenate([has_digit | above, has_digit & above])
+    return above
+
+
+def _gradient(earlier: Sequence[Tree], turns: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The next boosted tree's targets. The squared error falls by twice the residual."""
-    forecasts = sum((tree.weight * tree.means()).take(tree.leaves(bins)) for tree in earlier)
+    forecasts = np.zeros(len(labels))
+    for tree in earlier:
+        forecasts += (tree.weight * tree.means()).take(tree.leaves(turns, len(labels)))
     return 2 * (labels - forecasts) if earlier else labels
 
 

@@ -2,14 +2,18 @@
 
 from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
 from loadcast.layout import HOURS
-from loadcast.models.binning import tree_training_set
+from loadcast.models import growth
+from loadcast.models.binning import N_BINS, tree_training_set
 from loadcast.models.families import TrainingSettings, make_family
 from loadcast.models.growth import Tree, divide_work, grow_boosted, grow_forests
 from loadcast.runtime import small_table
@@ -76,3 +80,17 @@ def test_more_rows_are_added_up_by_more_tasks(binned):
     large = replace(binned, blocks=binned.blocks.repartition(200), n_rows=100_000_000)
     [(hours, blocks)] = divide_work(large, {0: [Tree(unit=1.0)]}, n_parts=2)
     assert hours == [0] and blocks.rdd.getNumPartitions() == 50
+
+
+def test_ten_indicators_are_added_up_with_one_addition_per_row():
+    n_bins, labels = [2] * 20 + [N_BINS, 7, 1], np.arange(2003.0)
+    bins = np.random.default_rng(2).integers(n_bins, size=(2003, 23)).astype(np.uint8)
+    cells = {"key": np.zeros(2003, np.uint64), "bins": bins, "tload0": labels}
+    block = pa.RecordBatch.from_pydict({name: [cell.tobytes()] for name, cell in cells.items()})
+    tree = Tree(unit=1.0)
+    with patch.object(np, "add", wraps=np.add) as add:
+        parts = list(growth._add_up(SimpleNamespace(value={0: [tree]}), [0], n_bins, [block]))
+    assert add.at.call_count == 3
+    sums = growth._merged_sums(tree, len(n_bins), parts, None)[:, 0]
+    np.testing.assert_array_equal(sums.real, [np.bincount(b, None, N_BINS) for b in bins.T])
+    np.testing.assert_array_equal(sums.imag, [np.bincount(b, labels, N_BINS) for b in bins.T])
