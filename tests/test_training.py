@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import functions as F
 
 from loadcast.functions.curves import pack_blocks
 from loadcast.layout import FLAT_COLUMNS, HOURS, METER_DAY, hourly
@@ -94,6 +95,18 @@ def test_boosting_errors_match_mllib_and_end_at_the_full_model(run):
     assert stages[-1].train_rmse == pytest.approx(full.train_rmse)
 
 
+def test_boosting_errors_make_no_row_per_forecast_and_skip_missing_labels(run, capsys):
+    gaps = F.expr("transform(tload_curve, (load, hour) -> if(hour = 0, NULL, load))")
+    found = boosting_errors(run.bank, run.prepared, run.prepared.withColumn("tload_curve", gaps))
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    rows = found.collect()
+    assert len(rows) == len(HOURS) * SMALL.boosted_trees
+    for row in rows:
+        assert row.n_train == row.n_test == run.bank.labels().n_rows
+        assert row.test_rmse == (pytest.approx(row.train_rmse) if row.hour_no else None)
+
+
 def test_resuming_refits_only_unfinished_models_and_gets_the_same_ones(
     spark, run, bank_copy, training_file
 ):
