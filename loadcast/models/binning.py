@@ -28,12 +28,18 @@ _BLOCK_ROWS = 2_500
 _FILE_BLOCKS = 8
 _CHUNK_ROWS = 60_000
 
+# Every level of the trees hands all blocks to Python, which costs several times as much per byte as
+# expanding them there. They therefore stay compressed on the way.
+_CODEC = "zstd"
+_SIZE_BYTES = 4
+
 
 @dataclass(frozen=True)
 class TreeTrainingSet:
     """``blocks`` of rows, the ``borders`` between each feature's bins, and each label's range.
 
     A block lists its rows' ``key``, a hash of the meter-day, their ``bins`` and their ``LABELS``.
+    These columns are compressed, and read through :func:`expand_blocks`.
     """
 
     blocks: DataFrame
@@ -60,12 +66,13 @@ def tree_training_set(examples: DataFrame) -> TreeTrainingSet:
             columns = [batch["key"].to_numpy(), np.column_stack(bins).astype(np.uint8), *labels.T]
             for start in range(0, len(batch), _BLOCK_ROWS):
                 rows = slice(start, start + _BLOCK_ROWS)
-                block = [column[rows].tobytes() for column in columns]
+                block = [_compress(column[rows].tobytes()) for column in columns]
                 block += [labels[rows].min(axis=0), labels[rows].max(axis=0)]
                 yield pa.record_batch([[cell] for cell in block], list(_BLOCK_FIELDS))
 
     schema, path = ", ".join(map(" ".join, _BLOCK_FIELDS.items())), scratch_folder(spark, "binned")
-    keyed.mapInArrow(binned, schema).write.option("maxRecordsPerFile", _FILE_BLOCKS).parquet(path)
+    writer = keyed.mapInArrow(binned, schema).write.option("maxRecordsPerFile", _FILE_BLOCKS)
+    writer.parquet(path, compression="none")
     blocks = spark.read.schema(schema).parquet(path)
     lowest, highest = blocks.agg(
         F.array(*(F.min(F.get("lowest", hour)) for hour in HOURS)),
@@ -74,10 +81,18 @@ def tree_training_set(examples: DataFrame) -> TreeTrainingSet:
     return TreeTrainingSet(blocks, n_rows, borders, lowest, highest)
 
 
+def expand_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stored blocks of keys, bins and some labels, decompressed one at a time."""
+    for batch in batches:
+        for block in zip(*batch.columns):
+            cells = [pa.array([_expand(cell.as_buffer())], pa.binary()) for cell in block]
+            yield pa.record_batch(cells, batch.column_names)
+
+
 def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of keys, bins and some labels, as the arrays of a limited number of rows at a time."""
 
-    def joined(blocks: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    def joined(blocks: list[list[pa.Buffer]]) -> tuple[np.ndarray, ...]:
         keys, bins, *labels = map(b"".join, zip(*blocks))
         keys = np.frombuffer(keys, np.uint64)
         bins = np.frombuffer(bins, np.uint8).reshape(len(keys), -1)
@@ -85,7 +100,7 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
     waiting, n_rows = [], 0
     for block in (block for batch in batches for block in zip(*batch.columns)):
-        waiting.append([cell.as_py() for cell in block])
+        waiting.append([cell.as_buffer() for cell in block])
         n_rows += len(np.frombuffer(waiting[-1][0], np.uint64))
         if n_rows >= _CHUNK_ROWS:
             yield joined(waiting)
@@ -94,6 +109,15 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield joined(waiting)
 
 
+def _compress(cell: bytes) -> bytes:
+    return len(cell).to_bytes(_SIZE_BYTES) + pa.compress(cell, _CODEC, asbytes=True)
+
+
+def _expand(cell: pa.Buffer) -> bytes:
+    size = int.from_bytes(cell[:_SIZE_BYTES].to_pybytes())
+    return pa.decompress(cell[_SIZE_BYTES:], size, _CODEC, asbytes=True)
+
+
 def _borders(values: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values that divide them into bins of about equal size."""
     distinct, counts = np.unique(values, return_counts=True)

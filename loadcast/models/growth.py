@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from loadcast.models.binning import LABELS, N_BINS, TreeTrainingSet, row_chunks
+from loadcast.models.binning import LABELS, N_BINS, TreeTrainingSet, expand_blocks, row_chunks
 
 # Rows whose bin of ``feature`` is at most ``bin`` go to the node ``left``, others to the next one.
 _NODE = np.dtype(
@@ -157,6 +157,10 @@ def _grow_level(
     """Add a level. Takes, and returns for the next level, the sums of boosted trees' parents."""
     n_features, context = len(data.borders), data.blocks.sparkSession.sparkContext
     shared, shared_parents = context.broadcast(ensembles), context.broadcast(parents)
+    n_bins = [len(borders) + 1 for borders in data.borders]
+
+    def add_up(hours: list[int], stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _add_up(shared, hours, n_bins, expand_blocks(stored))
 
     def choose(
         key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
@@ -170,8 +174,7 @@ def _grow_level(
 
     sums = [
         blocks.select("key", "bins", *(LABELS[hour] for hour in hours)).mapInArrow(
-            partial(_add_up, shared, hours, [len(borders) + 1 for borders in data.borders]),
-            "hour long, tree long, occupied binary, sums binary",
+            partial(add_up, hours), "hour long, tree long, occupied binary, sums binary"
         )
         for hours, blocks in divide_work(data, ensembles, n_parts)
     ]

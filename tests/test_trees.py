@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from loadcast.layout import HOURS
 from loadcast.models import growth
-from loadcast.models.binning import N_BINS, tree_training_set
+from loadcast.models.binning import N_BINS, expand_blocks, row_chunks, tree_training_set
 from loadcast.models.families import TrainingSettings, make_family
 from loadcast.models.growth import Tree, divide_work, grow_boosted, grow_forests
 from loadcast.runtime import small_table
@@ -94,3 +94,13 @@ def test_ten_indicators_are_added_up_with_one_addition_per_row():
     sums = growth._merged_sums(tree, len(n_bins), parts, None)[:, 0]
     np.testing.assert_array_equal(sums.real, [np.bincount(b, None, N_BINS) for b in bins.T])
     np.testing.assert_array_equal(sums.imag, [np.bincount(b, labels, N_BINS) for b in bins.T])
+
+
+def test_blocks_reach_python_compressed_and_lose_nothing(binned):
+    stored = binned.blocks.select("key", "bins", "tload3").toArrow()
+    assert sum(map(len, stored["bins"].to_pylist())) < 0.8 * FEATURES.size
+    [(keys, bins, labels)] = row_chunks(expand_blocks(stored.to_batches()))
+    expected = np.column_stack(list(map(np.searchsorted, binned.borders, FEATURES.T)))
+    assert len(set(keys)) == len(FEATURES)
+    np.testing.assert_array_equal(np.sort(labels), np.sort(LABELS[:, 3]))
+    np.testing.assert_array_equal(bins[labels.argsort()], expected[LABELS[:, 3].argsort()])
