@@ -34,7 +34,7 @@ _TASK_ROWS = 2_000_000
 _TASK_SUMS = 2**21
 
 # Rows are transposed in runs that fit the processor's cache.
-_TILE_ROWS = 768
+_TILE_ROWS = 512
 
 
 @dataclass
@@ -220,7 +220,8 @@ def _add_up(
                 growing[hour, number] = tree, features, sums
     boosted = any(tree.seed is None for tree, _, _ in growing.values())
     for keys, bins, *labels in row_chunks(batches):
-        by_feature = _candidate_bins(bins, np.zeros(len(keys)), np.arange(n_features)[:, None])
+        rows, at_root = np.arange(len(keys)), np.zeros(len(keys), np.uint8)
+        by_feature = _candidate_bins(bins, rows, at_root, np.arange(n_features)[:, None])
         turns = list(map(_turns, by_feature))
         coded = [(bundle, _joint_bins(bundle, by_feature)) for bundle in bundles if boosted]
         for (hour, number), (tree, features, sums) in growing.items():
@@ -297,8 +298,8 @@ def _add_bootstrap(
     times = _TIMES_DRAWN.take((keys * multiplier >> 48).view(np.int64))
     rows = np.flatnonzero((times > 0) & (leaves >= tree.first_open))
     rows = rows.take(leaves.take(rows).argsort(kind="stable"))
-    nodes = leaves.take(rows).astype(np.intp) - tree.first_open
-    chosen = _candidate_bins(bins.take(rows, axis=0), nodes, features)
+    nodes = leaves.take(rows) - tree.first_open
+    chosen = _candidate_bins(bins, rows, nodes, features)
     _add(sums, nodes, chosen, _terms(tree, times.take(rows), targets.take(rows)))
 
 
@@ -322,14 +323,16 @@ def _gradient(earlier: Sequence[Tree], turns: list[np.ndarray], labels: np.ndarr
     return 2 * (labels - forecasts) if earlier else labels
 
 
-def _candidate_bins(bins: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """For rows in order of their nodes, a column each with the bins of its node's candidates."""
+def _candidate_bins(
+    bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """For ``rows`` in order of their nodes, a column each with the bins of its candidates."""
     chosen = np.empty((len(features), len(nodes)), np.uint8)
-    starts = np.searchsorted(nodes, np.arange(features.shape[1] + 1)).tolist()
-    for candidates, start, end in zip(features.T, starts, starts[1:]):
+    starts = np.searchsorted(nodes, np.arange(features.shape[1], dtype=nodes.dtype)).tolist()
+    for candidates, start, end in zip(features.T, starts, [*starts[1:], len(nodes)]):
         for first in range(start, end, _TILE_ROWS):
             tile = slice(first, min(first + _TILE_ROWS, end))
-            chosen[:, tile] = bins[tile].T[candidates]
+            chosen[:, tile] = bins.take(rows[tile], axis=0).T[candidates]
     return chosen
 
 
@@ -338,17 +341,18 @@ def _add(sums: np.ndarray, nodes: np.ndarray, bins: np.ndarray, terms: np.ndarra
 
     Large nodes take the candidates in pairs, whose joint sums need half the additions.
     """
-    n_nodes, starts = sums.shape[1], nodes * N_BINS
+    n_nodes, ones = sums.shape[1], np.ones(N_BINS, complex)
     n_paired = len(bins) // 2 * 2 if len(nodes) > n_nodes * N_BINS**2 else 0
-    joint_starts = (starts * N_BINS).astype(np.min_scalar_type(n_nodes * N_BINS**2))
+    n_cells = n_nodes * (N_BINS**2 if n_paired else N_BINS)
+    starts = nodes.astype(np.min_scalar_type(n_cells)) * N_BINS
     for first in range(0, n_paired, 2):
         joint = np.zeros((n_nodes, N_BINS, N_BINS), complex)
-        cells = joint_starts + bins[first] * np.uint16(N_BINS) + bins[first + 1]
+        cells = (starts + bins[first]) * N_BINS + bins[first + 1]
         np.add.at(joint.reshape(-1), cells.astype(np.intp), terms)
-        sums[first] += joint.sum(axis=2)
-        sums[first + 1] += joint.sum(axis=1)
+        sums[first] += joint @ ones
+        sums[first + 1] += ones @ joint
     for single in range(n_paired, len(bins)):
-        np.add.at(sums[single].reshape(-1), starts + bins[single], terms)
+        np.add.at(sums[single].reshape(-1), (starts + bins[single]).astype(np.intp), terms)
 
 
 def _terms(tree: Tree, weights: np.ndarray | int, targets: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Growing trees, on random examples that are made up for these tests."""
 
+import tracemalloc
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
@@ -104,3 +105,31 @@ def test_blocks_reach_python_compressed_and_lose_nothing(binned):
     assert len(set(keys)) == len(FEATURES)
     np.testing.assert_array_equal(np.sort(labels), np.sort(LABELS[:, 3]))
     np.testing.assert_array_equal(bins[labels.argsort()], expected[LABELS[:, 3].argsort()])
+
+
+def test_a_forest_adds_up_its_drawn_rows_without_copying_them_whole():
+    rng, tree = np.random.default_rng(3), Tree(unit=1.0, seed=(66, 0, 0))
+    bins = rng.integers(N_BINS, size=(20_000, 600), dtype=np.uint8)
+    keys, labels = rng.integers(2**64, size=len(bins), dtype=np.uint64), np.ones(len(bins))
+    features, at_root = tree.candidates(600), np.zeros(len(bins), np.uint8)
+    sums = np.zeros((*features.shape, N_BINS), complex)
+    tracemalloc.start()
+    try:
+        growth._add_bootstrap(sums, tree, at_root, keys, bins, labels, features)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < bins.nbytes / 2
+
+
+@pytest.mark.parametrize("n_nodes", [1, 7, 8, 63, 64, 128])
+@pytest.mark.parametrize("rows_per_node", [3, 1100])
+def test_sums_are_exact_for_any_number_and_size_of_nodes(n_nodes, rows_per_node):
+    nodes = np.arange(n_nodes, dtype=np.uint8).repeat(rows_per_node)
+    bins = np.random.default_rng(4).integers(N_BINS, size=(3, len(nodes)), dtype=np.uint8)
+    terms = 1 + 1j * np.arange(len(nodes))
+    sums, expected = np.zeros((2, len(bins), n_nodes, N_BINS), complex)
+    growth._add(sums, nodes, bins, terms)
+    for by_node, candidate in zip(expected, bins):
+        np.add.at(by_node, (nodes, candidate), terms)
+    np.testing.assert_array_equal(sums, expected)
