@@ -107,6 +107,17 @@ def test_boosting_errors_make_no_row_per_forecast_and_skip_missing_labels(run, c
         assert row.test_rmse == (pytest.approx(row.train_rmse) if row.hour_no else None)
 
 
+def test_training_errors_make_no_row_per_forecast(run, capsys):
+    found = training_errors(run.bank, run.prepared)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    errors, scored = found.orderBy("hour_no").toPandas(), run.bank.score(run.prepared).toArrow()
+    assert set(errors.n_rows) == {len(scored)}
+    for family, name in FORECAST_CURVES.items():
+        expected = hourly_rmse(matrix(scored[name]), matrix(scored["tload_curve"]))
+        np.testing.assert_allclose(errors.train_rmse[errors.family == family], expected)
+
+
 def test_resuming_refits_only_unfinished_models_and_gets_the_same_ones(
     spark, run, bank_copy, training_file
 ):
