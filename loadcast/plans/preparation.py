@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.curves import flatten_curves, pack_blocks
 from loadcast.operators.features import Preparation, fit_behind_fences
-from loadcast.operators.fences import FENCE_MODES
+from loadcast.operators.fences import FENCE_MODES, Fences
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import disputed, group_meter_days, undisputed, with_day
 from loadcast.runtime import cached, meanwhile, write_table
@@ -30,14 +30,20 @@ _PREPARED_BLOCKS = ["dload", "load", "tload"]
 
 
 @contextmanager
-def settling(rows: DataFrame, set_aside: str) -> Iterator[DataFrame]:
-    """Provide the settled meter-days of flat rows, while writing down the rows left out."""
-    with cached(group_meter_days(rows)) as groups:
+def settling(rows: DataFrame, set_aside: str, fences: Fences | None = None) -> Iterator[DataFrame]:
+    """Provide the settled meter-days of flat rows, while writing down the rows left out.
+
+    With ``fences``, only the rows that cleaning keeps count. Those left out are looked up first and
+    cleaned afterwards, which spares screening the whole file a second time.
+    """
+    clean = fences.clean if fences else lambda kept: kept
+    with cached(group_meter_days(clean(rows))) as groups:
         # As a written table the keys have a known size: Spark broadcasts them if they are few, and
         # otherwise is free to split a hot meter-day over many tasks.
         keys = write_table(disputed(groups), f"{set_aside}/meter_days").alias("keys")
         same_key = F.expr("rows.mp_id = keys.mp_id AND rows.stat_date <=> keys.stat_date")
-        left_out = with_day(rows).alias("rows").join(keys, same_key).select("reason", "rows.*")
+        found = with_day(rows).alias("rows").join(keys, same_key)
+        left_out = clean(found.select("reason", "rows.*"))
         with meanwhile(rows.sparkSession, lambda: write_table(left_out, f"{set_aside}/rows")):
             yield undisputed(groups)
 
@@ -47,7 +53,7 @@ def prepare_training(rows: DataFrame, folder: str, fence_mode: str = "sequential
     spark, fences = rows.sparkSession, FENCE_MODES[fence_mode](rows)
     with (
         meanwhile(spark, lambda: fit_behind_fences(rows, fences)) as fitting,
-        settling(fences.clean(rows), f"{folder}/set_aside") as settled,
+        settling(rows, f"{folder}/set_aside", fences) as settled,
     ):
         preparation = fitting.result()
         preparation.save(spark, f"{folder}/preparation.json")
@@ -56,7 +62,7 @@ def prepare_training(rows: DataFrame, folder: str, fence_mode: str = "sequential
 
 def prepare_scoring(rows: DataFrame, preparation: Preparation, folder: str) -> DataFrame:
     """Apply a fitted preparation, keeping the days whose labels aren't known yet."""
-    with settling(preparation.fences.clean(rows), f"{folder}/set_aside") as settled:
+    with settling(rows, f"{folder}/set_aside", preparation.fences) as settled:
         return _write_prepared(preparation.encode(label(settled, require_labels=False)), folder)
 
 

@@ -1,12 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadcast.operators.fences import Fence, Fences
 from loadcast.operators.meter_days import group_meter_days
-from loadcast.plans import validation
+from loadcast.plans import preparation, validation
 from loadcast.queries import accuracy, cleaning, days, history, quality
 from loadcast.runtime import small_table
 from loadcast.sources.tables import read_table, table_path
@@ -85,3 +87,16 @@ def test_a_hot_meter_day_is_split_when_forecasts_are_attached(spark, tiny_dir, t
         attached = accuracy.attach_forecasts(spark, str(tmp_path))
         attached.collect()
     assert "skew=true" in plan_of(attached)
+
+
+def test_only_disputed_rows_are_screened_again_to_be_set_aside(spark, tmp_path):
+    loads = [(1, 0.1), (1, 0.2), (1, 9.0), (2, 0.1), (2, 9.0)]
+    rows = frame(spark, [reading(meter, load=load) for meter, load in loads])
+    fences = Fences([Fence("load0", lower=0.0, upper=1.0)])
+    with patch.object(preparation, "write_table", wraps=preparation.write_table) as writing:
+        with preparation.settling(rows, str(tmp_path), fences) as settled:
+            assert [row.mp_id for row in settled.collect()] == [2]
+    left_out = spark.read.parquet(f"{tmp_path}/rows").select("reason", "mp_id", "load0")
+    assert sorted(left_out.collect()) == [("conflict", 1, 0.1), ("conflict", 1, 0.2)]
+    after_join, before_join = plan_of(writing.call_args.args[0]).split("Join ")
+    assert "is_kept" in after_join and "is_kept" not in before_join
