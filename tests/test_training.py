@@ -5,6 +5,7 @@ import shutil
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -26,6 +27,7 @@ from loadcast.sources.tables import MissingColumnsError, fingerprint, read_table
 from tests.comparison import by_meter_day, matrix, run_sql
 from tests.expected import expected_for, hourly_rmse
 from tests.made_up import csv_text, reading
+from tests.sessions import Stop
 
 SMALL = TrainingSettings(forest_trees=3, forest_depth=3, boosted_trees=2, boosted_depth=2)
 BLOCKS = ["tload", "lr_tload", "rf_p_tload", "gbt_p_tload"]
@@ -184,6 +186,17 @@ def test_the_better_bank_serves_once_its_promotion_is_recorded(
     assert ModelBank.serving(spark, bank_copy.folder).labels().n_rows == found.n_train.max()
 
 
+def test_a_candidate_is_prepared_from_both_inputs_without_copying_them(
+    spark, bank_copy, training_file, scoring_file
+):
+    with patch("loadcast.plans.training.prepare_training", side_effect=Stop) as preparing:
+        with pytest.raises(Stop):
+            retrain_and_promote(spark, training_file, scoring_file, bank_copy.folder)
+    inputs = spark.read.parquet(training_file, scoring_file).inputFiles()
+    assert set(preparing.call_args.args[0].inputFiles()) == set(inputs)
+    assert ModelBank.serving(spark, bank_copy.folder) == bank_copy
+
+
 def test_resuming_refuses_another_input_or_other_settings(
     spark, bank_copy, training_file, scoring_file
 ):
