@@ -18,7 +18,7 @@ from loadcast.operators.quantiles import (
     column_quantiles,
     refine_quantiles,
 )
-from loadcast.runtime import cached, small_table
+from loadcast.runtime import cached, partitions_for, small_table
 from loadcast.sources.fitted import Fitted
 
 # The screened columns in screening order. Rainfall is exempt: it is mostly zero, so any rain would
@@ -180,9 +180,8 @@ def _evenly_dealt_vectors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Cached arrays take many times the bytes of their files, so the splits of a scan are too large.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_core = max(1, math.ceil(rows.count() * len(columns) / _PARTITION_CELLS / cores))
-    return rows.select(as_vector(columns).alias("vector")).repartition(cores * per_core)
+    n_parts = partitions_for(rows, _PARTITION_CELLS / max(len(columns), 1))
+    return rows.select(as_vector(columns).alias("vector")).repartition(n_parts)
 
 
 def _keep(rows: DataFrame, condition: Column) -> DataFrame:

@@ -23,10 +23,11 @@ from loadcast.operators.features import Preparation, fit_behind_fences
 from loadcast.operators.fences import FENCE_MODES, Fences
 from loadcast.operators.history import label
 from loadcast.operators.meter_days import disputed, group_meter_days, undisputed, with_day
-from loadcast.runtime import cached, meanwhile, write_table
+from loadcast.runtime import cached, meanwhile, partitions_for, write_table
 from loadcast.sources.files import write_document
 
 _PREPARED_BLOCKS = ["dload", "load", "tload"]
+_PARTITION_ROWS = 80_000
 
 
 @contextmanager
@@ -37,7 +38,9 @@ def settling(rows: DataFrame, set_aside: str, fences: Fences | None = None) -> I
     cleaned afterwards, which spares screening the whole file a second time.
     """
     clean = fences.clean if fences else lambda kept: kept
-    with cached(group_meter_days(clean(rows))) as groups:
+    # Spark doesn't resize the partitions of a cache. Dealt by meter, they also suit the repairs.
+    n_parts = partitions_for(rows, _PARTITION_ROWS)
+    with cached(group_meter_days(clean(rows)).repartition(n_parts, "mp_id")) as groups:
         # As a written table the keys have a known size: Spark broadcasts them if they are few, and
         # otherwise is free to split a hot meter-day over many tasks.
         keys = write_table(disputed(groups), f"{set_aside}/meter_days").alias("keys")

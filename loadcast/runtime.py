@@ -1,5 +1,6 @@
 """Helpers for running multi-step jobs: scratch space, caching and concurrent actions."""
 
+import math
 import tempfile
 import time
 import uuid
@@ -64,6 +65,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def partitions_for(rows: DataFrame, rows_each: float) -> int:
+    """A number of partitions, equally many per core, that average at most ``rows_each`` rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / rows_each / cores))
+
+
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:
     """Map ``action`` over ``items`` in threads, so that their Spark jobs share the cluster."""
     pool = ThreadPoolExecutor(max_workers=at_once)

@@ -100,3 +100,11 @@ def test_only_disputed_rows_are_screened_again_to_be_set_aside(spark, tmp_path):
     assert sorted(left_out.collect()) == [("conflict", 1, 0.1), ("conflict", 1, 0.2)]
     after_join, before_join = plan_of(writing.call_args.args[0]).split("Join ")
     assert "is_kept" in after_join and "is_kept" not in before_join
+
+
+def test_more_meter_days_make_more_cached_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "_PARTITION_ROWS", 50)
+    rows = frame(spark, [reading(meter) for meter in range(1600)])
+    with preparation.settling(rows, str(tmp_path)) as settled:
+        sizes = dict(settled.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 1600 and max(sizes) < 100
