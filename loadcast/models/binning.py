@@ -26,7 +26,7 @@ _BLOCK_FIELDS = {
 # evenly to the tasks of every later scan.
 _BLOCK_ROWS = 2_500
 _FILE_BLOCKS = 8
-_CHUNK_ROWS = 60_000
+_CHUNK_ROWS = 160_000
 
 # Every level of the trees hands all blocks to Python, which costs several times as much per byte as
 # expanding them there. They therefore stay compressed on the way.

@@ -9,9 +9,9 @@ be exact. The trees thus depend neither on partitions nor on which hours are gro
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from loadcast.models.binning import LABELS, N_BINS, TreeTrainingSet, expand_blocks, row_chunks
+from loadcast.runtime import scratch_folder
+from loadcast.sources.files import staging_folder
 
 # Rows whose bin of ``feature`` is at most ``bin`` go to the node ``left``, others to the next one.
 _NODE = np.dtype(
@@ -33,6 +35,12 @@ _TIMES_DRAWN = np.searchsorted(_AT_MOST, (np.arange(2**16) + 0.5) / 2**16).astyp
 _TASK_ROWS = 2_000_000
 _TASK_SUMS = 2**21
 
+# With this many rows per node, storing a forest's sums costs less than adding all rows up again.
+_SUBTRACTING_ROWS = 20_000
+_FILE_TREES = 10
+
+_SUMS_SCHEMA = "hour long, tree long, occupied binary, sums binary, of_parents boolean"
+
 # Rows are transposed in runs that fit the processor's cache.
 _TILE_ROWS = 512
 
@@ -42,7 +50,8 @@ class Tree:
     """A tree's ``nodes`` level by level, of which those from ``first_open`` on may still be split.
 
     Its targets are rounded to multiples of ``unit``. With a ``seed`` it is a forest's tree, which
-    sees a bootstrap of the rows and, at each node, a third of the features.
+    sees a bootstrap of the rows and, at each node, a third of the features. While it ``subtracts``, its rows
+    are still added up by all features, which changes no split.
     """
 
     unit: float
@@ -50,6 +59,12 @@ class Tree:
     seed: tuple[int, ...] | None = None
     nodes: np.ndarray = field(default_factory=lambda: np.array([_LEAF], _NODE))
     first_open: int = 0
+    subtracts: bool = False
+
+    @property
+    def sums_all(self) -> bool:
+        """Whether the open nodes get the sums of all features, and not just of their candidates."""
+        return self.seed is None or self.subtracts
 
     @property
     def n_open(self) -> int:
@@ -72,12 +87,17 @@ class Tree:
         """Among how many features a node chooses."""
         return n_features if self.seed is None else math.ceil(n_features / 3)
 
+    def sums_shape(self, n_features: int) -> tuple[int, int, int]:
+        """The numbers of features, nodes and bins by which tasks add up the rows."""
+        n_summed = n_features if self.sums_all else self.n_candidates(n_features)
+        return n_summed, int(self.summed().sum()), N_BINS
+
     def summed(self) -> np.ndarray:
         """Which open nodes have their rows added up.
 
         Where nodes share their features, the larger of two siblings is its parent less the other.
         """
-        if self.seed is not None or not self.first_open:
+        if not (self.sums_all and self.first_open):
             return np.ones(self.n_open, bool)
         left, right = self.nodes["sum"].real[self.first_open :].reshape(-1, 2).T
         return np.column_stack([left <= right, left > right]).ravel()
@@ -108,6 +128,17 @@ Ensembles = dict[int, list[Tree]]
 Bundle = dict[int, int]
 
 
+@dataclass(frozen=True)
+class _Parents:
+    """The sums of the nodes that were split last, by hour and tree.
+
+    Those of boosted trees are few, and are ``collected``. Those of forests are ``stored``.
+    """
+
+    collected: dict[tuple[int, int], dict] = field(default_factory=dict)
+    stored: Sequence[DataFrame] = ()
+
+
 def grow_forests(
     data: TreeTrainingSet, hours: Sequence[int], n_trees: int, depth: int, seed: int, n_parts: int
 ) -> Ensembles:
@@ -143,20 +174,31 @@ def _unit(data: TreeTrainingSet, hour: int, earlier: Sequence[Tree]) -> float:
 def _grow(data: TreeTrainingSet, ensembles: Ensembles, depth: int, n_parts: int) -> None:
     """Split the open nodes of all trees, level by level, until the trees have the given depth."""
     every_tree = [tree for trees in ensembles.values() for tree in trees]
-    parents = {}
-    for levels_left in range(depth, 0, -1) or [0]:
-        if any(tree.n_open for tree in every_tree):
-            parents = _grow_level(data, ensembles, parents, n_parts, levels_left)
+    last_subtracting = min(depth, (data.n_rows // _SUBTRACTING_ROWS).bit_length()) - 1
+    spark, parents = data.blocks.sparkSession, _Parents()
+    with staging_folder(spark, scratch_folder(spark, "sums")) as folder:
+        for level in range(max(depth, 1)):
+            for tree in every_tree:
+                tree.subtracts = tree.seed is not None and max(level, 1) <= last_subtracting
+            if any(tree.n_open for tree in every_tree):
+                stores = every_tree[0].subtracts and level < last_subtracting
+                path = f"{folder}/{level}" if stores else None
+                parents = _grow_level(data, ensembles, parents, n_parts, depth - level, path)
     for tree in every_tree:
         tree.first_open = len(tree.nodes)
 
 
 def _grow_level(
-    data: TreeTrainingSet, ensembles: Ensembles, parents: dict, n_parts: int, levels_left: int
-) -> dict:
-    """Add a level. Takes, and returns for the next level, the sums of boosted trees' parents."""
+    data: TreeTrainingSet,
+    ensembles: Ensembles,
+    parents: _Parents,
+    n_parts: int,
+    levels_left: int,
+    path: str | None,
+) -> _Parents:
+    """Add a level, and return the sums that the next one needs, stored at ``path`` if given."""
     n_features, context = len(data.borders), data.blocks.sparkSession.sparkContext
-    shared, shared_parents = context.broadcast(ensembles), context.broadcast(parents)
+    shared, shared_parents = context.broadcast(ensembles), context.broadcast(parents.collected)
     n_bins = [len(borders) + 1 for borders in data.borders]
 
     def add_up(hours: list[int], stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,26 +210,35 @@ def _grow_level(
         hour, number = (value.as_py() for value in key)
         tree = shared.value[hour][number]
         sums = _merged_sums(tree, n_features, parts, shared_parents.value.get((hour, number)))
-        level = _split(tree, sums, tree.candidates(n_features), may_split=levels_left > 0)
-        kept = (level["left"][: tree.n_open] >= 0) & (tree.seed is None and levels_left > 1)
-        yield _one_row(hour=hour, tree=number, nodes=level.tobytes(), sums=sums[:, kept].tobytes())
+        features = tree.candidates(n_features)
+        offered = sums[features, np.arange(tree.n_open)] if tree.subtracts else sums
+        level = _split(tree, offered, features, may_split=levels_left > 0)
+        needed = bool(path) or (tree.seed is None and levels_left > 1)
+        kept = _sparse(sums[:, (level["left"][: tree.n_open] >= 0) & needed])
+        yield _one_row(hour=hour, tree=number, **kept, of_parents=True, nodes=level.tobytes())
 
     sums = [
         blocks.select("key", "bins", *(LABELS[hour] for hour in hours)).mapInArrow(
-            partial(add_up, hours), "hour long, tree long, occupied binary, sums binary"
+            partial(add_up, hours), _SUMS_SCHEMA
         )
         for hours, blocks in divide_work(data, ensembles, n_parts)
     ]
-    by_tree = reduce(DataFrame.union, sums).groupBy("hour", "tree")
-    levels = by_tree.applyInArrow(choose, "hour long, tree long, nodes binary, sums binary")
-    next_parents = {}
-    for hour, number, level, kept in levels.collect():
-        tree, next_parents[hour, number] = ensembles[hour][number], kept
+    by_tree = reduce(DataFrame.union, [*sums, *parents.stored]).groupBy("hour", "tree")
+    levels, stored = by_tree.applyInArrow(choose, f"{_SUMS_SCHEMA}, nodes binary"), []
+    if path:
+        # The rows are large, and a task holds those of a whole file at a time.
+        levels.write.option("maxRecordsPerFile", _FILE_TREES).parquet(path)
+        table = levels.sparkSession.read.schema(levels.schema).parquet(path)
+        stored = [table.where("length(sums) > 0").drop("nodes")]
+        levels = table.select("hour", "tree", "nodes")
+    collected = {(row.hour, row.tree): row.asDict() for row in levels.collect()}
+    for (hour, number), row in collected.items():
+        tree = ensembles[hour][number]
         settled, tree.first_open = tree.nodes[: tree.first_open], len(tree.nodes)
-        tree.nodes = np.concatenate([settled, np.frombuffer(level, _NODE)])
+        tree.nodes = np.concatenate([settled, np.frombuffer(row.pop("nodes"), _NODE)])
     shared.destroy()
     shared_parents.destroy()
-    return next_parents
+    return _Parents({key: row for key, row in collected.items() if row.get("sums")}, stored)
 
 
 def divide_work(
@@ -200,7 +251,7 @@ def divide_work(
     """
     hours = [hour for hour, trees in ensembles.items() if any(tree.n_open for tree in trees)]
     trees = (tree for hour in hours for tree in ensembles[hour])
-    n_sums = N_BINS * sum(tree.n_open * tree.n_candidates(len(data.borders)) for tree in trees)
+    n_sums = sum(math.prod(tree.sums_shape(len(data.borders))) for tree in trees)
     n_groups = min(len(hours), math.ceil(n_sums / _TASK_SUMS))
     n_tasks = 2 * data.blocks.sparkSession.sparkContext.defaultParallelism
     n_parts = max(n_parts, math.ceil(n_tasks / n_groups), math.ceil(data.n_rows / _TASK_ROWS))
@@ -211,77 +262,116 @@ def _add_up(
     shared: Broadcast, hours: Sequence[int], n_bins: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each growing tree of the hours, one row with the sums of a partition that aren't zero."""
-    growing, n_features, bundles = {}, len(n_bins), bundle_features(n_bins)
+    growing, n_features = {}, len(n_bins)
     for hour in hours:
         for number, tree in enumerate(shared.value[hour]):
             if tree.n_open:
-                features = tree.candidates(n_features)
-                sums = np.zeros((*features.shape, N_BINS), complex)
-                growing[hour, number] = tree, features, sums
-    boosted = any(tree.seed is None for tree, _, _ in growing.values())
-    for keys, bins, *labels in row_chunks(batches):
+                sums = np.zeros(tree.sums_shape(n_features), complex)
+                growing[hour, number] = tree, tree.candidates(n_features), sums
+
+    def add_chunk(keys: np.ndarray, bins: np.ndarray, *labels: np.ndarray) -> None:
         rows, at_root = np.arange(len(keys)), np.zeros(len(keys), np.uint8)
         by_feature = _candidate_bins(bins, rows, at_root, np.arange(n_features)[:, None])
-        turns = list(map(_turns, by_feature))
-        coded = [(bundle, _joint_bins(bundle, by_feature)) for bundle in bundles if boosted]
+        turns = list(map(_turns, by_feature, n_bins))
+        coded = cache(partial(_bundled_bins, by_feature, n_bins))
         for (hour, number), (tree, features, sums) in growing.items():
             targets, leaves = labels[hours.index(hour)], tree.leaves(turns, len(keys))
             if tree.seed is None:
-                gradient = _gradient(shared.value[hour][:number], turns, targets)
-                _add_all(sums, tree, leaves, coded, gradient)
+                targets = _gradient(shared.value[hour][:number], turns, targets)
+            if tree.sums_all:
+                _add_all(sums, tree, leaves, keys, coded, targets)
             else:
                 _add_bootstrap(sums, tree, leaves, keys, bins, targets, features)
+
+    for chunk in row_chunks(batches):
+        add_chunk(*chunk)
     for (hour, number), (_, _, sums) in growing.items():
-        occupied = sums.real > 0
-        cells = {"occupied": np.packbits(occupied).tobytes(), "sums": sums[occupied].tobytes()}
-        yield _one_row(hour=hour, tree=number, **cells)
+        yield _one_row(hour=hour, tree=number, **_sparse(sums), of_parents=False)
 
 
 def _one_row(**cells: int | bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([cells])
 
 
-def bundle_features(n_bins: Sequence[int]) -> list[Bundle]:
+def _sparse(sums: np.ndarray) -> dict[str, bytes]:
+    """The ``sums`` that aren't zero, and a bit for each cell that says if it is ``occupied``."""
+    occupied = sums.real > 0
+    return {"occupied": np.packbits(occupied).tobytes(), "sums": sums[occupied].tobytes()}
+
+
+def _add_sparse(sums: np.ndarray, part: dict) -> None:
+    occupied = np.unpackbits(np.frombuffer(part["occupied"], np.uint8)).view(bool)
+    sums[occupied.reshape(sums.shape)] += np.frombuffer(part["sums"], complex)
+
+
+def bundle_features(n_bins: Sequence[int], most_bins: int) -> list[Bundle]:
     """Runs of features with few enough joint bins for one addition per row to serve them all."""
     bundles = [{}]
     for feature, size in enumerate(n_bins):
         # Counting a constant feature as two bins keeps the number of a bundle's axes small.
-        if math.prod(bundles[-1].values()) * max(size, 2) > N_BINS**2:
+        if math.prod(bundles[-1].values()) * max(size, 2) > most_bins:
             bundles.append({})
         bundles[-1][feature] = max(size, 2)
     return bundles
 
 
-def _joint_bins(bundle: Bundle, by_feature: np.ndarray) -> np.ndarray:
-    """Each row's bins of the bundled features, as the digits of one number."""
-    joint = np.zeros(by_feature.shape[1], np.uint16)
-    for feature, size in bundle.items():
-        joint = joint * size + by_feature[feature]
-    return joint
+def _bundled_bins(
+    by_feature: np.ndarray, n_bins: Sequence[int], most_bins: int
+) -> list[tuple[Bundle, np.ndarray]]:
+    """The bundles, each with every row's bins of its features as the digits of one number."""
+    coded = []
+    for bundle in bundle_features(n_bins, most_bins):
+        first, *others = bundle
+        joint = by_feature[first].astype(np.min_scalar_type(most_bins), copy=False)
+        for feature in others:
+            joint = joint * bundle[feature] + by_feature[feature]
+        coded.append((bundle, joint))
+    return coded
 
 
 def _add_all(
     sums: np.ndarray,
     tree: Tree,
     leaves: np.ndarray,
-    coded: Sequence[tuple[Bundle, np.ndarray]],
+    keys: np.ndarray,
+    coded: Callable[[int], Sequence[tuple[Bundle, np.ndarray]]],
     targets: np.ndarray,
 ) -> None:
-    """Add the rows of a boosted tree's summed nodes, by the joint bins of every bundle."""
-    summed = np.flatnonzero(tree.summed())
+    """Add the rows of a tree's summed nodes, by the joint bins of every bundle.
+
+    ``coded`` gives the bundles of a size. Large ones need fewer additions, and pay for large nodes.
+    """
+    n_nodes, times = sums.shape[1], _times_drawn(tree, keys)
     is_summed = np.append(np.zeros(tree.first_open, bool), tree.summed())
-    rows, n_cells = np.flatnonzero(is_summed.take(leaves)), len(summed) * N_BINS**2
-    node_starts = ((is_summed.cumsum() - is_summed) * N_BINS**2).astype(np.min_scalar_type(n_cells))
-    starts, terms = node_starts.take(leaves.take(rows)), _terms(tree, 1, targets.take(rows))
-    for bundle, joint_bins in coded:
-        joint = np.zeros((len(summed), N_BINS**2), complex)
-        cells = starts + joint_bins.take(rows) if tree.first_open else joint_bins
+    rows = np.flatnonzero(_pick(is_summed, leaves) & (times > 0))
+    width = N_BINS**2 if len(rows) > n_nodes * N_BINS**2 // 2 else N_BINS
+    node_starts = (is_summed.cumsum() - is_summed) * width
+    starts = _pick(node_starts.astype(np.min_scalar_type(n_nodes * width)), _pick(leaves, rows))
+    terms, ones = _terms(tree, _pick(times, rows), _pick(targets, rows)), np.ones(width, complex)
+    for bundle, joint_bins in coded(width):
+        joint = np.zeros((n_nodes, width), complex)
+        cells = starts + (_pick(joint_bins, rows) if len(rows) < len(keys) else joint_bins)
         np.add.at(joint.reshape(-1), cells.astype(np.intp), terms)
+        *leading, (last, last_size) = bundle.items()
         joint = joint[:, : math.prod(bundle.values())]
-        for feature, size in bundle.items():
-            by_bin = joint.reshape(len(summed), size, -1)
-            sums[feature, summed, :size] += by_bin.sum(axis=2)
-            joint = by_bin.sum(axis=1)
+        for feature, size in leading:
+            by_bin = joint.reshape(n_nodes, size, -1)
+            sums[feature, :, :size] += by_bin @ ones[: by_bin.shape[2]]
+            joint = ones[:size] @ by_bin
+        sums[last, :, :last_size] += joint
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist, for which this mode is the fastest."""
+    return values.take(places, mode="wrap")
+
+
+def _times_drawn(tree: Tree, keys: np.ndarray) -> np.ndarray:
+    """How often each row counts in the tree: once if it is boosted, else as in its bootstrap."""
+    if tree.seed is None:
+        return np.ones(len(keys), np.uint8)
+    multiplier = np.random.default_rng(tree.seed).integers(2**64, dtype=np.uint64) | 1
+    return _pick(_TIMES_DRAWN, (keys * multiplier >> 48).view(np.int64))
 
 
 def _add_bootstrap(
@@ -294,8 +384,7 @@ def _add_bootstrap(
     features: np.ndarray,
 ) -> None:
     """Add the rows that a forest's tree draws, by the candidate ``features`` of their nodes."""
-    multiplier = np.random.default_rng(tree.seed).integers(2**64, dtype=np.uint64) | 1
-    times = _TIMES_DRAWN.take((keys * multiplier >> 48).view(np.int64))
+    times = _times_drawn(tree, keys)
     rows = np.flatnonzero((times > 0) & (leaves >= tree.first_open))
     rows = rows.take(leaves.take(rows).argsort(kind="stable"))
     nodes = leaves.take(rows) - tree.first_open
@@ -303,15 +392,17 @@ def _add_bootstrap(
     _add(sums, nodes, chosen, _terms(tree, times.take(rows), targets.take(rows)))
 
 
-def _turns(bins: np.ndarray) -> np.ndarray:
+def _turns(bins: np.ndarray, n_bins: int) -> np.ndarray:
     """For each bin of a feature, a bit per row that is set if the row lies in a higher one.
 
     Bins are compared binary digit by binary digit, from the lowest, for all rows at once.
     """
-    above = np.zeros((1, 1), np.uint8)
-    for digit in range((N_BINS - 1).bit_length()):
-        has_digit = np.packbits(bins & 2**digit)
-        above = np.concatenate([has_digit | above, has_digit & above])
+    n_digits = (n_bins - 1).bit_length()
+    above = np.zeros((2**n_digits, math.ceil(len(bins) / 8)), np.uint8)
+    for digit in range(n_digits):
+        has_digit, so_far = np.packbits(bins & 2**digit), above[: 2**digit]
+        np.bitwise_and(has_digit, so_far, out=above[2**digit : 2 ** (digit + 1)])
+        so_far |= has_digit
     return above
 
 
@@ -319,7 +410,7 @@ def _gradient(earlier: Sequence[Tree], turns: list[np.ndarray], labels: np.ndarr
     """The next boosted tree's targets. The squared error falls by twice the residual."""
     forecasts = np.zeros(len(labels))
     for tree in earlier:
-        forecasts += (tree.weight * tree.means()).take(tree.leaves(turns, len(labels)))
+        forecasts += _pick(tree.weight * tree.means(), tree.leaves(turns, len(labels)))
     return 2 * (labels - forecasts) if earlier else labels
 
 
@@ -355,23 +446,29 @@ def _add(sums: np.ndarray, nodes: np.ndarray, bins: np.ndarray, terms: np.ndarra
         np.add.at(sums[single].reshape(-1), (starts + bins[single]).astype(np.intp), terms)
 
 
-def _terms(tree: Tree, weights: np.ndarray | int, targets: np.ndarray) -> np.ndarray:
+def _terms(tree: Tree, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     terms = np.empty(len(targets), complex)
     terms.real, terms.imag = weights, np.rint(targets / tree.unit) * tree.unit * weights
     return terms
 
 
 def _merged_sums(
-    tree: Tree, n_features: int, parts: Iterator[pa.RecordBatch], parents: bytes | None
+    tree: Tree, n_features: int, parts: Iterator[pa.RecordBatch], parents: dict | None
 ) -> np.ndarray:
-    """A tree's sums over all partitions, by candidate, open node and bin."""
-    sums = np.zeros((tree.n_candidates(n_features), tree.n_open, N_BINS), complex)
+    """A tree's sums over all partitions, by summed feature, open node and bin.
+
+    The sums of the ``parents`` come among the ``parts`` if they were stored.
+    """
+    added, whole = np.zeros((2, *tree.sums_shape(n_features)), complex)
     for part in (part for batch in parts for part in batch.to_pylist()):
-        occupied = np.unpackbits(np.frombuffer(part["occupied"], np.uint8)).view(bool)
-        sums[occupied.reshape(sums.shape)] += np.frombuffer(part["sums"], complex)
+        _add_sparse(whole if part["of_parents"] else added, part)
     if parents:
-        whole, summed = np.frombuffer(parents, complex), tree.summed()
-        sums[:, ~summed] = whole.reshape(len(sums), -1, N_BINS) - sums[:, summed]
+        _add_sparse(whole, parents)
+    summed = tree.summed()
+    if summed.all():
+        return added
+    sums = np.empty((len(added), tree.n_open, N_BINS), complex)
+    sums[:, summed], sums[:, ~summed] = added, whole - added
     return sums
 
 

@@ -133,3 +133,22 @@ def test_sums_are_exact_for_any_number_and_size_of_nodes(n_nodes, rows_per_node)
     for by_node, candidate in zip(expected, bins):
         np.add.at(by_node, (nodes, candidate), terms)
     np.testing.assert_array_equal(sums, expected)
+
+
+@pytest.mark.parametrize("rows_per_node", [1, 600])
+def test_large_forests_subtract_siblings_and_stay_the_same(binned, monkeypatch, rows_per_node):
+    n_summed = []
+
+    def counted(data, ensembles, n_parts):
+        n_summed.append(ensembles[5][0].summed().sum())
+        return divide_work(data, ensembles, n_parts)
+
+    def trees():
+        forests = grow_forests(binned, [0, 5], n_trees=2, depth=4, seed=66, n_parts=2)
+        return [tree.nodes.tobytes() for tree in forests[0] + forests[5]]
+
+    expected = trees()
+    monkeypatch.setattr(growth, "_SUBTRACTING_ROWS", rows_per_node)
+    monkeypatch.setattr(growth, "divide_work", counted)
+    assert trees() == expected
+    assert n_summed == [1, 1, 2, 4 if rows_per_node == 1 else 8]
