@@ -61,9 +61,9 @@ def tree_training_set(examples: DataFrame) -> TreeTrainingSet:
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            bins = list(map(np.searchsorted, borders, to_matrix(batch["features"]).T))
+            bins = bin_features(to_matrix(batch["features"]), borders)
             labels = to_matrix(batch["tload_curve"])
-            columns = [batch["key"].to_numpy(), np.column_stack(bins).astype(np.uint8), *labels.T]
+            columns = [batch["key"].to_numpy(), bins, *labels.T]
             for start in range(0, len(batch), _BLOCK_ROWS):
                 rows = slice(start, start + _BLOCK_ROWS)
                 block = [_compress(column[rows].tobytes()) for column in columns]
@@ -81,6 +81,15 @@ def tree_training_set(examples: DataFrame) -> TreeTrainingSet:
     return TreeTrainingSet(blocks, n_rows, borders, lowest, highest)
 
 
+def bin_features(features: np.ndarray, borders: list[np.ndarray]) -> np.ndarray:
+    """The number of borders below each value. With so few, comparing all beats a search."""
+    bins = np.empty(features.shape, np.uint8)
+    for feature, limits in enumerate(borders):
+        above = np.ascontiguousarray(features[:, feature]) > limits[:, None]
+        bins[:, feature] = above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return bins
+
+
 def expand_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stored blocks of keys, bins and some labels, decompressed one at a time."""
     for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
 from loadcast.layout import HOURS
-from loadcast.models import growth
+from loadcast.models import binning, growth
 from loadcast.models.binning import N_BINS, expand_blocks, row_chunks, tree_training_set
 from loadcast.models.families import TrainingSettings, make_family
 from loadcast.models.growth import Tree, divide_work, grow_boosted, grow_forests
@@ -152,3 +152,10 @@ def test_large_forests_subtract_siblings_and_stay_the_same(binned, monkeypatch,
     monkeypatch.setattr(growth, "divide_work", counted)
     assert trees() == expected
     assert n_summed == [1, 1, 2, 4 if rows_per_node == 1 else 8]
+
+
+def test_comparing_with_all_borders_gives_the_bins_of_a_search():
+    borders = [np.arange(-n, n, 2) / 20 for n in (N_BINS - 1, 7, 1, 0, 2, 2)]
+    expected = np.column_stack(list(map(np.searchsorted, borders, FEATURES.T)))
+    assert np.isin(FEATURES[:, 0], borders[0]).any()
+    np.testing.assert_array_equal(binning.bin_features(FEATURES, borders), expected)
