@@ -6,19 +6,21 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.values import as_vector, double_sql, is_finite_sql, with_opaque_column
+from loadcast.functions.values import double_sql, is_finite_sql, with_opaque_column
 from loadcast.layout import LOADS, hourly
 from loadcast.operators.quantiles import (
     QUARTILES,
     Quantiles,
     Screen,
     column_quantiles,
+    ranked_blocks,
     refine_quantiles,
 )
-from loadcast.runtime import cached, partitions_for, small_table
+from loadcast.runtime import small_table
 from loadcast.sources.fitted import Fitted
 
 # The screened columns in screening order. Rainfall is exempt: it is mostly zero, so any rain would
@@ -35,7 +37,7 @@ FENCED_COLUMNS = [
 ]
 APPROXIMATE_RANK_ERROR = 0.001
 
-_PARTITION_CELLS = 8_000_000
+_PARTITION_CELLS = 4_000_000
 _LIMITS_SCHEMA = "q1 double, q3 double, lower_fence double, upper_fence double"
 
 
@@ -147,11 +149,11 @@ def fit_sequential_fences(
     argument shows that the loop ends. As a fence barely moves the quartiles after it, that usually
     takes four to six passes.
     """
-    with cached(_evenly_dealt_vectors(rows, columns)) as vectors:
+    with ranked_blocks(rows, columns, _PARTITION_CELLS) as blocks:
         unknown = [Quantiles()] * len(columns)
-        guess = refine_quantiles(vectors, unknown, QUARTILES, _screen_by_chunk(rule))
+        guess = refine_quantiles(blocks, unknown, QUARTILES, _screen_by_block(rule))
         while True:
-            found = refine_quantiles(vectors, guess, QUARTILES, _screen_by_guess(rule, guess))
+            found = refine_quantiles(blocks, guess, QUARTILES, _screen_by_guess(rule, guess))
             unchanged = all(new.values == old.values for new, old in zip(found, guess))
             if unchanged and not any(column.uncertain_ranks for column in found):
                 return _fences(columns, found, rule)
@@ -175,29 +177,25 @@ FENCE_MODES = {
 }
 
 
-def _evenly_dealt_vectors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row's columns as one array, in as many partitions per core as keep each one small.
-
-    Cached arrays take many times the bytes of their files, so the splits of a scan are too large.
-    """
-    n_parts = partitions_for(rows, _PARTITION_CELLS / max(len(columns), 1))
-    return rows.select(as_vector(columns).alias("vector")).repartition(n_parts)
-
-
 def _keep(rows: DataFrame, condition: Column) -> DataFrame:
     # The optimizer restates a filter for every combination of renamed or cast columns in it. With
     # a hundred such columns, planning would never end.
     return with_opaque_column(rows, "is_kept", condition).where("is_kept").drop("is_kept")
 
 
-def _screen_by_chunk(rule: FenceRule) -> Screen:
-    """For the first guess, let each chunk of rows fit rough fences of its own."""
-    return lambda _, values: rule.limits(values[len(values) // 4], values[len(values) * 3 // 4])
+def _screen_by_block(rule: FenceRule) -> Screen:
+    """For the first guess, let each block of rows fit rough fences of its own."""
+
+    def limits(_: int, values: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+        ranks = counts.sum() * np.array([1, 3]) // 4
+        return rule.limits(*values[np.searchsorted(counts.cumsum(), ranks, side="right")])
+
+    return limits
 
 
 def _screen_by_guess(rule: FenceRule, guess: Sequence[Quantiles]) -> Screen:
     limits = [rule.limits(*q.values) if q.values else (-math.inf, math.inf) for q in guess]
-    return lambda position, _: limits[position]
+    return lambda position, *_: limits[position]
 
 
 def _fences(columns: Sequence[str], quartiles: Sequence[Quantiles], rule: FenceRule) -> Fences:

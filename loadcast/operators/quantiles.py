@@ -6,11 +6,14 @@ geometrically away from it, and each records its count and its smallest and larg
 of a given rank is known exactly once it is the first, the last or the only value of its bin, which
 takes two to four passes. Only bins are shuffled, and only those at the wanted ranks are collected.
 
+The input is read and sorted only once, into blocks in which each pass merely counts.
+
 All exact quantiles interpolate linearly at the zero-based position ``(n - 1) * p``.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +23,19 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.matrices import column_chunks
 from loadcast.functions.values import as_vector, double_sql
-from loadcast.runtime import spread
+from loadcast.runtime import scratch_folder
+from loadcast.sources.files import staging_folder
 
 QUARTILES = (0.25, 0.75)
 
-# Given a column's position and a chunk's sorted values, the range in which rows must lie to count
-# in later columns.
-Screen = Callable[[int, np.ndarray], tuple[float, float]]
+# Given a column's position, and a block's ascending values with their counts, the range in which
+# rows must lie to count in later columns.
+Screen = Callable[[int, np.ndarray, np.ndarray], tuple[float, float]]
 
 _CHUNK_CELLS = 4_000_000
+# A place among a block's distinct values takes two bytes.
+_BLOCK_ROWS = 2**16
+_BLOCK_FIELDS = ["sizes", "distinct_values", "places"]
 _FIRST_BINS_PER_OCTAVE = 1024
 _LATER_BINS_PER_OCTAVE = 16
 _BIN_FIELDS = {
@@ -54,9 +61,23 @@ class Quantiles:
     n_screened: int = 0
 
 
-def value_vectors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of each row as one array, which reaches NumPy far faster than many columns."""
-    return spread(rows.select(as_vector(columns).alias("vector")))
+@contextmanager
+def ranked_blocks(rows: DataFrame, columns: Sequence[str], cells: int) -> Iterator[DataFrame]:
+    """Provide the columns as a temporary table, with a row and a file per block of up to ``cells``.
+
+    A block has each column's ``distinct_values`` in ascending order, how many these are (``sizes``)
+    and the ``places`` of the rows' values among them. Infinity stands for all that aren't finite.
+    """
+    spark, cells = rows.sparkSession, min(cells, _BLOCK_ROWS * len(columns))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_ranked_block, column_chunks(batches, cells))
+
+    schema = ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
+    blocks = rows.select(as_vector(columns).alias("vector")).mapInArrow(rank, schema)
+    with staging_folder(spark, scratch_folder(spark, "ranked")) as folder:
+        blocks.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/blocks", compression="none")
+        yield spark.read.schema(schema).parquet(f"{folder}/blocks")
 
 
 def column_quantiles(
@@ -68,16 +89,18 @@ def column_quantiles(
     """Each column's quantiles at ascending ``probabilities``; exact by default.
 
     ``rank_error`` is the share of a column's values by which an estimate may be off. Each pass
-    reads only the columns that aren't good enough yet.
+    counts only the columns that aren't good enough yet.
     """
-    found = dict.fromkeys(columns, Quantiles())
-    pending = list(columns)
-    while pending:
-        previous = [found[name] for name in pending]
-        refined = refine_quantiles(value_vectors(rows, pending), previous, probabilities)
-        found.update(zip(pending, refined))
-        pending = [c for c in pending if found[c].uncertain_ranks > rank_error * found[c].n_values]
-    return list(found.values())
+    if not columns:
+        return []
+    found, pending = [Quantiles()] * len(columns), range(len(columns))
+    with ranked_blocks(rows, columns, _CHUNK_CELLS) as blocks:
+        while pending:
+            refined = refine_quantiles(blocks, found, probabilities, positions=pending)
+            found = [refined[at] if at in pending else old for at, old in enumerate(found)]
+            doubtful = [q.uncertain_ranks > rank_error * q.n_values for q in found]
+            pending = np.flatnonzero(doubtful).tolist()
+    return found
 
 
 def holds_rank(probabilities: Sequence[float]) -> Column:
@@ -87,27 +110,28 @@ def holds_rank(probabilities: Sequence[float]) -> Column:
 
 
 def refine_quantiles(
-    vectors: DataFrame,
+    blocks: DataFrame,
     previous: Sequence[Quantiles],
     probabilities: Sequence[float],
     screen: Screen | None = None,
+    positions: Sequence[int] | None = None,
 ) -> list[Quantiles]:
-    """Improve the estimates for all columns of :func:`value_vectors` in one pass.
+    """Improve the estimates for the columns of :func:`ranked_blocks`, all or at ``positions``.
 
     With a ``screen``, a row that falls outside a column's range is left out of all later columns,
     and ``n_screened`` counts these rows.
     """
-    centres = [column.values for column in previous]
+    centres = {at: previous[at].values for at in positions or range(len(previous))}
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in column_chunks(batches, _CHUNK_CELLS):
-            if parts := list(_chunk_bins(chunk, centres, screen)):
+        for block in (block for batch in batches for block in zip(*batch.columns)):
+            if parts := list(_block_bins([cell.as_buffer() for cell in block], centres, screen)):
                 yield pa.record_batch(list(map(np.concatenate, zip(*parts))), list(_BIN_FIELDS))
 
     column = Window.partitionBy("position").orderBy("low")
     whole_column = column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     deciding_bins = (
-        vectors.mapInArrow(histograms, ", ".join(map(" ".join, _BIN_FIELDS.items())))
+        blocks.mapInArrow(histograms, ", ".join(map(" ".join, _BIN_FIELDS.items())))
         .groupBy("position", "bin")
         .agg(
             F.sum("n").alias("n"),
@@ -130,31 +154,45 @@ def refine_quantiles(
     return [_read_quantiles(bins, probabilities) for bins in by_column]
 
 
-def _chunk_bins(chunk: np.ndarray, centres: Sequence, screen: Screen | None) -> Iterator[tuple]:
-    """The occupied bins of each column of a transposed chunk, as one array per bin field."""
-    counted = np.ones(chunk.shape[1], dtype=bool)
+def _ranked_block(chunk: np.ndarray) -> pa.RecordBatch:
+    """A transposed chunk of rows as one block."""
+    distinct, places = [], np.empty(chunk.shape, np.uint16)
     for position, cells in enumerate(chunk):
-        present = np.isfinite(cells)
-        values = np.sort(cells[present & counted])
-        if not len(values):
+        coded = pa.array(np.where(np.isfinite(cells), cells, np.inf)).dictionary_encode()
+        values, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        places[position] = ranks.take(coded.indices.to_numpy())
+        distinct.append(values)
+    parts = np.array(list(map(len, distinct)), np.int64), np.concatenate(distinct), places
+    return pa.record_batch([[part.tobytes()] for part in parts], _BLOCK_FIELDS)
+
+
+def _block_bins(block: list[pa.Buffer], centres: dict, screen: Screen | None) -> Iterator[tuple]:
+    """The occupied bins of each column of a block that has ``centres``, as an array per field."""
+    sizes, distinct, places = map(np.frombuffer, block, (np.int64, np.float64, np.uint16))
+    distinct, places = np.split(distinct, sizes.cumsum()[:-1]), places.reshape(len(sizes), -1)
+    counted = np.ones(places.shape[1], dtype=bool)
+    for position, estimates in centres.items():
+        counts = np.bincount(places[position][counted], minlength=sizes[position])
+        present = np.flatnonzero((counts > 0) & np.isfinite(distinct[position]))
+        if not len(present):
             continue
-        lower, upper = screen(position, values) if screen else (-np.inf, np.inf)
-        counted &= ~(present & ((cells < lower) | (cells > upper)))
-
-        distinct = _run_starts(values)
-        numbers = _bin_numbers(values[distinct], centres[position])
-        occupied = _run_starts(numbers)
-        starts = distinct[occupied]
-        ends = np.append(starts[1:], len(values))
-        inside = np.searchsorted(values, lower), np.searchsorted(values, upper, side="right")
-        n_inside = np.clip(ends, *inside) - np.clip(starts, *inside)
+        values, counts = distinct[position][present], counts[present]
+        lower, upper = screen(position, values, counts) if screen else (-np.inf, np.inf)
+        outside = (values < lower) | (values > upper)
+        if outside.any():
+            passes = np.ones(sizes[position], dtype=bool)
+            passes[present[outside]] = False
+            counted &= passes.take(places[position])
+
+        numbers = _bin_numbers(values, estimates)
+        starts = _run_starts(numbers)
         yield (
             np.full(len(starts), position),
-            numbers[occupied],
-            ends - starts,
-            ends - starts - n_inside,
+            numbers[starts],
+            np.add.reduceat(counts, starts),
+            np.add.reduceat(counts * outside, starts),
             values[starts],
-            values[ends - 1],
+            values[np.append(starts[1:], len(values)) - 1],
         )
 
 

@@ -18,6 +18,7 @@ from loadcast.operators.quantiles import refine_quantiles
 from loadcast.plans.cleaning import clean
 from loadcast.queries.cleaning import approx_outlier_filter
 from loadcast.queries.cleaning_sql import PER_METER_FENCES
+from loadcast.sources.files import is_file
 from loadcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import INF, NAN, frame, reading
@@ -114,3 +115,20 @@ def test_more_rows_make_more_cached_partitions_rather_than_larger_ones(spark, mo
     monkeypatch.setattr("loadcast.operators.fences.refine_quantiles", measured)
     [fence] = fit_sequential_fences(spark.range(6001).selectExpr("double(id) x"), ["x"]).steps
     assert (fence.q1, fence.q3) == (1500, 4500) and max(largest) <= 500
+
+
+def test_passes_read_small_ranked_blocks_that_are_removed_afterwards(spark, monkeypatch):
+    sizes, files = [], set()
+
+    def measured(blocks, *args):
+        sizes.append([len(row.places) // 2 for row in blocks.collect()])
+        files.update(blocks.inputFiles())
+        return refine_quantiles(blocks, *args)
+
+    monkeypatch.setattr("loadcast.operators.fences._PARTITION_CELLS", 500)
+    monkeypatch.setattr("loadcast.operators.fences.refine_quantiles", measured)
+    rows = spark.range(6001, numPartitions=1).selectExpr("double(id) x")
+    [fence] = fit_sequential_fences(rows, ["x"]).steps
+    assert (fence.q1, fence.q3) == (1500, 4500)
+    assert all(sorted(found) == [1] + [500] * 12 for found in sizes)
+    assert len(files) == 13 and not any(is_file(spark, path) for path in files)
