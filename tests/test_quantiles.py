@@ -86,3 +86,16 @@ def test_approx_error_quantiles(spark, sample_dir):
         assert row.n_pairs == len(values)
         for estimate, probability in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
             assert_rank_error_within(values, estimate, probability, 0.005)
+
+
+def test_the_input_is_read_once_however_many_passes_it_takes(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(100_001, numPartitions=1).selectExpr("1e9 + id AS x")
+    (found,) = column_quantiles(rows.mapInArrow(counted, rows.schema), ["x"])
+    assert found.values == (1e9 + 25_000, 1e9 + 75_000) and n_read.value == 100_001
