@@ -107,6 +107,8 @@ class BytePairCodec:
         opens_word = (data > 32) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
         for first in {token.encode()[0] for token in self._special}:
             opens_word &= data != first
+        # White space that ends a text is not ahead of the next text's first word.
+        opens_word[offsets[offsets < len(data)]] = False
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = is_space(data[:-1]) & opens_word[1:]
         # A space may belong to the word after it, but no other white space does.

@@ -37,6 +37,13 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(pair, batch):
     assert found == [expected(library, text) for text in batch]
 
 
+def test_trailing_white_space_is_encoded_whatever_text_follows(pair):
+    codec, library = pair
+    batch = ["\n\n", ".", "end\n\n", "", "word", ""]
+    found = codec.encode(pa.array(batch)).to_pylist()
+    assert found == [expected(library, text)[0] for text in batch]
+
+
 def test_arbitrary_ids_are_decoded_as_the_library_does(pair):
     codec, library = pair
     drawn = np.random.default_rng(0).integers(0, 400, (50, 12)).astype(ID_TYPE)
